@@ -1,0 +1,49 @@
+"""Fit the steps that turn a mixed table into numbers, choosing each by the column's role."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tabwright.functions.columns import number_columns, text_columns
+from tabwright.operators.one_hot import OneHotEncoder
+from tabwright.operators.outliers import Fences
+from tabwright.operators.quantiles import Distribution, exact_quantiles
+from tabwright.operators.rare_levels import RareMerger
+from tabwright.operators.roles import NUMERIC_FROM, ColumnRoles, only_numeric
+from tabwright.operators.scaling import MinMaxScaler
+from tabwright.session import concurrently
+
+
+@dataclass(frozen=True)
+class TableFit:
+    """What preparing a table depends on: roles, number summaries, fences and frequent levels."""
+
+    columns: list[str]
+    roles: ColumnRoles
+    numbers: dict[str, Distribution]
+    fences: Fences
+    merger: RareMerger
+
+    @classmethod
+    def fit(cls, df: DataFrame, exclude: Collection[str] = ()) -> "TableFit":
+        """Summarise number and text columns side by side; roles need no scan of their own."""
+        numbers, merger = concurrently(
+            df.sparkSession,
+            lambda: exact_quantiles(df, number_columns(df, exclude), (0.25, 0.5, 0.75)),
+            lambda: RareMerger.fit(df, text_columns(df, exclude)),
+        )
+        numeric = only_numeric(df, numbers)
+        distinct = {name: NUMERIC_FROM if name in numeric else 0 for name in numbers}
+        roles = ColumnRoles.of(df, distinct | merger.n_levels)
+        return cls(df.columns, roles, numbers, Fences.of(numeric), merger)
+
+    def scaler(self, capped: bool = True) -> MinMaxScaler:
+        """Scales all number columns, by their extremes after capping or by the raw ones."""
+        return MinMaxScaler.after_capping(self.numbers, self.fences if capped else Fences({}))
+
+    def encoder(self, columns: list[str], with_missing: bool = False) -> OneHotEncoder:
+        """Indicators for all but the first level that these text columns have after merging."""
+        levels = {name: self.merger.levels_after(name) for name in columns}
+        reserved = [name for name in self.columns if name not in columns]
+        return OneHotEncoder(levels, reserved, with_missing=with_missing)

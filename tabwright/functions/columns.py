@@ -5,7 +5,7 @@ call into the JVM per column, where the Column API takes dozens.
 """
 
 import math
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,13 @@ def array_of(expressions: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL for a sum of any length, nested by halves so that Spark never recurses deeply."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0"
+    return f"({sum_sql(terms[: len(terms) // 2])} + {sum_sql(terms[len(terms) // 2 :])})"
+
+
 def is_floating(data_type: DataType) -> bool:
     """Whether the type can hold NaN."""
     return isinstance(data_type, (FloatType, DoubleType))

@@ -7,7 +7,7 @@ near -1 and isolated ones far below.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
@@ -35,9 +35,9 @@ def local_outlier_factor(
     """
     rows = df.where(is_complete(df, features))
     rows = rows.select(column(id_column).alias("id"), vector_of(features))
-    index = NeighborIndex(first_copies(rows, "vector", k + 1), [1.0] * len(features))
+    index = NeighborIndex(first_copies(rows, k + 1), [1.0] * len(features))
     lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), slack)
-    scores = _scores(checkpointed(lists), k)
+    scores = _scores(lists, k, max(index.boxes.n_leaves, 1))
 
     # Copies left out of the search have only copies for neighbours, all as dense as themselves.
     score = F.coalesce("score", F.lit(-1.0))
@@ -82,21 +82,29 @@ def below_elbow(scores: DataFrame, id_column: str) -> DataFrame:
     return curve.where(F.col("score") < cut).withColumn("cut_score", F.lit(cut))
 
 
-def _scores(lists: DataFrame, k: int) -> DataFrame:
-    length = f"IF(array_contains(ids, id), {k + 1}, {k})"
-    lists = lists.selectExpr(
-        "id", f"slice(ids, 1, {length}) AS neighbor", f"slice(distances, 1, {length}) AS distance"
-    )
-    edges = lists.selectExpr("id", "inline(arrays_zip(neighbor, distance))").where("neighbor != id")
-    radii = lists.selectExpr("id AS neighbor", "array_max(distance) AS radius")
-    densities = (
-        edges.join(radii.hint("shuffle_hash"), "neighbor")
-        .groupBy("id")
-        .agg(F.expr(f"1 / (avg(greatest(distance, radius)) + {DENSITY_GUARD}) AS density"))
-    )
-    around = (
-        edges.join(densities.toDF("neighbor", "other").hint("shuffle_hash"), "neighbor")
-        .groupBy("id")
-        .agg(F.avg("other").alias("around"))
-    )
-    return around.join(densities, "id").selectExpr("id", "-around / density AS score")
+def _scores(lists: DataFrame, k: int, cells: int) -> DataFrame:
+    """Scores from neighbour lists, without ever shuffling one row per pair of neighbours.
+
+    The lists stay together by ``home`` cell. Each cell fetches the radius, and then the density,
+    of every point that it mentions, once however many of its lists hold that point.
+    """
+    # A point drops out of its own list only if k + 1 others tie with it at distance zero.
+    with_self = "IF(array_contains(ids, id), {0}, array_prepend(slice({0}, 1, {k}), {1})) AS {0}"
+    columns = with_self.format("ids", "id", k=k), with_self.format("distances", "0D", k=k)
+    lists = checkpointed(lists.selectExpr("home", "id", *columns))
+    mentioned = lists.selectExpr("home", "explode(ids) AS neighbor").distinct()
+    by_cell = lists.repartitionById(cells, "home")
+
+    def fetch(values: DataFrame, edges: DataFrame) -> GroupedData:
+        fetched = mentioned.join(values.withColumnRenamed("id", "neighbor"), "neighbor")
+        fetched = fetched.repartitionById(cells, "home").hint("shuffle_hash")
+        return edges.join(fetched, ["home", "neighbor"]).groupBy("home", "id")
+
+    radii = lists.selectExpr("id", "array_max(distances) AS radius")
+    edges = by_cell.selectExpr("*", "posexplode(ids) AS (place, neighbor)").where("neighbor != id")
+    density = f"1 / (avg(greatest(distances[place], radius)) + {DENSITY_GUARD}) AS density"
+    densities = fetch(radii, edges).agg(F.expr(density)).drop("home")
+
+    around, own = "avg(IF(neighbor = id, NULL, density))", "max(IF(neighbor = id, density, NULL))"
+    edges = by_cell.selectExpr("home", "id", "explode(ids) AS neighbor")
+    return fetch(densities, edges).agg(F.expr(f"-{around} / {own} AS score")).drop("home")

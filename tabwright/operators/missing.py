@@ -145,7 +145,7 @@ def pattern_counts(df: DataFrame) -> DataFrame:
     words = [flags[i : i + BITS_PER_WORD] for i in range(0, len(flags), BITS_PER_WORD)]
     packed, spelled = [], []
     for i, word in enumerate(words):
-        bits = " + ".join(f"shiftleft({flag}, {bit})" for bit, flag in enumerate(reversed(word)))
+        bits = " | ".join(f"shiftleft({flag}, {bit})" for bit, flag in enumerate(reversed(word)))
         packed.append(F.expr(f"{bits} AS word_{i}"))
         spelled.append(f"lpad(bin(word_{i}), {len(word)}, '0')")
     counts = df.groupBy(*packed).agg(F.count("*").alias("n_rows"))
@@ -155,14 +155,15 @@ def pattern_counts(df: DataFrame) -> DataFrame:
 def flag_correlations(df: DataFrame) -> DataFrame:
     """Pearson ``r`` of the missing flags, per pair of columns with missing and present values."""
     total = df.count()
-    flags = "transform(split(pattern, ''), flag -> int(flag)) AS flags"
-    patterns = pattern_counts(df).selectExpr("n_rows", flags)
-    gaps = patterns.selectExpr("*", "posexplode(flags) AS (a, missing_a)").where("missing_a = 1")
+    flags = "posexplode(split(pattern, ''))"
     together = checkpointed(
-        gaps.selectExpr("n_rows", "a", "posexplode(flags) AS (b, missing_b)")
+        pattern_counts(df)
+        .selectExpr("*", f"{flags} AS (a, flag_a)")
+        .where("flag_a = '1'")
+        .selectExpr("*", f"{flags} AS (b, flag_b)")
         .where("a <= b")
         .groupBy("a", "b")
-        .agg(F.expr("sum(n_rows * missing_b) AS n_both_missing"))
+        .agg(F.expr("sum(IF(flag_b = '1', n_rows, 0)) AS n_both_missing"))
     )
     alone = together.where(f"a = b AND n_both_missing < {total}")
     alone = F.broadcast(alone.selectExpr("a", "double(n_both_missing)"))

@@ -12,10 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_of, array_sql, column, literal_sql, quoted
+from tabwright.functions.columns import array_of, column, literal_sql, quoted, sum_sql
 from tabwright.operators.matrix import TableFit
 from tabwright.operators.missing import ConstantFill, MissingFlags
 from tabwright.operators.steps import Preparation, Step
+from tabwright.session import checkpointed, spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_ONE_IN = 5
@@ -48,9 +49,10 @@ class ModelInputs:
         return self.preparation.transform(df).select(*keep, inputs)
 
     def examples(self, df: DataFrame, label: str) -> DataFrame:
-        """``label`` and ``features`` as Spark ML expects them."""
-        rows = self.vectors(df, column(label).cast("double").alias("label"))
-        return rows.select("label", array_to_vector(F.col("inputs")).alias("features"))
+        """``label`` and ``features`` as Spark ML expects them, computed once for all its passes."""
+        rows = self.vectors(spread(df), column(label).cast("double").alias("label"))
+        features = array_to_vector(F.col("inputs")).alias("features")
+        return checkpointed(rows).select("label", features)
 
 
 @dataclass(frozen=True)
@@ -61,11 +63,9 @@ class LogisticScore(Step):
     intercept: float
 
     def transform(self, df: DataFrame) -> DataFrame:
-        inputs = array_of(map(quoted, self.weights), "double")
-        weights = F.expr(array_sql(self.weights.values(), "double"))
-        terms = F.zip_with(inputs, weights, lambda value, weight: value * weight)
-        margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return df.withColumn("probability", 1 / (1 + F.exp(-margin)))
+        terms = [f"{quoted(name)} * {literal_sql(weight)}" for name, weight in self.weights.items()]
+        margin = sum_sql([literal_sql(self.intercept), *terms])
+        return df.withColumn("probability", F.expr(f"1 / (1 + exp(-{margin}))"))
 
 
 def subset_of(id_column: str, label: str) -> Column:

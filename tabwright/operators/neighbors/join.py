@@ -30,6 +30,7 @@ MAX_CELLS = 32_768
 SAMPLE_PER_CELL, MIN_SAMPLE = 32, 2048
 QUERIES_PER_TASK = 131_072
 VISIT_GROWTH = 16
+FINGERPRINT = ["hash_a", "hash_b"]
 
 
 def vector_of(columns: Sequence[str]) -> Column:
@@ -38,13 +39,20 @@ def vector_of(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)}) AS vector")
 
 
-def first_copies(points: DataFrame, alike: Column | str, n: int) -> DataFrame:
-    """The ``n`` lowest ids among points that are alike; no later copy can rank among the first n.
+def with_fingerprint(df: DataFrame, vector: str = "vector") -> DataFrame:
+    """Add a 128-bit hash of a vector. Spark groups and joins on it far faster than on arrays."""
+    halves = (f"xxhash64('{name}', {vector}) AS {name}" for name in FINGERPRINT)
+    return df.selectExpr("*", *halves)
+
+
+def first_copies(points: DataFrame, n: int, vector: str = "vector") -> DataFrame:
+    """The ``n`` lowest ids among points with the same vector; no later copy can rank that high.
 
     Spark applies the limit before the shuffle too, so a huge group of copies never meets.
     """
-    place = F.row_number().over(Window.partitionBy(alike).orderBy("id"))
-    return points.withColumn("place", place).where(F.col("place") <= n).drop("place")
+    place = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id"))
+    numbered = with_fingerprint(points, vector).withColumn("place", place)
+    return numbered.where(f"place <= {n}").select(*points.columns)
 
 
 def sample_by_id(rows: DataFrame, total: int, wanted: int) -> DataFrame:

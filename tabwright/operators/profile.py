@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, present_sql
+from tabwright.functions.columns import column, present_sql, sum_sql
 from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.reshape import melt_numbers, name_at, number_at, with_every_position
 
@@ -87,7 +87,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFram
         "width": number_at((high - low) / bins for low, high in spans.values()),
     }
     # Dividing by the width can round across an edge, so values are compared with the edges.
-    bin_number = " + ".join(["0", *(f"int(value >= low + {i} * width)" for i in range(1, bins))])
+    bin_number = sum_sql([f"int(value >= low + {i} * width)" for i in range(1, bins)])
     observed = (
         melt_numbers(df, names)
         .where("value IS NOT NULL")

@@ -1,13 +1,12 @@
 """Test whether two groups of rows differ in the rate of a 0/1 target."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import literal_sql
 from tabwright.functions.significance import pooled_z, two_sided_p
-from tabwright.operators.levels import level_counts
 from tabwright.operators.missing import target_by_missingness
 
 P_VALUE_DECIMALS = 4
@@ -37,10 +36,10 @@ def compare_level_pairs(counts: DataFrame, pairs: Mapping[str, tuple[str, str]])
     return with_z_test(groups, "column_name")
 
 
-def compare_levels_with_rest(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """One test per level of columns with few levels, against the column's other present values."""
+def compare_levels_with_rest(counts: DataFrame) -> DataFrame:
+    """One test per row of ``level_counts``, against the few other rows of the same column."""
     column_total = Window.partitionBy("column_name")
-    own = level_counts(df, columns, target).selectExpr(
+    own = counts.selectExpr(
         "column_name", "level", "n_rows AS n_a", "coalesce(target_sum, 0) AS x_a"
     )
     rest = {

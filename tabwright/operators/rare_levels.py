@@ -1,7 +1,7 @@
 """Merge the levels that too few rows hold into one level."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,13 @@ class RareMerger(Step):
     """
 
     frequent: dict[str, list[str]]
-    n_levels: dict[str, int]
+    n_levels: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def fit(
         cls, df: DataFrame, columns: Sequence[str] | None = None, share: float = RARE_SHARE
     ) -> "RareMerger":
-        """Find the levels held by at least ``share`` of all rows, by default in all text columns."""
+        """Find the levels held by at least ``share`` of all rows, by default in all the text."""
         if share <= 0:
             raise ValueError(f"The share must be positive, not {share}")
         names = text_columns(df) if columns is None else columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.functions import dates, text
 from tabwright.operators import binning, levels, proportions
 from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.rare_levels import RARE_SHARE
 from tabwright.operators.roles import categorical_text_columns
 from tabwright.plans.features import name_columns, with_interactions
 from tabwright.sources.tables import load_table
@@ -75,4 +76,16 @@ def flag_feature_tests(
 def level_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each level of the loans' categorical text columns against the column's other levels."""
     loans = load_table(spark, data_dir, "applications")
-    return proportions.compare_levels_with_rest(loans, categorical_text_columns(loans), "target")
+    counts = levels.level_counts(loans, categorical_text_columns(loans), "target")
+    return proportions.compare_levels_with_rest(counts)
+
+
+def rare_merge_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each rare level of the loans' categorical text against the others it would merge with.
+
+    A small ``p_value`` warns that merging them into ``Rare`` would hide a real difference.
+    """
+    loans = load_table(spark, data_dir, "applications")
+    counts = levels.level_counts(loans, categorical_text_columns(loans), "target")
+    rare = levels.level_report(counts, loans.count()).where(F.col("ratio") < RARE_SHARE)
+    return proportions.compare_levels_with_rest(rare)

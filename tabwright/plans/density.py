@@ -7,7 +7,9 @@ from tabwright.functions.columns import number_columns
 from tabwright.operators import density
 from tabwright.operators.missing import is_complete
 from tabwright.operators.outliers import Fences, outlier_verdicts
-from tabwright.session import concurrently
+from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.reshape import melt_numbers, name_at, number_at
+from tabwright.session import checkpointed, concurrently
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -72,6 +74,24 @@ def remove_gem_density_outliers(
     return cleaned
 
 
+def explain_density_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure of every gem labelled an outlier, beside the measure's usual range.
+
+    ``is_extreme`` marks values beyond the 1st or 99th percentile. A gem without any is odd only
+    in the combination of its measures.
+    """
+    gems = _complete_gems(spark, data_dir)
+    measures, usual = _measures(gems), {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    found, scores = concurrently(
+        spark, lambda: exact_quantiles(gems, measures, list(usual.values())), lambda: _scores(gems)
+    )
+    outliers = checkpointed(gems.join(scores.where("label = -1"), "gem_id"))
+    values = melt_numbers(outliers, measures, [F.col("gem_id"), F.col("score")])
+    limits = (number_at(d.quantiles[p] for d in found.values()).alias(n) for n, p in usual.items())
+    explained = values.select("gem_id", name_at(measures), "score", "value", *limits)
+    return explained.withColumn("is_extreme", F.expr("value < p01 OR value > p99"))
+
+
 def _complete_gems(spark: SparkSession, data_dir: str) -> DataFrame:
     gems = load_table(spark, data_dir, "gems")
     numbers = gems.select(*number_columns(gems))

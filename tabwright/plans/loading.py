@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabwright.operators.line_faults import faulty_lines
 from tabwright.operators.missing import completeness
 from tabwright.operators.reshape import stacked
 from tabwright.plans.datasets import SCHEMAS
@@ -43,7 +44,7 @@ def load_files(folder: str, schema: StructType, out: Workspace, name: str) -> Da
 
 def validate_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every structurally faulty line with its place and fault, before anything is loaded."""
-    faults = line_archive.faulty_lines(load_table(spark, data_dir, "csv_lines"))
+    faults = faulty_lines(load_table(spark, data_dir, "csv_lines"))
     return faults.select("file_id", "line_no", "dataset", "fault", "n_fields", "n_expected")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_of, nan_to_null, number_columns, quoted
+from tabwright.functions.columns import array_of, nan_to_null, number_columns, quoted, sum_sql
 from tabwright.operators import missing
 from tabwright.operators.proportions import compare_missing_with_present
 from tabwright.session import spread
@@ -47,7 +47,7 @@ def missing_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return out.write("flagged_applications", step.transform(spread(loans))).select(
         "application_id",
         array_of(flags, "int").alias("flags"),
-        F.expr(" + ".join(["0", *flags])).alias("n_missing"),
+        F.expr(sum_sql(flags)).alias("n_missing"),
     )
 
 

@@ -23,7 +23,7 @@ def with_model_columns(passengers: DataFrame) -> DataFrame:
 def survival_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn survival, score every passenger, and write the model and its held-out quality."""
     out, raw = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
-    passengers = checkpointed(with_model_columns(raw))
+    passengers = checkpointed(with_model_columns(spread(raw)))
     scores = _learn_and_score(passengers, ["passenger_id"], "survived", out, "survival")
     return scores.withColumn("predicted", F.expr("int(probability >= 0.5)"))
 
@@ -42,7 +42,7 @@ def default_risk_model(
 def derived_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the original and derived passenger columns by their importance for survival."""
     raw = load_table(spark, data_dir, "passengers")
-    passengers = checkpointed(with_model_columns(raw))
+    passengers = checkpointed(with_model_columns(spread(raw)))
     subset = models.subset_of("passenger_id", "survived")
     train, test = (passengers.where(subset == name) for name in (models.TRAIN, models.TEST))
     ranking = column_importance(train, test, "passenger_id", "survived")

@@ -94,10 +94,10 @@ def fit_preparation_state(
     return out.read(STATE_TABLE)
 
 
-def load_preparation_state(spark: SparkSession, output_dir: str) -> Preparation:
+def load_preparation_state(out: Workspace) -> Preparation:
     """Steps that cap, scale and merge new rows, from what ``fit_preparation_state`` saved."""
     limits, extremes, frequent = {}, {}, {}
-    for row in Workspace(spark, output_dir).read(STATE_TABLE).collect():
+    for row in out.read(STATE_TABLE).collect():
         if row.frequent_levels is not None:
             frequent[row.column_name] = row.frequent_levels
         else:
@@ -106,7 +106,21 @@ def load_preparation_state(spark: SparkSession, output_dir: str) -> Preparation:
             limits[row.column_name] = [row.low_fence, row.high_fence]
     fences = Fences(limits)
     bounds = {name: [fences.cap(name, value) for value in pair] for name, pair in extremes.items()}
-    return Preparation([fences, MinMaxScaler(bounds), RareMerger(frequent, {})])
+    return Preparation([fences, MinMaxScaler(bounds), RareMerger(frequent)])
+
+
+def prepare_feed_with_saved_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cap, scale and merge every feature of each feed message with the loans' saved state.
+
+    The state is fitted only if the output folder holds none yet.
+    """
+    out = Workspace(spark, output_dir)
+    if not out.has(STATE_TABLE):
+        fit_preparation_state(spark, data_dir, out.root)
+    messages = load_table(spark, data_dir, "application_feed").distinct()
+    return out.write("prepared_messages", load_preparation_state(out).transform(messages))
 
 
 def upsert_prepared_applications(

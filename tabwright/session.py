@@ -2,8 +2,11 @@
 
 import sys
 import tempfile
-from collections.abc import Callable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -13,6 +16,12 @@ MAX_CONCURRENT_ACTIONS = 4
 # A usual Parquet row group, the least that one task reads; and a size not worth sharing out.
 ROW_GROUP_BYTES = 128 << 20
 TINY_BYTES = 1 << 19
+# The JVM never compiles a method over 8,000 bytes, which makes a wide projection about ten times
+# slower. With this limit Spark splits such a projection into smaller methods.
+WIDE_PROJECTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_settings_lock = threading.Lock()
+_settings_in_use: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(name: str = "tabwright") -> SparkSession:
@@ -39,7 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with default_settings(df.sparkSession, WIDE_PROJECTIONS):
+        return df.checkpoint()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -51,8 +61,9 @@ def leaves_cores_idle(df: DataFrame) -> bool:
     """Whether ``df`` is worth sharing out but has too few row groups to give each core one."""
     if df.isStreaming:
         return False
+    cores = parallelism(df.sparkSession)
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return TINY_BYTES < size < parallelism(df.sparkSession) * ROW_GROUP_BYTES // 4
+    return TINY_BYTES < size < cores * ROW_GROUP_BYTES / 2 and 0 < len(df.inputFiles()) < cores / 2
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -67,6 +78,29 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, until no thread needs them any more."""
+    with _settings_lock:
+        ours = [
+            key
+            for key in defaults
+            if _settings_in_use[id(spark), key] or spark.conf.get(key, None) is None
+        ]
+        for key in ours:
+            _settings_in_use[id(spark), key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in ours:
+                _settings_in_use[id(spark), key] -= 1
+                if not _settings_in_use[id(spark), key]:
+                    del _settings_in_use[id(spark), key]
+                    spark.conf.unset(key)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with tasks, so executors need not install the package."""
     for name in module_names:

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.session import concurrently, shared_folder
+from tabwright.session import WIDE_PROJECTIONS, concurrently, default_settings, shared_folder
 from tabwright.sources import folders
 
 VERSION_NAME = re.compile(r"v(\d+)")
@@ -46,7 +46,8 @@ class Workspace:
     def publish(self, name: str, fill: Callable[[str], None], tag: str | None = None) -> str:
         """Let ``fill`` create the next version's folder, mark it finished and return its path."""
         folder = self._folder(name, max(self._numbers(name), default=0) + 1)
-        fill(folder)
+        with default_settings(self.spark, WIDE_PROJECTIONS):
+            fill(folder)
         if tag:
             folders.create_marker(self.spark, f"{folder}/_TAG-{tag}")
         folders.create_marker(self.spark, f"{folder}/{FINISHED_MARKER}")

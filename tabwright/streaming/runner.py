@@ -5,13 +5,13 @@ output folder, after a failure or on a schedule, neither loses nor doubles rows.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tabwright.session import default_settings
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.tables import load_table, table_path
 from tabwright.sources.workspace import Workspace
@@ -66,22 +66,9 @@ def keep_current(totals: DataFrame, out: Workspace, name: str, key: Sequence[str
 
 def _run(writer: DataStreamWriter, out: Workspace, name: str) -> None:
     writer = writer.option("checkpointLocation", out.path("progress", name))
-    with _settings(out.spark, STATE_SETTINGS):
+    with default_settings(out.spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -55,4 +55,4 @@ def _same(a, b) -> bool:
 
 
 def _order(row: tuple) -> list[str]:
-    return [f"{float(v):.12g}" if isinstance(v, (int, float)) else repr(v) for v in row]
+    return [f"{value:.12g}" if isinstance(value, float) else repr(value) for value in row]

@@ -1,14 +1,44 @@
-"""Every job with a SQL statement returns what DuckDB computes from it."""
+"""Every job with a SQL statement returns what DuckDB computes, on plain and on damaged tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tabwright.catalog import all_jobs
+from tabwright.operators.binning import EqualEdgesError
 from tabwright.statements import sql_statements
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 
 JOBS, STATEMENTS = all_jobs(), sql_statements()
+# A third of the damaged rows are alike, which leaves these jobs with equal bin edges.
+MUST_REFUSE = [("interaction_features", "odd"), ("scale_and_bin_age", "odd")]
+# Operators that pair all rows or call Python once per row.
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+def compare(spark, name: str, data_dir: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, tmp_path_factory):
+    """The selected comparisons, run several at a time since each leaves most cores idle."""
+    dirs = {"plain": medium_dir, "odd": write_odd_tables(medium_dir, tmp_path_factory.mktemp("odd"))}
+    own = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [(params["name"], params["tables"]) for params in own]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, kind): pool.submit(compare, spark, name, dirs[kind]) for name, kind in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["plain", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), STATEMENTS[name], medium_dir)
+def test_job_matches_its_statement(comparisons, name, tables):
+    if (name, tables) in MUST_REFUSE:
+        assert isinstance(comparisons[name, tables].exception(), EqualEdgesError)
+    else:
+        comparisons[name, tables].result()

@@ -4,107 +4,115 @@ A score is minus the mean density of a row's neighbours divided by its own, so o
 near -1 and isolated ones far below.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column
+from tabwright.functions.columns import column, quoted
 from tabwright.operators.missing import is_complete
 from tabwright.operators.neighbors.cell_search import Ranking
 from tabwright.operators.neighbors.join import NeighborIndex, first_copies, vector_of
-from tabwright.operators.ranking import with_rank
-from tabwright.session import checkpointed
+from tabwright.operators.neighbors.tasks import as_lists, as_matrix
+from tabwright.session import checkpointed, ship_with_tasks
 
 NEIGHBORS = 20
 OUTLIER_BELOW = -1.5
 DISTANCE_DECIMALS = 9
 # Keeps the density of exact copies finite.
 DENSITY_GUARD = 1e-10
-SCORE_TOLERANCE = 1e-9
+SHORTCUTS = {"slack": 1.2, "negligible": 0.05}
+BATCHES_AT_ONCE = 32
+PARTLY_SCORED = {
+    "id": "long",
+    "home": "int",
+    "radius": "double",
+    "density": "double",
+    "score": "double",
+    "ids": "array<long>",
+    "distances": "array<double>",
+}
+
+ship_with_tasks(__name__)
 
 
 def local_outlier_factor(
-    df: DataFrame, id_column: str, features: Sequence[str], k: int = NEIGHBORS, slack: float = 1.0
+    df: DataFrame, id_column: str, features: Sequence[str], k: int = NEIGHBORS, exact: bool = True
 ) -> DataFrame:
     """``score`` and ``label`` (-1 for outliers, else 1) of every row that has all the features.
 
-    Features are not scaled. With a ``slack`` above 1 the search skips regions that could offer
-    only slightly nearer neighbours: those found are at most that many times farther than the true.
+    Features are not scaled. Unless ``exact``, the search skips regions that could offer only
+    slightly nearer neighbours, and stays within cells if few rows lie near their edges.
     """
     rows = df.where(is_complete(df, features))
     rows = rows.select(column(id_column).alias("id"), vector_of(features))
     index = NeighborIndex(first_copies(rows, k + 1), [1.0] * len(features))
-    lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), slack)
-    scores = _scores(lists, k, max(index.boxes.n_leaves, 1))
+    if index.size < 2:
+        return df.limit(0).selectExpr(quoted(id_column), "-1D AS score", "1 AS label")
+    lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), **({} if exact else SHORTCUTS))
+    schema = ", ".join(map(" ".join, PARTLY_SCORED.items()))
+    points = checkpointed(lists.mapInArrow(_score_in_place, schema))
+    scored = rows.select("id").join(_score_across_cells(points, index.boxes.n_leaves), "id", "left")
 
     # Copies left out of the search have only copies for neighbours, all as dense as themselves.
     score = F.coalesce("score", F.lit(-1.0))
-    scored = rows.where(F.lit(index.size > 1)).select("id").join(scores, "id", "left")
     label = F.when(score < OUTLIER_BELOW, -1).otherwise(1)
     return scored.select(F.col("id").alias(id_column), score.alias("score"), label.alias("label"))
 
 
-def score_curve(scores: DataFrame, last_rank: int = 50) -> DataFrame:
-    """The lowest scores in order, with their ``rank`` from 0."""
-    lowest = scores.orderBy("score").limit(last_rank + 1)
-    curve = lowest.agg(F.sort_array(F.collect_list("score")).alias("curve"))
-    return curve.select(F.posexplode("curve").alias("rank", "score"))
-
-
-def below_rank(scores: DataFrame, rank: int) -> DataFrame:
-    """The rows that score clearly below ``threshold``, the score at a small zero-based rank."""
-    lowest = checkpointed(scores.orderBy("score").limit(rank + 1))
-    count, threshold = lowest.agg(F.count("*"), F.max("score")).first()
-    threshold = F.lit(threshold if count > rank else None).cast("double")
-    clearly_below = F.col("score") < threshold * (1 + SCORE_TOLERANCE)
-    return lowest.where(clearly_below).withColumn("threshold", threshold)
-
-
-def below_elbow(scores: DataFrame, id_column: str) -> DataFrame:
-    """The rows before the bend of the outliers' sorted scores, with ``rank`` and ``cut_score``.
+def _score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Work out every density and score that needs only points in the same partition.
 
-    Scores span many orders of magnitude, so the curve is taken in logarithms. It runs from the
-    lowest score up to the outlier limit, and bends where it is farthest from the straight line
-    between those ends (Satopaa et al., "Finding a Kneedle in a Haystack", 2011). A curve that
-    never bends is cut at the limit.
+    Partitions hold whole cells, so only points near a cell's edge keep their list and stay open.
     """
-    outliers = scores.where(F.col("score") < OUTLIER_BELOW).select(column(id_column), "score")
-    curve = with_rank(outliers, ["score", column(id_column)], "rank")
-    count, lowest = curve.agg(F.count("*"), F.min("score")).first()
-    cut = OUTLIER_BELOW
-    if count:
-        height = F.log(F.col("score") / OUTLIER_BELOW) / math.log(lowest / OUTLIER_BELOW)
-        sag = 1 - F.col("rank") / count - height
-        bends = curve.where(sag > SCORE_TOLERANCE).orderBy(sag.desc(), "rank").take(1)
-        cut = bends[0].score if bends else cut
-    return curve.where(F.col("score") < cut).withColumn("cut_score", F.lit(cut))
-
-
-def _scores(lists: DataFrame, k: int, cells: int) -> DataFrame:
-    """Scores from neighbour lists, without ever shuffling one row per pair of neighbours.
-
-    The lists stay together by ``home`` cell. Each cell fetches the radius, and then the density,
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        table = pa.Table.from_batches(chunk)
+        own, length = table["id"].to_numpy(), len(table["ids"][0])
+        ids, distances = as_matrix(table["ids"], length), as_matrix(table["distances"], length)
+        # A list holds its own point, unless so many others tie with it that it has one too many.
+        others = ids != own[:, None]
+        others[others.all(axis=1), -1] = False
+        ids, distances = (matrix[others].reshape(len(own), -1) for matrix in (ids, distances))
+
+        # A neighbour from elsewhere gets row -1, which holds NaN.
+        rows = pd.Index(own).get_indexer(ids.ravel()).reshape(ids.shape)
+        radius = distances.max(axis=1)
+        reach = np.maximum(distances, np.append(radius, np.nan)[rows])
+        density = 1 / (reach.mean(axis=1) + DENSITY_GUARD)
+        score = -np.append(density, np.nan)[rows].mean(axis=1) / density
+
+        is_open = np.isnan(score)
+        owners = np.repeat(np.flatnonzero(is_open), length - 1)
+        lists = (as_lists(owners, m[is_open].ravel(), len(own)) for m in (ids, distances))
+        columns = [own, table["home"].to_numpy(), radius, density, score, *lists]
+        yield pa.record_batch(columns, names=list(PARTLY_SCORED))
+
+
+def _score_across_cells(points: DataFrame, cells: int) -> DataFrame:
+    """Finish the open points, without ever shuffling one row per pair of neighbours.
+
+    Their lists stay together by ``home`` cell. Each cell fetches the radius, and then the density,
     of every point that it mentions, once however many of its lists hold that point.
     """
-    # A point drops out of its own list only if k + 1 others tie with it at distance zero.
-    with_self = "IF(array_contains(ids, id), {0}, array_prepend(slice({0}, 1, {k}), {1})) AS {0}"
-    columns = with_self.format("ids", "id", k=k), with_self.format("distances", "0D", k=k)
-    lists = checkpointed(lists.selectExpr("home", "id", *columns))
-    mentioned = lists.selectExpr("home", "explode(ids) AS neighbor").distinct()
-    by_cell = lists.repartitionById(cells, "home")
+    lists, with_self = points.where("isnan(score)"), "explode(array_append(ids, id)) AS neighbor"
+    mentioned = lists.selectExpr("home", with_self).distinct()
+    by_cell = lists.select("home", "id", "ids", "distances").repartitionById(cells, "home")
 
     def fetch(values: DataFrame, edges: DataFrame) -> GroupedData:
         fetched = mentioned.join(values.withColumnRenamed("id", "neighbor"), "neighbor")
         fetched = fetched.repartitionById(cells, "home").hint("shuffle_hash")
         return edges.join(fetched, ["home", "neighbor"]).groupBy("home", "id")
 
-    radii = lists.selectExpr("id", "array_max(distances) AS radius")
-    edges = by_cell.selectExpr("*", "posexplode(ids) AS (place, neighbor)").where("neighbor != id")
-    density = f"1 / (avg(greatest(distances[place], radius)) + {DENSITY_GUARD}) AS density"
-    densities = fetch(radii, edges).agg(F.expr(density)).drop("home")
+    def for_all_points(grouped: GroupedData, name: str, sql: str) -> DataFrame:
+        finished = points.where("NOT isnan(score)").select("id", name)
+        return finished.union(grouped.agg(F.expr(sql)).drop("home"))
 
-    around, own = "avg(IF(neighbor = id, NULL, density))", "max(IF(neighbor = id, density, NULL))"
-    edges = by_cell.selectExpr("home", "id", "explode(ids) AS neighbor")
-    return fetch(densities, edges).agg(F.expr(f"-{around} / {own} AS score")).drop("home")
+    edges = by_cell.selectExpr("*", "posexplode(ids) AS (place, neighbor)")
+    density = f"1 / (avg(greatest(distances[place], radius)) + {DENSITY_GUARD})"
+    densities = for_all_points(fetch(points.select("id", "radius"), edges), "density", density)
+    score = "-avg(IF(neighbor = id, NULL, density)) / max(IF(neighbor = id, density, NULL))"
+    return for_all_points(fetch(densities, by_cell.selectExpr("*", with_self)), "score", score)

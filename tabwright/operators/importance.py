@@ -11,11 +11,14 @@ from tabwright.functions.columns import column
 from tabwright.operators.models import ModelInputs
 from tabwright.operators.reshape import name_at, number_at
 from tabwright.session import parallelism
+from tabwright.sources.tables import small_table
 
 FOREST_SETTINGS = {"numTrees": 30, "maxDepth": 6, "seed": 7}
 ROWS_PER_RING = 50_000
 # A column is worth keeping if its loss increase exceeds this many standard errors.
 STANDARD_ERRORS = 2
+RANKING_SCHEMA = """column_name string, rank int, importance double, loss_increase double,
+    standard_error double, worth_keeping boolean"""
 
 
 def column_importance(train: DataFrame, test: DataFrame, id_column: str, label: str) -> DataFrame:
@@ -25,6 +28,8 @@ def column_importance(train: DataFrame, test: DataFrame, id_column: str, label:
     ``rank``. It flatters columns with many values, so ``loss_increase`` checks it on ``test``: the
     rise in squared error when the column is taken from another row.
     """
+    if train.isEmpty():
+        return small_table(train.sparkSession, [], RANKING_SCHEMA)
     inputs = ModelInputs.fit(train, [id_column, label])
     model = RandomForestClassifier(**FOREST_SETTINGS).fit(inputs.examples(train, label))
     shares = Counter()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +50,12 @@ class ModelInputs:
 
     def examples(self, df: DataFrame, label: str) -> DataFrame:
         """``label`` and ``features`` as Spark ML expects them, computed once for all its passes."""
-        rows = self.vectors(spread(df), column(label).cast("double").alias("label"))
-        features = array_to_vector(F.col("inputs")).alias("features")
-        return checkpointed(rows).select("label", features)
+        prepared = self.preparation.transform(spread(df))
+        plain = {f"input_{i}": name for i, name in enumerate(self.sources)}
+        inputs = (f"double({quoted(name)}) AS {own}" for own, name in plain.items())
+        rows = prepared.selectExpr(f"double({quoted(label)}) AS label", *inputs)
+        assembler = VectorAssembler(inputCols=list(plain), outputCol="features")
+        return checkpointed(assembler.transform(rows).select("label", "features"))
 
 
 @dataclass(frozen=True)

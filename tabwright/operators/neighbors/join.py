@@ -25,10 +25,10 @@ from tabwright.operators.reshape import stacked
 from tabwright.session import checkpointed, parallelism
 from tabwright.sources.tables import small_table
 
-MIN_CELL_POINTS, CELL_POINTS = 2048, 65_536
+MIN_CELL_POINTS, CELL_POINTS = 2048, 128_000
 MAX_CELLS = 32_768
 SAMPLE_PER_CELL, MIN_SAMPLE = 32, 2048
-QUERIES_PER_TASK = 131_072
+QUERIES_PER_TASK = 192_000
 VISIT_GROWTH = 16
 FINGERPRINT = ["hash_a", "hash_b"]
 
@@ -94,14 +94,20 @@ class NeighborIndex:
         home = tasks.home_of(self.boxes, ranking.k)
         return self._search(checkpointed(queries.withColumn("home", home)), ranking, True)
 
-    def search_own(self, ranking: Ranking, slack: float = 1.0) -> DataFrame:
-        """The ``ids`` and ``distances`` of each point's neighbours, itself among them."""
+    def search_own(self, ranking: Ranking, slack: float = 1.0, negligible: float = 0) -> DataFrame:
+        """The ``ids`` and ``distances`` of each point's neighbours, itself among them.
+
+        If no more than a ``negligible`` share of the points would visit another cell, none does.
+        """
         queries = self.points.selectExpr(
             "id", "0 AS need", f"{literal_sql(slack)} AS slack", "vector", "cell AS home"
         )
-        return self._search(queries, ranking, False).select("id", "home", "ids", "distances")
+        found = self._search(queries, ranking, False, spare_visits=negligible * self.size)
+        return found.select("id", "home", "ids", "distances")
 
-    def _search(self, queries: DataFrame, ranking: Ranking, with_values: bool) -> DataFrame:
+    def _search(
+        self, queries: DataFrame, ranking: Ranking, with_values: bool, spare_visits: float = 0
+    ) -> DataFrame:
         searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values)
         visits = queries.withColumns({"cell": F.col("home"), "radius": F.lit(math.inf)})
         found = self._visit(visits, dict(visits.groupBy("cell").count().collect()), searcher)
@@ -112,15 +118,16 @@ class NeighborIndex:
         more_cells = self.boxes.n_leaves > 1
         while more_cells:
             cells = tasks.further_cells(self.boxes, reach, skipped, allowed)
-            found = checkpointed(found.withColumn("cells", cells))
-            finished.append(found.where("size(cells) = 0").drop("cells"))
-            visits = found.select("*", radius.alias("radius"), F.explode("cells").alias("cell"))
-            demand = visits.groupBy("cell").agg(F.count("*"), F.max(F.size("cells"))).collect()
-            if not demand:
-                return stacked(finished)
-            elsewhere = self._visit(visits, {cell: count for cell, count, _ in demand}, searcher)
-            found = _merged(found.where("size(cells) > 0").drop("cells"), elsewhere, ranking)
-            more_cells = any(most == allowed for _, _, most in demand)
+            routed = checkpointed(found.withColumn("cells", cells))
+            visits = routed.select("*", radius.alias("radius"), F.explode("cells").alias("cell"))
+            counts = visits.groupBy("cell").agg(F.count("*"), F.max(F.size("cells"))).collect()
+            demand = {cell: count for cell, count, _ in counts}
+            if sum(demand.values()) <= spare_visits:
+                return stacked([*finished, routed.drop("cells")])
+            finished.append(routed.where("size(cells) = 0").drop("cells"))
+            unfinished = routed.where("size(cells) > 0").drop("cells")
+            found = _merged(unfinished, self._visit(visits, demand, searcher), ranking)
+            more_cells = any(most == allowed for _, _, most in counts)
             skipped, allowed = skipped + allowed, allowed * VISIT_GROWTH
         return stacked([*finished, found])
 

@@ -15,15 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_sql
-from tabwright.operators.reshape import melt_numbers
+from tabwright.functions.columns import array_sql, double_sql
+from tabwright.operators.reshape import melt_numbers, partial_sketches
 from tabwright.sources.tables import small_table
 
 QUARTILES = (0.25, 0.75)
 # Rises with the value. The offset keeps the logarithm of the smallest double on its own side of 0.
 COARSE_BUCKET_SQL = "coalesce(int(signum(value) * (floor(ln(abs(value)) * 100) + 80000)), 0)"
 FAN_OUT = 65_536
-SKETCH_MERGERS = 256
 DISTINCT_SKETCH_BITS = 6
 
 
@@ -103,29 +102,28 @@ def estimated_quantiles(
 ) -> dict[str, Distribution]:
     """Quantiles from a single scan, each an observed value within ``rank_error`` of its rank.
 
-    The KLL sketches are sized so that ``rank_error`` is about seven standard errors. They are
-    merged in two stages, so that no task receives a sketch from every input partition.
+    The KLL sketches (Karnin, Lang and Liberty, 2016) are sized so that ``rank_error`` is about
+    seven standard errors.
     """
+    if not columns:
+        return {}
     size = math.ceil(8 / rank_error)
-    merger = F.spark_partition_id() % SKETCH_MERGERS
+    summary = (
+        f"struct(kll_sketch_agg_double({{0}}, {size}) AS ranks, "
+        f"theta_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}) AS hashes, "
+        "count({0}) AS size, min({0}) AS low, max({0}) AS high)"
+    )
+    merged = F.kll_merge_agg_double("sketch.ranks", size)
     rows = (
-        melt_numbers(df, columns)
-        .where("value IS NOT NULL")
-        .groupBy("position", merger)
-        .agg(
-            F.kll_sketch_agg_double("value", size).alias("ranks"),
-            F.theta_sketch_agg("value", DISTINCT_SKETCH_BITS).alias("distinct_values"),
-            *_bucket_totals(),
-        )
+        partial_sketches(df, [summary.format(double_sql(df, name)) for name in columns])
+        .where("sketch.size > 0")
         .groupBy("position")
         .agg(
-            F.kll_sketch_get_quantile_double(
-                F.kll_merge_agg_double("ranks", size), F.expr(array_sql(probabilities, "double"))
-            ),
-            F.theta_sketch_estimate(F.theta_union_agg("distinct_values", DISTINCT_SKETCH_BITS)),
-            F.sum("size"),
-            F.min("low"),
-            F.max("high"),
+            F.kll_sketch_get_quantile_double(merged, F.expr(array_sql(probabilities, "double"))),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch.hashes", DISTINCT_SKETCH_BITS)),
+            F.sum("sketch.size"),
+            F.min("sketch.low"),
+            F.max("sketch.high"),
         )
         .collect()
     )

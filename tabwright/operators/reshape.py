@@ -1,35 +1,43 @@
 """Turn many columns into rows, so that one scan and one small aggregation serve them all."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_sql, double_sql
-from tabwright.session import leaves_cores_idle
+from tabwright.session import leaves_cores_idle, parallelism
 
-COLUMNS_PER_TASK = 6
+COLUMNS_PER_TASK = 8
+SKETCH_PARTS = 256
 
 
 def melt(
     df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per input row and SQL expression: ``keep``, ``position`` from 0, and ``value``.
+    """One row per input row and SQL expression: ``keep``, ``position`` from 0, and ``value``."""
 
-    An input too small to split by rows is split by columns; each task reads only its own.
+    def melted(own: Sequence[str]) -> DataFrame:
+        array = f"CAST(array({', '.join(own)}) AS array<{value_type}>)"
+        return df.select(*keep, F.expr(f"posexplode({array}) AS (position, value)"))
+
+    return _by_column_share(df, values, melted)
+
+
+def partial_sketches(df: DataFrame, sketches: Sequence[str]) -> DataFrame:
+    """``position`` and ``sketch`` of each SQL aggregate, for a bounded number of input parts.
+
+    The caller merges these, so that no task receives a sketch from every input partition.
     """
-    tasks = math.ceil(len(values) / COLUMNS_PER_TASK)
-    if tasks < 2 or not leaves_cores_idle(df):
-        tasks = 1
 
-    def share(task: int) -> DataFrame:
-        array = f"CAST(array({', '.join(values[task::tasks])}) AS array<{value_type}>)"
-        rows = df.select(*keep, F.expr(f"posexplode({array}) AS (position, value)"))
-        return rows.withColumn("position", F.expr(f"position * {tasks} + {task}"))
+    def sketched(own: Sequence[str]) -> DataFrame:
+        parts = df.groupBy(F.expr(f"spark_partition_id() % {SKETCH_PARTS}"))
+        arrays = parts.agg(F.expr(f"array({', '.join(own)}) AS sketches"))
+        return arrays.selectExpr("posexplode(sketches) AS (position, sketch)")
 
-    return stacked(map(share, range(tasks)))
+    return _by_column_share(df, sketches, sketched)
 
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
@@ -55,4 +63,17 @@ def number_at(numbers: Iterable[float | None]) -> Column:
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _by_column_share(
+    df: DataFrame, expressions: Sequence[str], build: Callable[[Sequence[str]], DataFrame]
+) -> DataFrame:
+    """An input too small to split by rows is split by columns; each task reads only its own."""
+    tasks = min(math.ceil(len(expressions) / COLUMNS_PER_TASK), parallelism(df.sparkSession))
+    if tasks < 2 or not leaves_cores_idle(df):
+        return build(expressions)
+    return stacked(
+        build(expressions[i::tasks]).withColumn("position", F.expr(f"position * {tasks} + {i}"))
+        for i in range(tasks)
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import number_columns, present_sql, quoted, text_columns
-from tabwright.operators.quantiles import SKETCH_MERGERS, Distribution, exact_quantiles
-from tabwright.operators.reshape import melt
+from tabwright.operators.quantiles import Distribution, exact_quantiles
+from tabwright.operators.reshape import partial_sketches
 
 CATEGORICAL, NUMERIC, HIGH_CARDINALITY = "categorical", "numeric", "high_cardinality"
 # Non-text columns are numeric from this many values; text is categorical up to that many.
@@ -80,16 +80,13 @@ def sketch_distinct(df: DataFrame, columns: Sequence[str], exact_up_to: int) ->
     A theta sketch keeps every 64-bit hash until it is full, so a value that occurs once counts
     like any other. Its size does not grow with the table, and no values are shuffled.
     """
+    if not columns:
+        return {}
     bits = max(6, (2 * exact_up_to).bit_length())
-    hashes = [f"IF({present_sql(df, c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns]
-    estimates = (
-        melt(df, hashes, "bigint")
-        .groupBy("position", F.spark_partition_id() % SKETCH_MERGERS)
-        .agg(F.theta_sketch_agg("value", bits).alias("sketch"))
-        .groupBy("position")
-        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", bits)))
-    )
-    found = dict(estimates.collect()) if columns else {}
+    hashes = (f"IF({present_sql(df, c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns)
+    sketches = partial_sketches(df, [f"theta_sketch_agg({own}, {bits})" for own in hashes])
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", bits))
+    found = dict(sketches.groupBy("position").agg(estimate).collect())
     return {name: found.get(position, 0) for position, name in enumerate(columns)}
 
 
@@ -109,6 +106,5 @@ def only_numeric(
     """Drop the columns with few values, recounting only where the bounds leave that open."""
     unsure = [n for n, d in found.items() if d.fewest_distinct < numeric_from <= d.most_distinct]
     distinct = {name: own.fewest_distinct for name, own in found.items()}
-    if unsure:
-        distinct |= sketch_distinct(df, unsure, numeric_from)
+    distinct |= sketch_distinct(df, unsure, numeric_from)
     return {name: own for name, own in found.items() if distinct[name] >= numeric_from}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import number_columns
-from tabwright.operators import density
+from tabwright.operators import density, score_cuts
 from tabwright.operators.missing import is_complete
 from tabwright.operators.outliers import Fences, outlier_verdicts
 from tabwright.operators.quantiles import exact_quantiles
@@ -14,7 +14,6 @@ from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
 THRESHOLD_RANK = 3
-APPROXIMATE_SLACK = 1.5
 
 
 def lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,18 +22,18 @@ def lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated scores and labels: cells at the rim of a gem's neighbourhood are not visited."""
-    return _scores(_complete_gems(spark, data_dir), APPROXIMATE_SLACK)
+    """Estimated scores and labels: the search skips what would barely change a neighbourhood."""
+    return _scores(_complete_gems(spark, data_dir), exact=False)
 
 
 def lof_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest scores in order, the curve from which a cut is chosen by eye."""
-    return density.score_curve(lof_scores(spark, data_dir))
+    return score_cuts.score_curve(lof_scores(spark, data_dir))
 
 
 def lof_elbow_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gems below the point where the sorted scores stop dropping sharply."""
-    return density.below_elbow(lof_scores(spark, data_dir), "gem_id")
+    return score_cuts.below_elbow(lof_scores(spark, data_dir), "gem_id")
 
 
 def fence_vs_density_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def remove_gem_density_outliers(
         out.write("fence_outliers", outlier_verdicts(gems, Fences.fit(gems, _measures(gems))))
 
     def find_worst() -> DataFrame:
-        return F.broadcast(density.below_rank(_scores(gems), THRESHOLD_RANK))
+        return F.broadcast(score_cuts.below_rank(_scores(gems), THRESHOLD_RANK))
 
     worst, _ = concurrently(spark, find_worst, check_fences)
     cleaned, _ = out.write_all(
@@ -102,5 +101,5 @@ def _measures(gems: DataFrame) -> list[str]:
     return number_columns(gems, ["gem_id"])
 
 
-def _scores(gems: DataFrame, slack: float = 1.0) -> DataFrame:
-    return density.local_outlier_factor(gems, "gem_id", _measures(gems), slack=slack)
+def _scores(gems: DataFrame, exact: bool = True) -> DataFrame:
+    return density.local_outlier_factor(gems, "gem_id", _measures(gems), exact=exact)

@@ -10,7 +10,7 @@ from tabwright.operators.line_faults import faulty_lines
 from tabwright.operators.missing import completeness
 from tabwright.operators.reshape import stacked
 from tabwright.plans.datasets import SCHEMAS
-from tabwright.session import concurrently
+from tabwright.session import checkpointed, concurrently
 from tabwright.sources import csv_files, line_archive
 from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
@@ -34,6 +34,9 @@ def restore_files(out: Workspace, data_dir: str, dataset: str, reuse: bool = Fal
 def load_files(folder: str, schema: StructType, out: Workspace, name: str) -> DataFrame:
     """Write a folder of CSV files as a typed table, with its rejected lines and line counts."""
     parsed = csv_files.parse_lines(csv_files.read_lines(out.spark.read, folder), schema)
+    # Lines are parsed once for all three tables, and only the quarantine needs their text.
+    text = F.when(F.col("status") != csv_files.ACCEPTED, F.col("line_text"))
+    parsed = checkpointed(parsed.withColumn("line_text", text))
     tables = {
         name: csv_files.accepted_rows(parsed),
         f"{name}_rejected": csv_files.rejected_lines(parsed),

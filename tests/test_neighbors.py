@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.operators import density, impute
+from tabwright.operators import density, impute, score_cuts
 from tabwright.operators.neighbors import cell_search, join
 from tabwright.plans.density import approx_lof_scores, lof_elbow_cut
 from tabwright.plans.imputation import approx_knn_impute_scores
@@ -58,6 +58,16 @@ def test_scores_of_a_known_example_skip_incomplete_rows(spark):
     assert_rows(rounded, [(0, -0.9821, 1), (1, -1.037, 1), (2, -73.3697, -1), (3, -0.9821, 1)])
 
 
+@pytest.mark.parametrize("stretch", [1, 1000])
+def test_estimates_are_close_whether_many_or_few_rows_lie_near_a_cut(spark, monkeypatch, stretch):
+    monkeypatch.setattr(join, "CELL_POINTS", 400)
+    df = spark.range(3000).selectExpr("id", f"randn(1) * {stretch} x", "randn(99) y", "randn(999) z")
+    rows = df.toPandas().set_index("id")
+    exact = brute_force.outlier_factors(rows.index.to_numpy(), rows.to_numpy(), 20)
+    found = density.local_outlier_factor(df, "id", list("xyz"), exact=False).toPandas()
+    assert (abs(found.sort_values("id").score / exact - 1) <= 0.05).mean() >= 0.95
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_fewer_rows_than_neighbours(spark, count):
     ids, values = (own[:count] for own in awkward_points(0))
@@ -76,7 +86,7 @@ def test_fewer_rows_than_neighbours(spark, count):
 )
 def test_only_scores_clearly_below_the_fourth_lowest_go(spark, scores, removed):
     df = table(spark, enumerate(map(float, scores)), "id int, score double")
-    assert_rows(density.below_rank(df, 3).select("id"), zip(removed))
+    assert_rows(score_cuts.below_rank(df, 3).select("id"), zip(removed))
 
 
 @pytest.mark.parametrize(
@@ -89,7 +99,7 @@ def test_only_scores_clearly_below_the_fourth_lowest_go(spark, scores, removed):
 )
 def test_the_elbow_is_where_the_drop_ends(spark, scores, expected):
     df = table(spark, enumerate(map(float, scores)), "id int, score double")
-    assert_rows(density.below_elbow(df, "id").drop("score"), expected)
+    assert_rows(score_cuts.below_elbow(df, "id").drop("score"), expected)
 
 
 @pytest.mark.parametrize("missing_share", [0.02, 0.3])

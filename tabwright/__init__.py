@@ -1,3 +1,39 @@
 """Profile, clean, encode and enrich large tables for modelling, with Spark DataFrames."""
 
+from tabwright.operators.binning import QuantileBins
+from tabwright.operators.density import local_outlier_factor
+from tabwright.operators.impute import apply_fills, neighbor_fills
+from tabwright.operators.labels import LabelEncoder, Vocabulary
+from tabwright.operators.missing import ConstantFill, MissingFlags
+from tabwright.operators.models import LogisticScore
+from tabwright.operators.one_hot import OneHotEncoder
+from tabwright.operators.outliers import Fences
+from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators.rare_levels import RareMerger
+from tabwright.operators.roles import classify_columns
+from tabwright.operators.scaling import MinMaxScaler
+from tabwright.operators.steps import Preparation, Step
+from tabwright.sources.workspace import Workspace
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "ConstantFill",
+    "Fences",
+    "LabelEncoder",
+    "LogisticScore",
+    "MinMaxScaler",
+    "MissingFlags",
+    "OneHotEncoder",
+    "Preparation",
+    "QuantileBins",
+    "RareMerger",
+    "Step",
+    "Vocabulary",
+    "Workspace",
+    "apply_fills",
+    "classify_columns",
+    "exact_quantiles",
+    "local_outlier_factor",
+    "neighbor_fills",
+]

@@ -29,5 +29,5 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
-    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_tables and signature.return_annotation is DataFrame
+    required = [name for name, own in signature.parameters.items() if own.default is own.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

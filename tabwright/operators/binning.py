@@ -1,6 +1,6 @@
 """Cut numbers into equal-frequency bins that are closed on the right."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,11 +52,19 @@ class QuantileBins(Step):
     labels: list[str] | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, name: str, output: str, bins: int | list[str]) -> "QuantileBins":
-        """Exact edges for a number of bins, or for one bin per label; refuses equal edges."""
+    def fit(
+        cls,
+        df: DataFrame,
+        name: str,
+        output: str,
+        bins: int | list[str],
+        strict: bool = True,
+        method: Callable[..., dict[str, Distribution]] = exact_quantiles,
+    ) -> "QuantileBins":
+        """Edges for a number of bins, or for one bin per label; ``strict`` refuses equal ones."""
         count, labels = (bins, None) if isinstance(bins, int) else (len(bins), bins)
-        edges = edges_of(exact_quantiles(df, [name], edge_levels(count))[name])
-        if has_equal_edges(edges):
+        edges = edges_of(method(df, [name], edge_levels(count))[name])
+        if strict and has_equal_edges(edges):
             raise EqualEdgesError(f"Cannot cut {name} into {count} bins: its edges are {edges}")
         return cls(name, output, edges, labels)
 

@@ -74,15 +74,16 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def redundant_pairs(matrix: DataFrame, threshold: float = 0.9) -> DataFrame:
     """The ``correlations`` strictly beyond the threshold; the later column is the one to drop."""
-    pairs = matrix.selectExpr("column_b AS drop_column", "column_a AS partner", "abs(r) AS abs_corr")
-    return pairs.where(F.col("abs_corr") > threshold)
+    strong = matrix.where(F.abs("r") > threshold)
+    return strong.selectExpr("column_b AS drop_column", "column_a AS partner", "abs(r) AS abs_corr")
 
 
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
         if batch.num_rows and batch.num_columns:
-            own = _batch_moments(np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+            values = np.array([array.to_numpy(zero_copy_only=False) for array in batch.columns])
+            own = _batch_moments(values)
             total = own if total is None else _merged(total, own)
     if total is not None:
         a, b = np.triu_indices(len(total.n), k=1)
@@ -95,7 +96,7 @@ def _batch_moments(values: np.ndarray) -> _Moments:
     """The moments of a matrix with one row per column and NaN for missing."""
     has = ~np.isnan(values)
     weights = has.astype(float)
-    centre = np.nansum(values, axis=1, keepdims=True) / np.maximum(has.sum(axis=1, keepdims=True), 1)
+    centre = (np.nansum(values, axis=1) / np.maximum(has.sum(axis=1), 1))[:, None]
     centred = np.where(has, values - centre, 0)
     n, sums, raw_squares = weights @ weights.T, centred @ weights.T, centred**2 @ weights.T
     shift = sums / np.maximum(n, 1)

@@ -56,7 +56,8 @@ def local_outlier_factor(
     lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), **({} if exact else SHORTCUTS))
     schema = ", ".join(map(" ".join, PARTLY_SCORED.items()))
     points = checkpointed(lists.mapInArrow(_score_in_place, schema))
-    scored = rows.select("id").join(_score_across_cells(points, index.boxes.n_leaves), "id", "left")
+    scores = _score_across_cells(points, len(index.cell_sizes))
+    scored = rows.select("id").join(scores, "id", "left")
 
     # Copies left out of the search have only copies for neighbours, all as dense as themselves.
     score = F.coalesce("score", F.lit(-1.0))

@@ -28,9 +28,9 @@ def column_importance(train: DataFrame, test: DataFrame, id_column: str, label:
     ``rank``. It flatters columns with many values, so ``loss_increase`` checks it on ``test``: the
     rise in squared error when the column is taken from another row.
     """
-    if train.isEmpty():
-        return small_table(train.sparkSession, [], RANKING_SCHEMA)
     inputs = ModelInputs.fit(train, [id_column, label])
+    if not inputs.n_rows:
+        return small_table(train.sparkSession, [], RANKING_SCHEMA)
     model = RandomForestClassifier(**FOREST_SETTINGS).fit(inputs.examples(train, label))
     shares = Counter()
     for source, share in zip(inputs.sources.values(), model.featureImportances.toArray()):

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StringType
 from tabwright.functions.columns import column, level_text, number_columns, present, present_sql
 from tabwright.operators.ranking import with_rank
 from tabwright.operators.reshape import melt, name_at, stacked
+from tabwright.sources.tables import small_table
 
 MAX_COLLECTED_LEVELS = 10_000
 
@@ -51,8 +52,8 @@ def level_report(counts: DataFrame, total_rows: int) -> DataFrame:
 
 def target_rates(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """The count and mean of the present targets, per column and level."""
-    counts = level_counts(df, columns, target)
-    return counts.select("column_name", "level", "target_count", _target_mean().alias("target_mean"))
+    counts = level_counts(df, columns, target).withColumn("target_mean", _target_mean())
+    return counts.select("column_name", "level", "target_count", "target_mean")
 
 
 def group_summary(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -72,7 +73,7 @@ def group_summary(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column the exact ``n_distinct``, and ``n_distinct_with_missing`` as one more class."""
     classes = per_value(df, columns, F.expr("value IS NOT NULL AS is_present"))
-    every_column = df.sparkSession.range(len(columns), numPartitions=1).select(name_at(columns, "id"))
+    every_column = small_table(df.sparkSession, zip(columns), "column_name string")
     return (
         classes.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
@@ -107,8 +108,8 @@ def collect_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]
     levels = {name: [] for name in columns}
     for row in rows:
         levels[row.column_name].append(row.level)
-    numbers = number_columns(df)
-    return {name: sorted(own, key=Decimal if name in numbers else str) for name, own in levels.items()}
+    order = dict.fromkeys(number_columns(df), Decimal)
+    return {name: sorted(own, key=order.get(name)) for name, own in levels.items()}
 
 
 def _target_mean() -> Column:

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_of, column, literal_sql, quoted, sum_sql
-from tabwright.operators.matrix import TableFit
 from tabwright.operators.missing import ConstantFill, MissingFlags
 from tabwright.operators.steps import Preparation, Step
+from tabwright.operators.table_fit import TableFit
 from tabwright.session import checkpointed, spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_ONE_IN = 5
-REGRESSION_SETTINGS = {"family": "binomial", "regParam": 0.01, "maxIter": 50, "tol": 1e-4}
+REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 50, "tol": 1e-4}
+# Divided by the root of the number of rows, since chance correlations shrink at that rate.
+PENALTY = 0.8
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class ModelInputs:
 
     preparation: Preparation
     sources: dict[str, str]
+    n_rows: int
 
     @classmethod
     def fit(cls, train: DataFrame, exclude: Collection[str]) -> "ModelInputs":
@@ -41,7 +44,7 @@ class ModelInputs:
         sources = {name: name for name in numbers} | dict(zip(flags.flag_names, flags.columns))
         sources |= {indicator.name: indicator.source for indicator in encoder.indicators}
         steps = [flags, medians, fitted.fences, fitted.scaler(), fitted.merger, encoder]
-        return cls(Preparation(steps), sources)
+        return cls(Preparation(steps), sources, rows)
 
     def vectors(self, df: DataFrame, *keep: Column) -> DataFrame:
         """``keep`` and ``inputs``, an array of doubles in the order of ``sources``."""
@@ -79,10 +82,11 @@ def subset_of(id_column: str, label: str) -> Column:
 
 def fit_classifier(train: DataFrame, label: str, exclude: Collection[str]) -> Preparation:
     """A logistic regression with its preparation, as steps from raw rows to ``probability``."""
-    if train.isEmpty():
-        return Preparation([LogisticScore({}, 0.0)])
     inputs = ModelInputs.fit(train, [label, *exclude])
-    model = LogisticRegression(**REGRESSION_SETTINGS).fit(inputs.examples(train, label))
+    if not inputs.n_rows:
+        return Preparation([LogisticScore({}, 0.0)])
+    learner = LogisticRegression(regParam=PENALTY / inputs.n_rows**0.5, **REGRESSION_SETTINGS)
+    model = learner.fit(inputs.examples(train, label))
     weights = dict(zip(inputs.sources, model.coefficients.toArray().tolist()))
     return Preparation([*inputs.preparation.steps, LogisticScore(weights, model.intercept)])
 

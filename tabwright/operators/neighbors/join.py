@@ -11,7 +11,7 @@ features present in both vectors, which is the Euclidean distance when none is m
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +32,9 @@ QUERIES_PER_TASK = 192_000
 VISIT_GROWTH = 16
 FINGERPRINT = ["hash_a", "hash_b"]
 
+# The number of visits per cell.
+Demand = dict[int, int]
+
 
 def vector_of(columns: Sequence[str]) -> Column:
     """Number columns as a ``vector``."""
@@ -82,7 +85,9 @@ class NeighborIndex:
         layout = _layout(sample, np.array(query_presence, float), approximate)
         tree = BoxTree(sample, len(sample) / cells * 1.25, layout)
         self.points = checkpointed(points.withColumn("cell", tasks.cell_of(tree)))
-        self.boxes = self._measure(tree)
+        extents = self._extents(layout)
+        self.cell_sizes = {cell: size for cell, (size, *_) in extents.items()}
+        self.boxes = Boxes(tree, extents)
 
     def search(self, queries: DataFrame, ranking: Ranking) -> DataFrame:
         """The neighbours of queries given as ``id``, ``need``, ``slack`` and ``vector``.
@@ -91,8 +96,10 @@ class NeighborIndex:
         k-th distance divided by ``slack`` are skipped, so a slack of 1 skips nothing that could
         rank. The result lists the neighbours' ``ids``, ``distances`` and needed ``values``.
         """
-        home = tasks.home_of(self.boxes, ranking.k)
-        return self._search(checkpointed(queries.withColumn("home", home)), ranking, True)
+        queries = checkpointed(queries.withColumn("home", tasks.home_of(self.boxes, ranking.k)))
+        searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=True)
+        found = self._visit_home(queries, dict(queries.groupBy("home").count().collect()), searcher)
+        return self._widen(found, ranking, searcher)
 
     def search_own(self, ranking: Ranking, slack: float = 1.0, negligible: float = 0) -> DataFrame:
         """The ``ids`` and ``distances`` of each point's neighbours, itself among them.
@@ -102,37 +109,42 @@ class NeighborIndex:
         queries = self.points.selectExpr(
             "id", "0 AS need", f"{literal_sql(slack)} AS slack", "vector", "cell AS home"
         )
-        found = self._search(queries, ranking, False, spare_visits=negligible * self.size)
+        searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=False)
+        found = self._visit_home(queries, self.cell_sizes, searcher)
+        found = self._widen(found, ranking, searcher, needless_visits=negligible * self.size)
         return found.select("id", "home", "ids", "distances")
 
-    def _search(
-        self, queries: DataFrame, ranking: Ranking, with_values: bool, spare_visits: float = 0
-    ) -> DataFrame:
-        searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values)
+    def _visit_home(self, queries: DataFrame, demand: Demand, searcher: Callable) -> DataFrame:
         visits = queries.withColumns({"cell": F.col("home"), "radius": F.lit(math.inf)})
-        found = self._visit(visits, dict(visits.groupBy("cell").count().collect()), searcher)
+        return self._visit(visits, demand, searcher)
 
+    def _widen(
+        self, found: DataFrame, ranking: Ranking, searcher: Callable, needless_visits: float = 0
+    ) -> DataFrame:
+        """Send queries on to the other cells within their radius, until none is left."""
         radius = F.expr(f"coalesce(get(distances, {ranking.k - 1}), double('inf'))")
         reach = ranking.reach(radius) / F.col("slack")
         finished, skipped, allowed = [], 0, VISIT_GROWTH
-        more_cells = self.boxes.n_leaves > 1
+        more_cells = len(self.cell_sizes) > 1
         while more_cells:
             cells = tasks.further_cells(self.boxes, reach, skipped, allowed)
             routed = checkpointed(found.withColumn("cells", cells))
             visits = routed.select("*", radius.alias("radius"), F.explode("cells").alias("cell"))
-            counts = visits.groupBy("cell").agg(F.count("*"), F.max(F.size("cells"))).collect()
-            demand = {cell: count for cell, count, _ in counts}
-            if sum(demand.values()) <= spare_visits:
+            totals = "count(*) AS visits", "max(size(cells)) AS most", "max(radius) AS widest"
+            counts = visits.groupBy("cell").agg(*map(F.expr, totals)).collect()
+            demand = {row.cell: row.visits for row in counts}
+            all_have_k = all(math.isfinite(row.widest) for row in counts)
+            if all_have_k and sum(demand.values()) <= needless_visits:
                 return stacked([*finished, routed.drop("cells")])
             finished.append(routed.where("size(cells) = 0").drop("cells"))
             unfinished = routed.where("size(cells) > 0").drop("cells")
             found = _merged(unfinished, self._visit(visits, demand, searcher), ranking)
-            more_cells = any(most == allowed for _, _, most in counts)
+            more_cells = any(row.most == allowed for row in counts)
             skipped, allowed = skipped + allowed, allowed * VISIT_GROWTH
         return stacked([*finished, found])
 
-    def _visit(self, visits: DataFrame, demand: dict[int, int], searcher) -> DataFrame:
-        """Bring visits and points together by cell; ``demand`` counts each cell's visits."""
+    def _visit(self, visits: DataFrame, demand: Demand, searcher: Callable) -> DataFrame:
+        """Bring visits and points together by cell. Each copy of a cell is one unit of work."""
         total, cores = sum(demand.values()), parallelism(self.spark)
         per_copy = min(QUERIES_PER_TASK, max(MIN_CELL_POINTS, 2 * total // cores))
         rows, units = [], 0
@@ -152,20 +164,20 @@ class NeighborIndex:
         pairs = left.groupBy("unit").cogroup(right.groupBy("unit"))
         return pairs.applyInArrow(searcher, tasks.FOUND_SCHEMA)
 
-    def _measure(self, tree: BoxTree) -> Boxes:
-        """Collect one bounding box per cell."""
+    def _extents(self, layout: Layout) -> dict[int, tuple]:
+        """Collect the size and bounding box of each cell."""
         located = [
             f"nanvl(nanvl(vector[{i}], {literal_sql(fill)}) * {literal_sql(scale)}, NULL)"
-            for i, (fill, scale) in enumerate(zip(tree.layout.fill, tree.layout.scale))
+            for i, (fill, scale) in enumerate(zip(layout.fill, layout.scale))
         ]
         extents = (
             F.expr(f"array({', '.join(f'{total}({value})' for value in located)}) AS {total}")
             for total in ("count", "min", "max")
         )
         table = self.points.groupBy("cell").agg(F.count("*"), *extents).toArrow()
-        cells, sizes = (own.to_numpy() for own in table.columns[:2])
+        cells, sizes = (own.to_pylist() for own in table.columns[:2])
         matrices = (tasks.as_matrix(own, self.width) for own in table.columns[2:])
-        return Boxes(tree, dict(zip(cells, zip(sizes, *matrices))))
+        return dict(zip(cells, zip(sizes, *matrices)))
 
 
 def _layout(sample: np.ndarray, query_presence: np.ndarray, approximate: bool) -> Layout:

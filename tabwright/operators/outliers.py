@@ -116,6 +116,21 @@ def outlier_verdicts(df: DataFrame, fences: Fences) -> DataFrame:
     )
 
 
+def count_outliers(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Outliers per column under its own fences. Only columns whose extremes lie out are counted."""
+    found = exact_quantiles(df, columns, QUARTILES)
+    fences, counts = Fences.of(found), dict.fromkeys(columns, 0)
+    affected = {
+        name: own
+        for name, own in found.items()
+        if any(fences.cap(name, value) != value for value in (own.minimum, own.maximum))
+    }
+    if affected:
+        report = outlier_report(df, Fences.of(affected))
+        counts.update(report.select("column_name", "n_outliers").collect())
+    return counts
+
+
 def outlier_values(df: DataFrame, fences: Fences, id_column: str) -> DataFrame:
     """Every outlier with its row's id, ``column_name``, ``value`` and ``side``."""
     return (

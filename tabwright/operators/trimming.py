@@ -1,7 +1,6 @@
 """Remove outliers again and again, until refitted fences find none."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +38,10 @@ def trim_history(
         tails = _tail_counts(ranked, remaining, fences)
         for position, ranks in list(remaining.items()):
             below, above = tails[position]
-            history.append((columns[position], number, len(ranks), *fences[position], below + above))
+            removed = below + above
+            history.append((columns[position], number, len(ranks), *fences[position], removed))
             remaining[position] = range(ranks.start + below, ranks.stop - above)
-            if below + above in (0, len(ranks)):
+            if removed in (0, len(ranks)):
                 del remaining[position]
     return small_table(df.sparkSession, history, HISTORY_SCHEMA)
 
@@ -56,16 +56,22 @@ def _ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _fences(ranked: DataFrame, remaining: dict[int, range], levels: Sequence[float]) -> dict:
     wanted = {
-        ranks[i] for ranks in remaining.values() for p in levels for i in ranks_around(p, len(ranks))
+        ranks[i]
+        for ranks in remaining.values()
+        for probability in levels
+        for i in ranks_around(probability, len(ranks))
     }
     holds_one = " OR ".join(f"(first_rank <= {rank} AND end_rank > {rank})" for rank in wanted)
     rows = ranked.where(holds_one).collect()
 
-    def value_at(ranks: range, i: int) -> float:
-        return next(row.value for row in rows if row.first_rank <= ranks[i] < row.end_rank)
+    def quantile(ranks: range, probability: float) -> float:
+        def value_at(i: int) -> float:
+            return next(row.value for row in rows if row.first_rank <= ranks[i] < row.end_rank)
+
+        return interpolate(probability, len(ranks), value_at)
 
     return {
-        position: fence_pair(*(interpolate(p, len(ranks), partial(value_at, ranks)) for p in levels))
+        position: fence_pair(*(quantile(ranks, probability) for probability in levels))
         for position, ranks in remaining.items()
     }
 

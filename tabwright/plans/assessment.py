@@ -1,11 +1,11 @@
-"""Judge raw and derived columns by the target at each of their levels."""
+"""Assess raw and derived columns by the target at each of their levels."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import dates, text
-from tabwright.operators import binning, levels, proportions
-from tabwright.operators.quantiles import exact_quantiles
+from tabwright.operators import levels, proportions
+from tabwright.operators.binning import GRADES, QuantileBins
 from tabwright.operators.rare_levels import RARE_SHARE
 from tabwright.operators.roles import categorical_text_columns
 from tabwright.plans.features import name_columns, with_interactions
@@ -33,9 +33,7 @@ def title_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_feature_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survival rate and count at each level of the derived passenger columns."""
     passengers = with_interactions(load_table(spark, data_dir, "passengers"))
-    found = exact_quantiles(passengers, ["age_pclass"], binning.edge_levels(len(binning.GRADES)))
-    edges = binning.edges_of(found["age_pclass"])
-    grades = binning.QuantileBins("age_pclass", "age_pclass_cut", edges, binning.GRADES)
+    grades = QuantileBins.fit(passengers, "age_pclass", "age_pclass_cut", GRADES, strict=False)
     features = ["has_cabin", "is_alone", "sex_cat", "age_pclass_cut"]
     rates = levels.target_rates(grades.transform(passengers), features, "survived")
     return rates.withColumnRenamed("column_name", "feature")

@@ -1,6 +1,5 @@
 """Run the whole preparation from input tables to written results, and resume it after a stop."""
 
-import hashlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -63,8 +62,7 @@ def full_preparation_run(
     """
     check_inputs(spark, data_dir)
     out = Workspace(spark, output_dir)
-    prints = "".join(folders.fingerprint(spark, table_path(data_dir, name)) for name in SCHEMAS)
-    inputs = hashlib.sha256(prints.encode()).hexdigest()[:16]
+    inputs = folders.fingerprint(spark, (table_path(data_dir, name) for name in SCHEMAS))
 
     def finish(job: Job) -> tuple[str, int, int]:
         if out.has(job.__name__, inputs):

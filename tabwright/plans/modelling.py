@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import models
+from tabwright.operators.binning import GRADES, QuantileBins
 from tabwright.operators.importance import column_importance
 from tabwright.plans.datasets import APPLICATION_IDS
 from tabwright.plans.features import name_columns, with_interactions
@@ -45,6 +46,8 @@ def derived_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = checkpointed(with_model_columns(spread(raw)))
     subset = models.subset_of("passenger_id", "survived")
     train, test = (passengers.where(subset == name) for name in (models.TRAIN, models.TEST))
+    grades = QuantileBins.fit(train, "age_pclass", "age_pclass_cut", GRADES, strict=False)
+    train, test = grades.transform(train), grades.transform(test)
     ranking = column_importance(train, test, "passenger_id", "survived")
     is_derived = ~F.col("column_name").isin(raw.columns)
     return ranking.withColumn("is_derived", is_derived).withColumnRenamed("column_name", "feature")

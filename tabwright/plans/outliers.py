@@ -9,6 +9,7 @@ from tabwright.operators.missing import is_complete
 from tabwright.operators.outliers import (
     Fences,
     box_plots,
+    count_outliers,
     fenced_values,
     outlier_report,
     outlier_totals,
@@ -95,17 +96,17 @@ def cap_and_recheck_applications(
     out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
     fences = Fences.fit_numeric(loans, APPLICATION_IDS)
     capped = out.write("capped_applications", fences.transform(spread(loans)))
-    change = outlier_report(loans, fences).selectExpr(
+    remaining = number_at(count_outliers(capped, list(fences.limits)).values())
+    report = outlier_report(loans, fences).withColumn("n_outliers_after", remaining.cast("long"))
+    return report.selectExpr(
         "column_name",
         "n_outliers AS n_capped",
         "mean_value AS mean_before",
         "capped_mean AS mean_after",
         "capped_min AS min_after",
         "capped_max AS max_after",
+        "n_outliers_after",
     )
-    recheck = outlier_report(capped, Fences.fit(capped, list(fences.limits)))
-    remaining = recheck.selectExpr("column_name", "n_outliers AS n_outliers_after")
-    return change.join(F.broadcast(remaining), "column_name")
 
 
 def approx_outlier_capping(

@@ -9,12 +9,12 @@ from tabwright.functions import text
 from tabwright.functions.columns import array_of, quoted
 from tabwright.operators.impute import fill_by_group_mean
 from tabwright.operators.labels import LabelEncoder, Vocabulary
-from tabwright.operators.matrix import TableFit
 from tabwright.operators.outliers import Fences
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles
 from tabwright.operators.rare_levels import RareMerger
 from tabwright.operators.scaling import MinMaxScaler
 from tabwright.operators.steps import Preparation, Step
+from tabwright.operators.table_fit import TableFit
 from tabwright.plans.datasets import APPLICATION_IDS
 from tabwright.plans.features import with_interactions
 from tabwright.session import checkpointed, concurrently, spread

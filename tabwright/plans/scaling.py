@@ -71,11 +71,11 @@ def scale_and_bin_age(
 def approx_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every application from D to A by estimated quartiles of its second score."""
     scores = load_table(spark, data_dir, "applications").select("application_id", "score_2")
-    found = estimated_quantiles(scores, ["score_2"], binning.edge_levels(len(binning.GRADES)))
-    edges = binning.edges_of(found["score_2"])
-    graded = binning.QuantileBins("score_2", "grade", edges, binning.GRADES).transform(scores)
-    inner_edges = F.expr(array_sql(edges[1:-1], "double"))
-    return graded.select("application_id", inner_edges.alias("edges"), "grade")
+    bins = binning.QuantileBins.fit(
+        scores, "score_2", "grade", binning.GRADES, strict=False, method=estimated_quantiles
+    )
+    inner_edges = F.expr(array_sql(bins.edges[1:-1], "double"))
+    return bins.transform(scores).select("application_id", inner_edges.alias("edges"), "grade")
 
 
 def binned_target_rates(

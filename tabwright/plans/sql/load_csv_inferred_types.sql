@@ -3,7 +3,8 @@ WITH fields AS (
   FROM (SELECT *, unnest(range(1, len(header) + 1)) AS i FROM {{csv_rows}}))
 SELECT dataset, column_name, position,
   CASE WHEN count(*) FILTER (regexp_full_match(field, '[+-]?\d+')) = count(*) THEN 'bigint'
-       WHEN count(*) FILTER (NOT regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) = 0 THEN 'double'
+       WHEN count(*) FILTER (NOT regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+         = 0 THEN 'double'
        ELSE 'string' END AS inferred_type,
   count(*) AS n_rows, count(field) AS n_present
 FROM fields GROUP BY ALL

@@ -4,4 +4,5 @@ SELECT f[1]::BIGINT AS passenger_id, f[2]::BIGINT AS survived, f[3]::BIGINT AS p
 FROM {{csv_rows}}
 WHERE dataset = 'passengers'
   AND len([i FOR i IN [1, 2, 3, 7, 8] IF NOT regexp_full_match(f[i], '[+-]?\d+')]) = 0
-  AND len([i FOR i IN [6, 10] IF NOT regexp_full_match(f[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0
+  AND len([i FOR i IN [6, 10]
+    IF NOT regexp_full_match(f[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0

@@ -4,7 +4,8 @@ WITH RECURSIVE passes AS (
   FROM {{cells applications}} WHERE starts_with(column_name, 'amt_') AND value IS NOT NULL
   GROUP BY column_name
   UNION ALL
-  SELECT column_name, round_no + 1, len(kept), low, high, [x FOR x IN kept IF x BETWEEN low AND high]
+  SELECT column_name, round_no + 1, len(kept), low, high,
+    [x FOR x IN kept IF x BETWEEN low AND high]
   FROM (
     SELECT *, list_aggregate(kept, 'quantile_cont', [.25, .75]::DOUBLE[]) AS q,
       q[1] - 1.5 * (q[2] - q[1]) AS low, q[2] + 1.5 * (q[2] - q[1]) AS high

@@ -29,6 +29,11 @@ def build_session(name: str = "tabwright") -> SparkSession:
     return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tabwright-")
     if context.getCheckpointDir() is None:

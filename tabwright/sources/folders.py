@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def fingerprint(spark: SparkSession, location: str) -> str:
-    """A short code that changes when the file or folder is replaced, grows or shrinks."""
-    system, path = _resolve(spark, location)
-    status = system.getFileStatus(path)
-    facts = status.getPath().toString(), status.getModificationTime(), size_in_bytes(spark, location)
+def fingerprint(spark: SparkSession, locations: Iterable[str]) -> str:
+    """A short code that changes when one of the files or folders is replaced, grows or shrinks."""
+    facts = []
+    for location in locations:
+        system, path = _resolve(spark, location)
+        status, size = system.getFileStatus(path), size_in_bytes(spark, location)
+        facts.append((status.getPath().toString(), status.getModificationTime(), size))
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tabwright.session import default_settings
+from tabwright.session import default_settings, is_single_machine, parallelism
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.tables import load_table, table_path
 from tabwright.sources.workspace import Workspace
 
 BYTES_PER_BATCH = 8 << 30
+MIN_STATE_PARTS = 200
+# By default Spark ignores a new file whose date is a week older than the newest that it has seen.
+ANY_AGE = "36500d"
 # State must be able to outgrow the heap: with no limit on lateness, no id can be forgotten.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +32,7 @@ STATE_SETTINGS = {
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works through a backlog in batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=ANY_AGE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +69,10 @@ def keep_current(totals: DataFrame, out: Workspace, name: str, key: Sequence[str
 
 def _run(writer: DataStreamWriter, out: Workspace, name: str) -> None:
     writer = writer.option("checkpointLocation", out.path("progress", name))
-    with default_settings(out.spark, STATE_SETTINGS):
+    # The first run fixes the number of state partitions, and Spark never adapts it.
+    partitions = max(parallelism(out.spark), 1 if is_single_machine(out.spark) else MIN_STATE_PARTS)
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(out.spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -5,4 +5,5 @@ SELECT f[1]::BIGINT AS review_id, f[2]::BIGINT AS course_id, f[3]::DOUBLE AS rat
 FROM {{dated reviews}}
 WHERE (reviewed_at IS NULL OR reviewed_ts IS NOT NULL)
   AND len([i FOR i IN [1, 2, 7, 8] IF NOT regexp_full_match(f[i], '[+-]?\d+')]) = 0
-  AND len([i FOR i IN [3, 6] IF NOT regexp_full_match(f[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0
+  AND len([i FOR i IN [3, 6]
+    IF NOT regexp_full_match(f[i], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0

@@ -27,7 +27,8 @@ def compare(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(request, spark, medium_dir, tmp_path_factory):
     """The selected comparisons, run several at a time since each leaves most cores idle."""
-    dirs = {"plain": medium_dir, "odd": write_odd_tables(medium_dir, tmp_path_factory.mktemp("odd"))}
+    odd_dir = write_odd_tables(medium_dir, tmp_path_factory.mktemp("odd"))
+    dirs = {"plain": medium_dir, "odd": odd_dir}
     own = (item.callspec.params for item in request.session.items if item.module is request.module)
     selected = [(params["name"], params["tables"]) for params in own]
     pool = ThreadPoolExecutor(4)

@@ -46,7 +46,8 @@ def test_target_rates_skip_null_targets(gaps):
 
 def test_rows_without_a_group_are_not_filled(spark):
     rows = zip(range(6), ["a", "a", "a", "b", None, None], [1.0, 2.0, NAN, None, 9.0, None])
-    filled = fill_by_group_mean(table(spark, rows, "id int, g string, x double"), "x", "g", "x", "id")
+    df = table(spark, rows, "id int, g string, x double")
+    filled = fill_by_group_mean(df, "x", "g", output="x", spread_by="id")
     assert_rows(filled.drop("g"), enumerate([1, 2, 1.5, None, 9, None]))
 
 

@@ -68,7 +68,8 @@ def test_one_outcome_or_none_still_gives_probabilities(examples, kept, expected)
 
 
 def test_importance_tells_signal_from_noise(examples):
-    ranking = column_importance(examples.where("id < 1400"), examples.where("id >= 1400"), "id", "y")
+    train, test = examples.where("id < 1400"), examples.where("id >= 1400")
+    ranking = column_importance(train, test, "id", "y")
     found = ranking.selectExpr("column_name", "rank = 1", "worth_keeping")
     assert_rows(found, [("signal", True, True), ("noise", False, False), ("kind", False, False)])
 

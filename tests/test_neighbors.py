@@ -61,13 +61,21 @@ def test_scores_of_a_known_example_skip_incomplete_rows(spark):
 @pytest.mark.parametrize("stretch", [1, 1000])
 def test_estimates_are_close_whether_many_or_few_rows_lie_near_a_cut(spark, monkeypatch, stretch):
     monkeypatch.setattr(join, "CELL_POINTS", 400)
-    df = spark.range(3000).selectExpr("id", f"randn(1) * {stretch} x", "randn(99) y", "randn(999) z")
+    cloud = f"randn(1) * {stretch} AS x", "randn(99) AS y", "randn(999) AS z"
+    df = spark.range(3000, numPartitions=8).selectExpr("id", *cloud)
     rows = df.toPandas().set_index("id")
     exact = brute_force.outlier_factors(rows.index.to_numpy(), rows.to_numpy(), 20)
     found = density.local_outlier_factor(df, "id", list("xyz"), exact=False).toPandas()
     assert (abs(found.sort_values("id").score / exact - 1) <= 0.05).mean() >= 0.95
 
 
+def test_a_row_alone_in_its_cell_still_gets_an_estimate(spark, monkeypatch):
+    monkeypatch.setattr(join, "CELL_POINTS", 1000)
+    df = spark.range(2000).selectExpr("id", "double(id) AS x", "IF(id = 7, 1e6, 0) AS y")
+    scores = density.local_outlier_factor(df, "id", ["x", "y"], exact=False)
+    assert_rows(scores.where("label = -1").select("id"), [(7,)])
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_fewer_rows_than_neighbours(spark, count):
     ids, values = (own[:count] for own in awkward_points(0))

@@ -5,6 +5,7 @@ from tabwright.operators.group_outliers import outliers_by_group
 from tabwright.operators.outliers import (
     Fences,
     box_plots,
+    count_outliers,
     outlier_values,
     outlier_verdicts,
     preview_outliers,
@@ -43,6 +44,7 @@ def test_capping_moves_outliers_and_keeps_gaps(spark):
 def test_verdicts_at_the_edges(spark, values, verdict):
     df = numbers(spark, values)
     assert_rows(outlier_verdicts(df, Fences.fit(df, ["x.y"])), [("x.y", *verdict)])
+    assert count_outliers(df, ["x.y"]) == {"x.y": verdict[3] + verdict[4]}
 
 
 @pytest.mark.parametrize(("outliers", "shown"), [(0, 0), (10, 10), (11, 5)])

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the arrival order, batch boundaries and stops."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -68,6 +69,7 @@ def test_new_review_files_are_appended_and_old_ones_not_again(spark, small_dir,
     header = next(folder.glob("*/part-*")).read_text().splitlines()[0]
     # Lines made up for the test; the second names a day that does not exist.
     (folder / "late.csv").write_text(f"{header}\n1,2,4.5\n3,4,5,2023-02-29\n")
+    os.utime(folder / "late.csv", (10**9, 10**9))
 
     after = stream_load_review_csv(spark, small_dir, out.root)
     assert_rows(after, [*before, (1, 2, 4.5, None, None, None, None, None)])

@@ -6,6 +6,7 @@ from tabwright.operators.impute import apply_fills, neighbor_fills
 from tabwright.operators.labels import LabelEncoder, Vocabulary
 from tabwright.operators.missing import ConstantFill, MissingFlags
 from tabwright.operators.models import LogisticScore
+from tabwright.operators.neighbors.calibration import Tolerance
 from tabwright.operators.one_hot import OneHotEncoder
 from tabwright.operators.outliers import Fences
 from tabwright.operators.quantiles import exact_quantiles
@@ -13,6 +14,7 @@ from tabwright.operators.rare_levels import RareMerger
 from tabwright.operators.roles import classify_columns
 from tabwright.operators.scaling import MinMaxScaler
 from tabwright.operators.steps import Preparation, Step
+from tabwright.sources.csv_files import load_csv
 from tabwright.sources.workspace import Workspace
 
 __version__ = "0.1.0"
@@ -29,11 +31,13 @@ __all__ = [
     "QuantileBins",
     "RareMerger",
     "Step",
+    "Tolerance",
     "Vocabulary",
     "Workspace",
     "apply_fills",
     "classify_columns",
     "exact_quantiles",
+    "load_csv",
     "local_outlier_factor",
     "neighbor_fills",
 ]

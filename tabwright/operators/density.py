@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.functions.columns import column, quoted
 from tabwright.operators.missing import is_complete
@@ -22,20 +23,24 @@ from tabwright.session import checkpointed, ship_with_tasks
 
 NEIGHBORS = 20
 OUTLIER_BELOW = -1.5
+# Distances that agree to this many decimals tie, so that rounding noise never picks a neighbour.
 DISTANCE_DECIMALS = 9
 # Keeps the density of exact copies finite.
 DENSITY_GUARD = 1e-10
+# What an estimate may skip; see ``NeighborIndex.search_own``.
 SHORTCUTS = {"slack": 1.2, "negligible": 0.05}
 BATCHES_AT_ONCE = 32
-PARTLY_SCORED = {
-    "id": "long",
-    "home": "int",
-    "radius": "double",
-    "density": "double",
-    "score": "double",
-    "ids": "array<long>",
-    "distances": "array<double>",
-}
+PARTLY_SCORED = pa.schema(
+    {
+        "id": pa.int64(),
+        "home": pa.int32(),
+        "radius": pa.float64(),
+        "density": pa.float64(),
+        "score": pa.float64(),
+        "ids": pa.list_(pa.int64()),
+        "distances": pa.list_(pa.float64()),
+    }
+)
 
 ship_with_tasks(__name__)
 
@@ -54,8 +59,7 @@ def local_outlier_factor(
     if index.size < 2:
         return df.limit(0).selectExpr(quoted(id_column), "-1D AS score", "1 AS label")
     lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), **({} if exact else SHORTCUTS))
-    schema = ", ".join(map(" ".join, PARTLY_SCORED.items()))
-    points = checkpointed(lists.mapInArrow(_score_in_place, schema))
+    points = checkpointed(lists.mapInArrow(_score_in_place, from_arrow_schema(PARTLY_SCORED)))
     scores = _score_across_cells(points, len(index.cell_sizes))
     scored = rows.select("id").join(scores, "id", "left")
 
@@ -90,7 +94,7 @@ def _score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         owners = np.repeat(np.flatnonzero(is_open), length - 1)
         lists = (as_lists(owners, m[is_open].ravel(), len(own)) for m in (ids, distances))
         columns = [own, table["home"].to_numpy(), radius, density, score, *lists]
-        yield pa.record_batch(columns, names=list(PARTLY_SCORED))
+        yield pa.record_batch(columns, schema=PARTLY_SCORED)
 
 
 def _score_across_cells(points: DataFrame, cells: int) -> DataFrame:

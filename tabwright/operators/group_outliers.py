@@ -11,7 +11,7 @@ from tabwright.operators.quantiles import QUARTILES, series_quantiles
 from tabwright.operators.reshape import stacked
 from tabwright.sources.tables import small_table
 
-LARGE_GROUP_ROWS = 250_000
+LARGE_GROUP_ROWS = 20_000
 MAX_LARGE_GROUPS = 10_000
 
 

@@ -10,6 +10,7 @@ from tabwright.functions.columns import column, quoted
 
 BROADCAST_BYTES = 16 << 20
 ROWS_PER_SALT = 250_000
+# Any key beyond the most frequent ones holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
 

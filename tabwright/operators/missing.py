@@ -154,18 +154,20 @@ def pattern_counts(df: DataFrame) -> DataFrame:
 
 def flag_correlations(df: DataFrame) -> DataFrame:
     """Pearson ``r`` of the missing flags, per pair of columns with missing and present values."""
-    total = df.count()
-    flags = "posexplode(split(pattern, ''))"
-    together = checkpointed(
+    total, width = df.count(), len(df.columns)
+    gaps = "array_compact(transform(split(pattern, ''), (flag, i) -> IF(flag = '1', i, NULL)))"
+    observed = (
         pattern_counts(df)
-        .selectExpr("*", f"{flags} AS (a, flag_a)")
-        .where("flag_a = '1'")
-        .selectExpr("*", f"{flags} AS (b, flag_b)")
-        .where("a <= b")
-        .groupBy("a", "b")
-        .agg(F.expr("sum(IF(flag_b = '1', n_rows, 0)) AS n_both_missing"))
+        .selectExpr("n_rows", f"{gaps} AS gaps")
+        .selectExpr("*", "explode_outer(gaps) AS a")
+        .selectExpr("a", "explode_outer(gaps) AS b", "n_rows")
     )
-    alone = together.where(f"a = b AND n_both_missing < {total}")
+    every_pair = df.sparkSession.range(width**2, numPartitions=1).selectExpr(
+        f"int(id DIV {width}) AS a", f"int(id % {width}) AS b", "0L AS n_rows"
+    )
+    pairs = observed.unionByName(every_pair).where("a <= b").groupBy("a", "b")
+    together = checkpointed(pairs.agg(F.sum("n_rows").alias("n_both_missing")))
+    alone = together.where(f"a = b AND n_both_missing > 0 AND n_both_missing < {total}")
     alone = F.broadcast(alone.selectExpr("a", "double(n_both_missing)"))
     covariance = f"double(n_both_missing) * {total} - n_a * n_b"
     variances = f"(n_a * ({total} - n_a)) * (n_b * ({total} - n_b))"

@@ -26,9 +26,11 @@ from tabwright.session import checkpointed, parallelism
 from tabwright.sources.tables import small_table
 
 MIN_CELL_POINTS, CELL_POINTS = 2048, 128_000
-MAX_CELLS = 32_768
+# Cells times features. It bounds the collected sample to 256 MB and the boxes to 50 MB.
+MAX_BOX_SIDES = 1_000_000
 SAMPLE_PER_CELL, MIN_SAMPLE = 32, 2048
 QUERIES_PER_TASK = 192_000
+# A query visits up to this many further cells at first, and this many times more in each repeat.
 VISIT_GROWTH = 16
 FINGERPRINT = ["hash_a", "hash_b"]
 
@@ -78,7 +80,7 @@ class NeighborIndex:
         points = checkpointed(points.select(F.col("id").cast("long"), "vector"))
         self.size = points.count()
         fewest = min(parallelism(self.spark), self.size // MIN_CELL_POINTS)
-        cells = min(max(math.ceil(self.size / CELL_POINTS), fewest, 1), MAX_CELLS)
+        cells = min(max(math.ceil(self.size / CELL_POINTS), fewest, 1), MAX_BOX_SIDES // self.width)
         rows = sample_by_id(points, self.size, max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)).toArrow()
         sample = tasks.as_matrix(rows.sort_by("id")["vector"], self.width)
 
@@ -147,6 +149,8 @@ class NeighborIndex:
         """Bring visits and points together by cell. Each copy of a cell is one unit of work."""
         total, cores = sum(demand.values()), parallelism(self.spark)
         per_copy = min(QUERIES_PER_TASK, max(MIN_CELL_POINTS, 2 * total // cores))
+        # Where cells have outgrown their usual size, copying them must not outweigh the visits.
+        per_copy = max(per_copy, self.size // max(len(self.cell_sizes), 1) // 4)
         rows, units = [], 0
         for cell in sorted(demand, key=demand.get, reverse=True):
             copies = math.ceil(demand[cell] / per_copy)

@@ -12,6 +12,7 @@ from tabwright.operators.levels import collect_levels
 from tabwright.operators.roles import sketch_distinct
 from tabwright.operators.steps import Step
 
+# Level counts that suit indicators, and the level named in the indicator for missing.
 FEWEST_LEVELS, MOST_LEVELS = 3, 10
 MISSING_LEVEL = "nan"
 

@@ -12,6 +12,7 @@ from tabwright.operators.reshape import melt_numbers, name_at, number_at, with_e
 from tabwright.operators.roles import numeric_distributions
 from tabwright.operators.steps import Step
 
+# Tukey's fences lie this many interquartile ranges beyond the quartiles.
 WHISKER = 1.5
 CAPPED_SQL = (
     "CASE WHEN value < low_fence THEN low_fence "

@@ -9,6 +9,7 @@ from tabwright.functions.columns import column, present_sql, sum_sql
 from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.reshape import melt_numbers, name_at, number_at, with_every_position
 
+# The percentiles of a short and of a detailed summary.
 QUARTILE_PERCENTS = (25, 50, 75)
 DETAILED_PERCENTS = (5, 10, 20, 30, 40, 50, 60, 70, 80, 90, 95, 99)
 

@@ -10,6 +10,7 @@ from tabwright.functions.columns import literal_sql, quoted, text_columns, with_
 from tabwright.operators.levels import level_counts
 from tabwright.operators.steps import Step
 
+# The merged level, and the share of all rows below which a level joins it.
 RARE_LABEL = "Rare"
 RARE_SHARE = 0.01
 

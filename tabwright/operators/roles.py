@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tabwright.functions.columns import number_columns, present_sql, quoted, text_columns
 from tabwright.operators.quantiles import Distribution, exact_quantiles
@@ -83,8 +84,9 @@ def sketch_distinct(df: DataFrame, columns: Sequence[str], exact_up_to: int) ->
     if not columns:
         return {}
     bits = max(6, (2 * exact_up_to).bit_length())
-    hashes = (f"IF({present_sql(df, c)} IS NULL, NULL, xxhash64({quoted(c)}))" for c in columns)
-    sketches = partial_sketches(df, [f"theta_sketch_agg({own}, {bits})" for own in hashes])
+    sketches = partial_sketches(
+        df, [f"theta_sketch_agg({_hash_sql(df, name)}, {bits})" for name in columns]
+    )
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", bits))
     found = dict(sketches.groupBy("position").agg(estimate).collect())
     return {name: found.get(position, 0) for position, name in enumerate(columns)}
@@ -108,3 +110,10 @@ def only_numeric(
     distinct = {name: own.fewest_distinct for name, own in found.items()}
     distinct |= sketch_distinct(df, unsure, numeric_from)
     return {name: own for name, own in found.items() if distinct[name] >= numeric_from}
+
+
+def _hash_sql(df: DataFrame, name: str) -> str:
+    """Null for a missing value. Spark cannot hash maps, so nested values go by their text."""
+    is_plain = isinstance(df.schema[name].dataType, AtomicType)
+    value = quoted(name) if is_plain else f"string({quoted(name)})"
+    return f"IF({present_sql(df, name)} IS NULL, NULL, xxhash64({value}))"

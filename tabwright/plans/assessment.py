@@ -9,6 +9,7 @@ from tabwright.operators.binning import GRADES, QuantileBins
 from tabwright.operators.rare_levels import RARE_SHARE
 from tabwright.operators.roles import categorical_text_columns
 from tabwright.plans.features import name_columns, with_interactions
+from tabwright.session import spread
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -63,7 +64,7 @@ def flag_feature_tests(
     Writes the table with the three flags, and the survival at each of their values.
     """
     out, passengers = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
-    derived = with_interactions(passengers).withColumn("name_dr", name_columns()["n_dr"])
+    derived = with_interactions(spread(passengers)).withColumn("name_dr", name_columns()["n_dr"])
     flagged = out.write("flagged_passengers", derived.select(*passengers.columns, *FLAG_GROUPS))
     counts = levels.level_counts(flagged, list(FLAG_GROUPS), "survived")
     counts = out.write("survival_by_flag", levels.level_report(counts, flagged.count()))

@@ -13,6 +13,7 @@ from tabwright.session import checkpointed, concurrently
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
+# The zero-based rank of the score below which gems are removed.
 THRESHOLD_RANK = 3
 
 

@@ -15,6 +15,7 @@ from tabwright.sources.workspace import Workspace
 
 DOCTOR_PREFIX = "Dr"
 SEXES = ["male", "female"]
+# Elapsed time counts up to a fixed day by default, so that reruns agree.
 REVIEWS_AS_OF = date(2025, 1, 1)
 
 
@@ -48,7 +49,7 @@ def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, words, tokens, doctor prefixes and title of each passenger's name."""
     derived = name_columns()
     passengers = load_table(spark, data_dir, "passengers")
-    return passengers.withColumns(derived).select("passenger_id", *derived)
+    return spread(passengers).withColumns(derived).select("passenger_id", *derived)
 
 
 def document_text_features(spark: SparkSession, data_dir: str, *, prefix: str = "Th") -> DataFrame:
@@ -79,7 +80,7 @@ def review_date_features(
     reviews = load_table(spark, data_dir, "course_reviews")
     raw, written = F.col("reviewed_at"), F.col("reviewed_ts")
     invalid = dates.is_invalid_timestamp(raw)
-    parsed = reviews.where(~invalid).withColumn("reviewed_ts", dates.parse_timestamp(raw))
+    parsed = spread(reviews).where(~invalid).withColumn("reviewed_ts", dates.parse_timestamp(raw))
     derived = dates.calendar_fields(written) | dates.elapsed_fields(written, as_of)
     dated, _ = Workspace(spark, output_dir).write_all(
         dated_reviews=parsed.withColumns(derived), rejected_reviews=reviews.where(invalid)

@@ -10,8 +10,9 @@ from tabwright.operators.line_faults import faulty_lines
 from tabwright.operators.missing import completeness
 from tabwright.operators.reshape import stacked
 from tabwright.plans.datasets import SCHEMAS
-from tabwright.session import checkpointed, concurrently
-from tabwright.sources import csv_files, line_archive
+from tabwright.session import concurrently
+from tabwright.sources import line_archive
+from tabwright.sources.csv_files import header_names, load_csv
 from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
 
@@ -31,20 +32,6 @@ def restore_files(out: Workspace, data_dir: str, dataset: str, reuse: bool = Fal
     return out.publish(name, partial(line_archive.write_files, lines))
 
 
-def load_files(folder: str, schema: StructType, out: Workspace, name: str) -> DataFrame:
-    """Write a folder of CSV files as a typed table, with its rejected lines and line counts."""
-    parsed = csv_files.parse_lines(csv_files.read_lines(out.spark.read, folder), schema)
-    # Lines are parsed once for all three tables, and only the quarantine needs their text.
-    text = F.when(F.col("status") != csv_files.ACCEPTED, F.col("line_text"))
-    parsed = checkpointed(parsed.withColumn("line_text", text))
-    tables = {
-        name: csv_files.accepted_rows(parsed),
-        f"{name}_rejected": csv_files.rejected_lines(parsed),
-        f"{name}_line_counts": parsed.groupBy("status").agg(F.count("*").alias("n_lines")),
-    }
-    return out.write_all(**tables)[0]
-
-
 def validate_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every structurally faulty line with its place and fault, before anything is loaded."""
     faults = faulty_lines(load_table(spark, data_dir, "csv_lines"))
@@ -57,7 +44,7 @@ def load_passenger_csv(
     """Load the passenger files with their declared schema, setting bad lines aside."""
     out = Workspace(spark, output_dir)
     folder = restore_files(out, data_dir, "passengers")
-    return load_files(folder, StructType.fromDDL(SCHEMAS["passengers"]), out, "passengers")
+    return load_csv(folder, out, "passengers", StructType.fromDDL(SCHEMAS["passengers"]))
 
 
 def load_csv_inferred_types(
@@ -68,10 +55,9 @@ def load_csv_inferred_types(
 
     def load(dataset: str) -> DataFrame:
         folder = restore_files(out, data_dir, dataset)
-        schema = csv_files.infer_schema(spark, folder)
-        if not schema.fields:
+        if not header_names(spark, folder):
             return small_table(spark, [], TYPE_REPORT)
-        return completeness(load_files(folder, schema, out, f"{dataset}_inferred")).select(
+        return completeness(load_csv(folder, out, f"{dataset}_inferred")).select(
             F.lit(dataset).alias("dataset"),
             "column_name",
             "position",

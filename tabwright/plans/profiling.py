@@ -25,6 +25,7 @@ from tabwright.sources.workspace import Workspace
 
 # Distinct counts are exact up to here, and have a standard error below 1% beyond.
 EXACT_DISTINCT_UP_TO = 8000
+# The absolute correlation beyond which a column only repeats another.
 REDUNDANT_ABOVE = 0.92
 
 

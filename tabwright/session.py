@@ -16,7 +16,7 @@ MAX_CONCURRENT_ACTIONS = 4
 # A usual Parquet row group, the least that one task reads; and a size not worth sharing out.
 ROW_GROUP_BYTES = 128 << 20
 TINY_BYTES = 1 << 19
-# The JVM never compiles a method over 8,000 bytes, which makes a wide projection about ten times
+# The JVM never compiles a method over 8,000 bytes, which makes a wide projection several times
 # slower. With this limit Spark splits such a projection into smaller methods.
 WIDE_PROJECTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -72,8 +72,8 @@ def leaves_cores_idle(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a small input among all cores before costly per-row work; leave a large one alone."""
-    return df.repartition(parallelism(df.sparkSession)) if leaves_cores_idle(df) else df
+    """Share a small input among all cores by its first column; leave a large one alone."""
+    return df.repartition(parallelism(df.sparkSession), df[0]) if leaves_cores_idle(df) else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tabwright.functions import csv_fields
 from tabwright.functions.columns import array_sql, literal_sql, quoted
-from tabwright.session import ship_with_tasks
+from tabwright.session import checkpointed, ship_with_tasks
+from tabwright.sources.workspace import Workspace
 
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
 OPEN_QUOTE, TOO_MANY_FIELDS, WRONG_TYPE = "open_quote", "too_many_fields", "wrong_type"
@@ -24,6 +25,27 @@ OPEN_QUOTE, TOO_MANY_FIELDS, WRONG_TYPE = "open_quote", "too_many_fields", "wron
 ship_with_tasks(__name__)
 
 
+def load_csv(
+    folder: str, out: Workspace, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Write a CSV file or a folder of them as a typed table, inferring types without a schema.
+
+    Bad lines go to the table ``<name>_rejected``, and ``<name>_line_counts`` accounts for all.
+    """
+    if schema is None:
+        schema = infer_schema(out.spark, folder)
+    parsed = parse_lines(read_lines(out.spark.read, folder), schema)
+    # Lines are parsed once for all three tables, and only the quarantine needs their text.
+    text = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
+    parsed = checkpointed(parsed.withColumn("line_text", text))
+    tables = {
+        name: accepted_rows(parsed),
+        f"{name}_rejected": rejected_lines(parsed),
+        f"{name}_line_counts": parsed.groupBy("status").agg(F.count("*").alias("n_lines")),
+    }
+    return out.write_all(**tables)[0]
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """``file``, ``line_text`` and ``is_header`` of all files below a folder.
 

@@ -14,6 +14,7 @@ from tabwright.sources import folders
 from tabwright.sources.workspace import Workspace
 
 SNAPSHOT = "snapshot"
+# Changes are folded in when there are more sets than this, or when they outgrow both sizes.
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
 SMALL_CHANGES_BYTES = 64 << 20

@@ -5,8 +5,10 @@ output folder, after a failure or on a schedule, neither loses nor doubles rows.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -44,8 +46,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def once_each(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop repeats of an id however late they come. The state holds only the ids."""
-    return stream.dropDuplicates([id_column])
+    """Drop repeats of an id however late they come. The state holds only the ids.
+
+    Spark would shuffle all copies of an id to one task, so they are first thinned where they lie.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
 
 
 def append_to_table(stream: DataFrame, out: Workspace, name: str) -> DataFrame:

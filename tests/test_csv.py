@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.csv_fields import MISSING_MARKERS
 from tabwright.operators.line_faults import faulty_lines
-from tabwright.plans.loading import load_files
 from tabwright.session import default_settings
 from tabwright.sources import csv_files, line_archive
 from tests.support import assert_rows, table
@@ -40,7 +39,7 @@ def test_every_line_is_loaded_quarantined_or_counted(spark, tmp_path, out):
         **dict.fromkeys([HEADER, " "], "wrong_type"),
     }
     folder = folder_with(tmp_path, [HEADER, *rejected, "", *accepted], [HEADER, "3"], [HEADER])
-    loaded = load_files(folder, StructType.fromDDL(SCHEMA), out, "t")
+    loaded = csv_files.load_csv(folder, out, "t", StructType.fromDDL(SCHEMA))
     assert_rows(loaded, [*accepted.values(), accepted["3"]])
     assert_rows(out.read("t_rejected").drop("file"), rejected.items())
     counts = dict(out.read("t_line_counts").collect())
@@ -59,7 +58,7 @@ def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
 def test_a_wrong_header_stops_the_load_before_a_table_appears(spark, tmp_path, out):
     folder = folder_with(tmp_path, [HEADER, "1,2,a"], ["x,n,t", "1,2,a"])
     with pytest.raises(Exception, match=r"Expected the header n,x,t in .*1\.csv"):
-        load_files(folder, StructType.fromDDL(SCHEMA), out, "t")
+        csv_files.load_csv(folder, out, "t", StructType.fromDDL(SCHEMA))
     assert not out.has("t")
 
 
@@ -73,6 +72,14 @@ def test_all_accepted_lines_decide_the_types(spark, tmp_path):
     )
 
 
+def test_one_file_with_a_byte_order_mark_and_windows_line_ends(tmp_path, out):
+    path = tmp_path / "export.csv"
+    path.write_bytes('"Row Id",a.b\r\n1,x\r\n2,\r\n'.encode("utf-8-sig"))
+    loaded = csv_files.load_csv(str(path), out, "t")
+    assert loaded.dtypes == [("Row Id", "bigint"), ("a.b", "string")]
+    assert_rows(loaded, [(1, "x"), (2, None)])
+
+
 def test_long_files_are_restored_in_headed_parts(spark, tmp_path):
     lines = [(1, 1, HEADER), *((1, n, str(n)) for n in range(2, 8)), (1, 8, ""), (2, 1, "only")]
     line_archive.write_files(table(spark, lines, ARCHIVE), str(tmp_path / "csv"), lines_per_part=4)

@@ -26,6 +26,11 @@ def test_roles_change_exactly_at_the_thresholds(spark):
     assert roles.numeric_but_categorical == ["n9", "empty", "flag"]
 
 
+def test_nested_columns_get_a_role_too(spark):
+    df = spark.range(50).selectExpr("map(1, id) AS many", "array(id % 2) AS few")
+    assert classify_columns(df).roles == {"many": "numeric", "few": "categorical"}
+
+
 def test_sketches_see_single_values_and_estimate_many(spark):
     df = spark.range(500_000, numPartitions=8).selectExpr("id", "IF(id = 7, -1, id % 20) AS few")
     distinct = sketch_distinct(df, df.columns, EXACT_DISTINCT_UP_TO)

@@ -20,7 +20,8 @@ from tabwright.session import checkpointed, spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_ONE_IN = 5
-REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 50, "tol": 1e-4}
+# Each iteration is a pass over the rows, and held-out quality levels off after about ten.
+REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 15, "tol": 1e-4}
 # Divided by the root of the number of rows, since chance correlations shrink at that rate.
 PENALTY = 0.8
 

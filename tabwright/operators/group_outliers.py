@@ -9,10 +9,10 @@ from tabwright.functions.columns import double_sql, present_sql
 from tabwright.operators.outliers import Fences, fence_pair, outlier_totals
 from tabwright.operators.quantiles import QUARTILES, series_quantiles
 from tabwright.operators.reshape import stacked
+from tabwright.session import heavy_key_limit
 from tabwright.sources.tables import small_table
 
 LARGE_GROUP_ROWS = 20_000
-MAX_LARGE_GROUPS = 10_000
 
 
 def outliers_by_group(
@@ -26,12 +26,13 @@ def outliers_by_group(
 
     Ordinary groups are shuffled once and sorted. The largest are never brought together: their
     quantiles come from bucket counts, and their rows are judged where they lie. So no sorted
-    group exceeds both ``large_from`` rows and a ten-thousandth of the table.
+    group exceeds both ``large_from`` rows and a tenth of an average shuffle partition.
     """
     values = df.selectExpr(f"{present_sql(df, group)} AS key", f"{double_sql(df, name)} AS value")
     values = values.where("key IS NOT NULL AND value IS NOT NULL")
     sizes = values.groupBy("key").count().where(F.col("count") >= large_from)
-    large = [row.key for row in sizes.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS)]
+    largest = sizes.orderBy(F.desc("count")).take(heavy_key_limit(df.sparkSession))
+    large = [row.key for row in largest]
 
     parts = [_fenced_by_sorting(values.where(~F.col("key").isin(large)), levels)]
     if large:

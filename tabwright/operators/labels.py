@@ -73,5 +73,5 @@ class Vocabulary:
         return self._translate(df, {"code": name, "label": output}, name, spread_by)
 
     def _translate(self, df: DataFrame, names: dict, key: str, spread_by: str) -> DataFrame:
-        lookup = self.table.select("n_rows", *(F.col(own).alias(new) for own, new in names.items()))
+        lookup = self.table.select(*(F.col(own).alias(new) for own, new in names.items()))
         return join_lookup(df, lookup, [key], spread_by)

@@ -16,8 +16,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     headers = lines.groupBy("file_id").agg(
-        F.max(F.when(F.col("line_no") == 1, field_count(text))).alias("n_expected"),
-        F.count("*").alias("n_rows"),
+        F.max(F.when(F.col("line_no") == 1, field_count(text))).alias("n_expected")
     )
     unreadable = F.when(text == "", "empty").when(has_open_quote(text), "open_quote")
     measured = lines.where("line_no > 1").withColumn("fault", unreadable)

@@ -4,63 +4,80 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tabwright.functions.columns import column, quoted
+from tabwright.session import heavy_key_limit
 
 BROADCAST_BYTES = 16 << 20
+# What a row costs in a broadcast hash table besides its values.
+ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 250_000
-# Any key beyond the most frequent ones holds under a ten-thousandth of the rows.
-MAX_SALTED_KEYS = 10_000
+SAMPLED_ROWS_PER_SALT = 100
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key; null keys match each other.
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``lookup``, which has one row per key; null keys match each other.
 
-    ``lookup`` is read more than once, so it should be a stored table or a checkpoint. Its column
-    ``n_rows`` tells how many rows have each key and is not attached. A lookup measured to be
-    small is broadcast. Otherwise the frequent keys are split over tasks by the hash of
-    ``spread_by``, a column of ``df`` with many values, and their lookup rows are repeated.
+    ``lookup`` is read more than once, so it should be a stored table or a checkpoint. If it is
+    measured to be small it is broadcast. Otherwise a sample of ``df`` shows its frequent keys,
+    null and unmatched ones included. These are split over tasks by the hash of ``spread_by``, a
+    column of ``df`` with many values, and their lookup rows are repeated. ``how`` is ``left``,
+    ``inner``, ``semi`` or ``anti``.
     """
-    row_bytes = " + ".join(map(_bytes_sql, lookup.schema))
-    size, most = lookup.agg(F.expr(f"sum({row_bytes})"), F.max("n_rows")).first()
-    if (size or 0) <= BROADCAST_BYTES:
-        return _left_join(df, F.broadcast(lookup.drop("n_rows")), keys)
-    if most <= ROWS_PER_SALT:
-        return _left_join(df, lookup.drop("n_rows"), keys)
-
-    salts = _salt_count(lookup, keys)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("n_rows")
+    if _measured_bytes(lookup) <= BROADCAST_BYTES:
+        return _join(df, F.broadcast(lookup), keys, how)
+    salts = _salt_count(df, keys)
+    if salts is None:
+        return _join(df, lookup.hint("merge"), keys, how)
+
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = df.withColumn("_salt", F.pmod(F.hash(column(spread_by)), salts))
-    return _left_join(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_count(lookup: DataFrame, keys: Sequence[str]) -> Column:
-    """How many ways a row's key is split: a power of two. Keys are recognised by their hash."""
+def _salt_count(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many ways a row's key is split, a power of two; None if no key needs splitting."""
     key_hash = F.xxhash64(*map(column, keys))
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    per_salt = round(fraction * ROWS_PER_SALT)
     frequent = (
-        lookup.where(F.col("n_rows") > ROWS_PER_SALT)
-        .select(key_hash, "n_rows")
-        .orderBy(F.desc("n_rows"))
-        .take(MAX_SALTED_KEYS)
+        df.sample(fraction, seed=0)
+        .groupBy(key_hash)
+        .count()
+        .where(F.col("count") > per_salt)
+        .orderBy(F.desc("count"))
+        .take(heavy_key_limit(df.sparkSession))
     )
     by_count: dict[int, list[int]] = {}
-    for hashed, n_rows in frequent:
-        by_count.setdefault(1 << (n_rows // ROWS_PER_SALT).bit_length(), []).append(hashed)
-    choices = (F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items())
-    return F.coalesce(*choices, F.lit(1))
+    for hashed, sampled in frequent:
+        by_count.setdefault(1 << (sampled // per_salt).bit_length(), []).append(hashed)
+    choices = [F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
-def _left_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_key_{i}" for i, key in enumerate(keys)}
     same_key = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    joined = df.join(lookup.withColumnsRenamed(renamed), F.expr(same_key), "left")
+    joined = df.join(lookup.withColumnsRenamed(renamed), F.expr(same_key), how)
     return joined.drop(*renamed.values())
 
 
-def _bytes_sql(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8 + coalesce(octet_length({quoted(field.name)}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size({quoted(field.name)}), 0)"
+def _measured_bytes(df: DataFrame) -> int:
+    values = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+    return df.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + {values})").first()[0] or 0
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_sql(f"{value}.{quoted(own.name)}", own.dataType) for own in kind)
+    if isinstance(kind, ArrayType):
+        item = _bytes_sql("item", kind.elementType)
+        if item.isdigit():
+            return f"24 + coalesce({item} * array_size({value}), 0)"
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
     return "8"

@@ -10,8 +10,8 @@ from tabwright.operators.outliers import fence_pair
 from tabwright.operators.quantiles import QUARTILES, interpolate, ranks_around
 from tabwright.operators.ranking import with_running_total
 from tabwright.operators.reshape import melt_numbers
+from tabwright.sources.scratch import scratch_table
 from tabwright.sources.tables import small_table
-from tabwright.sources.workspace import Workspace
 
 HISTORY_SCHEMA = (
     "column_name string, round_no int, n_before bigint, "
@@ -51,7 +51,7 @@ def _ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = values.groupBy("position", "value").agg(F.count("*").alias("n"))
     ranked = with_running_total(counts, ["position", "value"], "n", "end_rank")
     ranked = ranked.withColumn("first_rank", F.expr("end_rank - n"))
-    return Workspace(df.sparkSession).write("ranked_values", ranked)
+    return scratch_table(ranked)
 
 
 def _fences(ranked: DataFrame, remaining: dict[int, range], levels: Sequence[float]) -> dict:

@@ -26,7 +26,11 @@ _settings_in_use: Counter[tuple[int, str]] = Counter()
 
 def build_session(name: str = "tabwright") -> SparkSession:
     """A session for the command line; master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -62,6 +66,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def heavy_key_limit(spark: SparkSession) -> int:
+    """How many keys can each hold a tenth of an average shuffle partition, at the very most."""
+    return 10 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def leaves_cores_idle(df: DataFrame) -> bool:
     """Whether ``df`` is worth sharing out but has too few row groups to give each core one."""
     if df.isStreaming:

@@ -26,6 +26,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application made for itself removed when the application ends."""
+    system, path = _resolve(spark, folder)
+    system.deleteOnExit(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all the files below a folder."""
     system, path = _resolve(spark, location)

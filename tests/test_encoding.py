@@ -58,6 +58,19 @@ def test_salting_splits_a_hot_key_over_tasks(spark, monkeypatch):
     assert max(size for _, size in sizes) < 2500
 
 
+def test_decoding_spreads_the_rows_of_unseen_labels(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    vocabulary = Vocabulary.fit(spark.range(3000).selectExpr("string(id) AS label"), "label")
+    df = spark.range(9000).selectExpr("id", "IF(id < 3000, id, NULL) AS code")
+    with default_settings(spark, KEEP_PARTITIONS):
+        decoded = vocabulary.decode(df, "code", "label", spread_by="id")
+        sizes = decoded.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("label"))
+        _, rows, labels = zip(*sizes.collect())
+    assert (sum(rows), sum(labels)) == (9000, 3000)
+    assert max(rows) < 2 * 9000 / 8
+
+
 def test_ranks_and_running_totals_continue_across_partitions(spark):
     df = spark.range(1000).repartition(5)
     with default_settings(spark, KEEP_PARTITIONS):

@@ -38,22 +38,30 @@ def join_lookup(
     return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salt_count(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many ways a row's key is split, a power of two; None if no key needs splitting."""
-    key_hash = F.xxhash64(*map(column, keys))
+def frequent_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The ``xxhash64`` of each key with too many rows for one task, and the tasks that it needs.
+
+    A sample shows them. Any other key has few rows, or a small part of a shuffle partition.
+    """
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
     per_salt = round(fraction * ROWS_PER_SALT)
     frequent = (
         df.sample(fraction, seed=0)
-        .groupBy(key_hash)
+        .groupBy(F.xxhash64(*map(column, keys)))
         .count()
         .where(F.col("count") > per_salt)
         .orderBy(F.desc("count"))
         .take(heavy_key_limit(df.sparkSession))
     )
+    return {hashed: 1 << (sampled // per_salt).bit_length() for hashed, sampled in frequent}
+
+
+def _salt_count(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many ways a row's key is split, a power of two; None if no key needs splitting."""
     by_count: dict[int, list[int]] = {}
-    for hashed, sampled in frequent:
-        by_count.setdefault(1 << (sampled // per_salt).bit_length(), []).append(hashed)
+    for hashed, count in frequent_keys(df, keys).items():
+        by_count.setdefault(count, []).append(hashed)
+    key_hash = F.xxhash64(*map(column, keys))
     choices = [F.when(key_hash.isin(hashes), count) for count, hashes in by_count.items()]
     return F.coalesce(*choices, F.lit(1)) if choices else None
 

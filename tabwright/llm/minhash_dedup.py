@@ -31,7 +31,7 @@ from tabwright.sources.scratch import scratch_table
 
 # A block holds about this many shingles. Each document counts for some more, to bound their number.
 BLOCK_SHINGLES = 2_000_000
-EXTRA_SHINGLES_PER_DOCUMENT = 1_000
+EXTRA_SHINGLES_PER_DOCUMENT = 4_000
 
 
 @dataclass(frozen=True)

@@ -20,12 +20,13 @@ LINKS = "child long, parent long"
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it can reach, for each id that is not its own.
 
-    ``links`` has two columns of whole numbers, in any order and direction.
+    ``links`` has two columns of whole numbers, in any order and direction. Tasks that find links
+    should give them as ``stars``, so that no id is the larger end of more than one link per task.
     """
     ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     while True:
-        by_child = ends.mapInArrow(_contract, LINKS).repartition("child")
-        forest = scratch_table(by_child.sortWithinPartitions("child").mapInArrow(_contract, LINKS))
+        by_child = ends.repartition("child").sortWithinPartitions("child")
+        forest = scratch_table(by_child.mapInArrow(_contract, LINKS))
         unsettled = scratch_table(_unsettled(forest))
         if not unsettled.count():
             return forest.toDF("id", "component")

@@ -8,10 +8,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.lookup import join_lookup
+from tabwright.operators.lookup import frequent_keys, join_lookup
 from tabwright.sources.scratch import scratch_table
 
 
@@ -22,10 +22,17 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     share a key therefore share a group, while similar rows, which share dozens of keys, meet in
     only a few groups. ``n_keys`` says in how many of the group's buckets the row lies.
     """
-    buckets = postings.groupBy("key").agg(F.min("id").alias("group"), F.max("id").alias("last"))
-    shared = scratch_table(buckets.where("group < last").drop("last"))
-    members = join_lookup(postings, shared, ["key"], spread_by="id", how="inner")
-    return scratch_table(members.groupBy("group", "id").agg(F.count("*").alias("n_keys")))
+    ends = {"group": F.min("id"), "last": F.max("id")}
+    frequent = list(frequent_keys(postings, ["key"]))
+    is_crowded, bucket = F.xxhash64("key").isin(frequent), Window.partitionBy("key")
+    placed = postings.where(~is_crowded).withColumns({n: e.over(bucket) for n, e in ends.items()})
+    if frequent:
+        # The few crowded buckets are summed up where they lie, and never meet in one task.
+        crowded = postings.where(is_crowded)
+        summary = crowded.groupBy("key").agg(*(end.alias(name) for name, end in ends.items()))
+        placed = placed.unionByName(crowded.join(F.broadcast(summary), "key"))
+    members = placed.where("group < last").groupBy("group", "id")
+    return scratch_table(members.agg(F.count("*").alias("n_keys")))
 
 
 def map_tiles(

@@ -192,7 +192,18 @@ def _count(repetition: Repetition, shard: pa.Table, proposed: pa.Table) -> pa.Ta
 
 
 def _keep(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> pa.Table:
-    """Cover the shard's tokens with the host's repeated runs, and choose each page's blocks."""
+    """The main text of each page in the shard."""
+    texts, repeated_chars = [], []
+    for blocks in _judged_pages(repetition, shard, counts) if len(shard) else ():
+        kept = _choose(blocks)
+        texts.append("\n\n".join(filter(None, map(_without_template_runs, kept))))
+        repeated_chars.append(_repeated_chars(blocks) - _repeated_chars(kept))
+    found = shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return found.append_column("repeated_chars", pa.array(repeated_chars, pa.int64()))
+
+
+def _judged_pages(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> list[list[_Judged]]:
+    """Cover the shard's tokens with the host's repeated runs, and list each page's blocks."""
     stream = _Stream(shard, repetition.run_tokens)
     starts, which = stream.find(counts["run"])
     steps = repetition.pages_needed(shard["host_pages"][0].as_py())
@@ -207,14 +218,7 @@ def _keep(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> pa.Table
     fields = (field.to_pylist() for field in stream.blocks.flatten())
     words = (spreads[start + 1 : end - 1] for start, end in pairwise(offsets.tolist()))
     blocks = list(map(_Judged, *fields, block_spreads.tolist(), words))
-
-    texts, repeated_chars = [], []
-    for start, end in pairwise(stream.page_offsets.tolist()):
-        kept = _choose(blocks[start:end])
-        texts.append("\n\n".join(filter(None, map(_without_template_runs, kept))))
-        repeated_chars.append(_repeated_chars(blocks[start:end]) - _repeated_chars(kept))
-    columns = shard["id"], shard["url"], texts, repeated_chars
-    return pa.table(columns, ["id", "url", "text", "repeated_chars"])
+    return [blocks[start:end] for start, end in pairwise(stream.page_offsets.tolist())]
 
 
 def _choose(blocks: list[_Judged]) -> list[_Judged]:

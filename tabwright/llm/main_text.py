@@ -32,6 +32,7 @@ from tabwright.llm.support.arrays import (
 )
 from tabwright.llm.support.rows import text_or_empty
 from tabwright.operators.lookup import join_lookup
+from tabwright.session import parallelism
 from tabwright.sources.scratch import scratch_table
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -163,6 +164,8 @@ class _Stream:
 
 
 def _for_each_shard(runs: DataFrame) -> GroupedData:
+    """The runs are few, so they are shared among all cores before they are multiplied."""
+    runs = runs.repartition(parallelism(runs.sparkSession), "host", "run")
     every_shard = F.expr("explode(sequence(0, shards - 1))")
     return runs.withColumn("shard", every_shard).groupBy("host", "shard")
 

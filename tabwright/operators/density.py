@@ -13,12 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
-from tabwright.functions.columns import column, quoted
+from tabwright.functions.columns import column
+from tabwright.operators.lookup import join_lookup
 from tabwright.operators.missing import is_complete
 from tabwright.operators.neighbors.cell_search import Ranking
-from tabwright.operators.neighbors.join import NeighborIndex, first_copies, vector_of
+from tabwright.operators.neighbors.join import (
+    FINGERPRINT,
+    NeighborIndex,
+    first_copies,
+    vector_of,
+    with_fingerprint,
+)
 from tabwright.operators.neighbors.tasks import as_lists, as_matrix
+from tabwright.operators.ranking import with_rank
 from tabwright.session import checkpointed, ship_with_tasks
 
 NEIGHBORS = 20
@@ -27,8 +36,8 @@ OUTLIER_BELOW = -1.5
 DISTANCE_DECIMALS = 9
 # Keeps the density of exact copies finite.
 DENSITY_GUARD = 1e-10
-# What an estimate may skip; see ``NeighborIndex.search_own``.
-SHORTCUTS = {"slack": 1.2, "negligible": 0.05}
+# An estimate's neighbours are at most this many times as far as the true ones.
+ESTIMATE_SLACK = 1.2
 BATCHES_AT_ONCE = 32
 PARTLY_SCORED = pa.schema(
     {
@@ -51,22 +60,41 @@ def local_outlier_factor(
     """``score`` and ``label`` (-1 for outliers, else 1) of every row that has all the features.
 
     Features are not scaled. Unless ``exact``, the search skips regions that could offer only
-    slightly nearer neighbours, and stays within cells if few rows lie near their edges.
+    slightly nearer neighbours. The ids are unique and not null, and may be of any type that sorts.
     """
     rows = df.where(is_complete(df, features))
-    rows = rows.select(column(id_column).alias("id"), vector_of(features))
-    index = NeighborIndex(first_copies(rows, k + 1), [1.0] * len(features))
+    rows = rows.select(column(id_column).alias("key"), vector_of(features))
+    slack, key_type = 1.0 if exact else ESTIMATE_SLACK, rows.schema["key"].dataType
+    if isinstance(key_type, IntegralType):
+        scores = _scores(rows.selectExpr("bigint(key) AS id", "vector"), len(features), k, slack)
+        scores = scores.withColumn("key", F.col("id").cast(key_type))
+    else:
+        rows = with_rank(rows, ["key"], "id")
+        scores = _scores(rows.select("id", "vector"), len(features), k, slack)
+        scores = scores.join(rows.select("id", "key"), "id")
+    label = F.when(F.col("score") < OUTLIER_BELOW, -1).otherwise(1)
+    return scores.select(F.col("key").alias(id_column), "score", label.alias("label"))
+
+
+def _scores(rows: DataFrame, width: int, k: int, slack: float) -> DataFrame:
+    """``id`` and ``score`` of rows given as a whole-number ``id`` and a ``vector``."""
+    index = NeighborIndex(first_copies(rows, k + 1), [1.0] * width, outline=rows)
     if index.size < 2:
-        return df.limit(0).selectExpr(quoted(id_column), "-1D AS score", "1 AS label")
-    lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), **({} if exact else SHORTCUTS))
+        return rows.limit(0).selectExpr("id", "-1D AS score")
+    lists = index.search_own(Ranking(k + 1, DISTANCE_DECIMALS), slack)
     points = checkpointed(lists.mapInArrow(_score_in_place, from_arrow_schema(PARTLY_SCORED)))
-    scores = _score_across_cells(points, len(index.cell_sizes))
-    scored = rows.select("id").join(scores, "id", "left")
+    groups = len(index.cell_sizes)
+    if index.slabs:
+        # A whole cell would be too much for one task, unlike the partitions that it was cut into.
+        groups = points.rdd.getNumPartitions()
+        points = points.withColumn("home", F.spark_partition_id())
+    scores = _score_across_cells(points, groups)
 
     # Copies left out of the search have only copies for neighbours, all as dense as themselves.
-    score = F.coalesce("score", F.lit(-1.0))
-    label = F.when(score < OUTLIER_BELOW, -1).otherwise(1)
-    return scored.select(F.col("id").alias(id_column), score.alias("score"), label.alias("label"))
+    crowded = with_fingerprint(index.points.where(F.col("place") == k + 1))
+    crowded = crowded.selectExpr(*FINGERPRINT, "id AS last_searched")
+    copies = join_lookup(with_fingerprint(rows), crowded, FINGERPRINT, spread_by="id", how="inner")
+    return scores.union(copies.where("id > last_searched").selectExpr("id", "-1D"))
 
 
 def _score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

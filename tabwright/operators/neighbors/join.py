@@ -5,9 +5,10 @@
 3. Queries whose radius reaches other cells visit the nearest of them, which shrinks the radius.
    This repeats, with more cells each time, until no unvisited cell is within any radius.
 
-A cell with many visitors is copied to several tasks that share them out. Vectors are arrays of
-doubles with NaN for missing. The distance is ``sqrt(width * mean squared difference)`` over the
-features present in both vectors, which is the Euclidean distance when none is missing.
+A cell with many visitors is copied to several tasks that share them out, and one with too many
+points is cut into slabs. The cells depend on the data alone. Vectors are arrays of doubles with NaN
+for missing. The distance is ``sqrt(width * mean squared difference)`` over the features present in
+both vectors, which is the Euclidean distance when none is missing.
 """
 
 import math
@@ -21,11 +22,15 @@ from tabwright.functions.columns import literal_sql, quoted
 from tabwright.operators.neighbors import tasks
 from tabwright.operators.neighbors.boxes import Boxes, BoxTree, Layout
 from tabwright.operators.neighbors.cell_search import Ranking
+from tabwright.operators.neighbors.slabs import Slabs
 from tabwright.operators.reshape import stacked
 from tabwright.session import checkpointed, parallelism
 from tabwright.sources.tables import small_table
 
-MIN_CELL_POINTS, CELL_POINTS = 2048, 128_000
+# No task searches more points than this. Cells are planned at half of it, as their sizes vary.
+CELL_POINTS = 256_000
+# A small table is still cut into this many cells, as far as each gets the least number of points.
+FEW_CELLS, MIN_CELL_POINTS = 8, 2048
 # Cells times features. It bounds the collected sample to 256 MB and the boxes to 50 MB.
 MAX_BOX_SIDES = 1_000_000
 SAMPLE_PER_CELL, MIN_SAMPLE = 32, 2048
@@ -53,11 +58,12 @@ def with_fingerprint(df: DataFrame, vector: str = "vector") -> DataFrame:
 def first_copies(points: DataFrame, n: int, vector: str = "vector") -> DataFrame:
     """The ``n`` lowest ids among points with the same vector; no later copy can rank that high.
 
-    Spark applies the limit before the shuffle too, so a huge group of copies never meets.
+    They get their ``place`` from 1. Spark applies the limit before the shuffle too, so a huge
+    group of copies never meets.
     """
     place = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id"))
     numbered = with_fingerprint(points, vector).withColumn("place", place)
-    return numbered.where(f"place <= {n}").select(*points.columns)
+    return numbered.where(f"place <= {n}").select(*points.columns, "place")
 
 
 def sample_by_id(rows: DataFrame, total: int, wanted: int) -> DataFrame:
@@ -71,17 +77,22 @@ class NeighborIndex:
     ``query_presence`` is the share of the queries that have each feature; cells are cut along
     the features that queries have. An ``approximate`` index keeps points with gaps among the
     others, as if they had average values there. That suits wide vectors, but may miss neighbours.
+    The cuts are chosen from ``outline``, by default the points themselves, which is read twice.
     """
 
     def __init__(
-        self, points: DataFrame, query_presence: Sequence[float], approximate: bool = False
+        self,
+        points: DataFrame,
+        query_presence: Sequence[float],
+        approximate: bool = False,
+        outline: DataFrame | None = None,
     ):
         self.spark, self.width = points.sparkSession, len(query_presence)
-        points = checkpointed(points.select(F.col("id").cast("long"), "vector"))
-        self.size = points.count()
-        fewest = min(parallelism(self.spark), self.size // MIN_CELL_POINTS)
-        cells = min(max(math.ceil(self.size / CELL_POINTS), fewest, 1), MAX_BOX_SIDES // self.width)
-        rows = sample_by_id(points, self.size, max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)).toArrow()
+        outline = points if outline is None else outline
+        total = outline.count()
+        cells = max(math.ceil(2 * total / CELL_POINTS), min(FEW_CELLS, total // MIN_CELL_POINTS))
+        cells = max(1, min(cells, MAX_BOX_SIDES // self.width))
+        rows = sample_by_id(outline, total, max(cells * SAMPLE_PER_CELL, MIN_SAMPLE)).toArrow()
         sample = tasks.as_matrix(rows.sort_by("id")["vector"], self.width)
 
         layout = _layout(sample, np.array(query_presence, float), approximate)
@@ -89,7 +100,13 @@ class NeighborIndex:
         self.points = checkpointed(points.withColumn("cell", tasks.cell_of(tree)))
         extents = self._extents(layout)
         self.cell_sizes = {cell: size for cell, (size, *_) in extents.items()}
-        self.boxes = Boxes(tree, extents)
+        self.size, self.boxes = sum(self.cell_sizes.values()), Boxes(tree, extents)
+        cuts = {
+            cell: (size, int(np.nan_to_num((high - low) * filled * layout.split_weight).argmax()))
+            for cell, (size, filled, low, high) in extents.items()
+            if size > CELL_POINTS
+        }
+        self.slabs = Slabs(self.points, cuts, CELL_POINTS, QUERIES_PER_TASK) if cuts else None
 
     def search(self, queries: DataFrame, ranking: Ranking) -> DataFrame:
         """The neighbours of queries given as ``id``, ``need``, ``slack`` and ``vector``.
@@ -100,31 +117,30 @@ class NeighborIndex:
         """
         queries = checkpointed(queries.withColumn("home", tasks.home_of(self.boxes, ranking.k)))
         searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=True)
-        found = self._visit_home(queries, dict(queries.groupBy("home").count().collect()), searcher)
-        return self._widen(found, ranking, searcher)
+        demand = dict(queries.groupBy("home").count().collect())
+        return self._widen(self._visit_home(queries, demand, ranking, searcher), ranking, searcher)
 
-    def search_own(self, ranking: Ranking, slack: float = 1.0, negligible: float = 0) -> DataFrame:
-        """The ``ids`` and ``distances`` of each point's neighbours, itself among them.
-
-        If no more than a ``negligible`` share of the points would visit another cell, none does.
-        """
+    def search_own(self, ranking: Ranking, slack: float = 1.0) -> DataFrame:
+        """The ``ids`` and ``distances`` of each point's neighbours, itself among them."""
         queries = self.points.selectExpr(
             "id", "0 AS need", f"{literal_sql(slack)} AS slack", "vector", "cell AS home"
         )
         searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=False)
-        found = self._visit_home(queries, self.cell_sizes, searcher)
-        found = self._widen(found, ranking, searcher, needless_visits=negligible * self.size)
-        return found.select("id", "home", "ids", "distances")
+        found = self._visit_home(queries, self.cell_sizes, ranking, searcher)
+        return self._widen(found, ranking, searcher).select("id", "home", "ids", "distances")
 
-    def _visit_home(self, queries: DataFrame, demand: Demand, searcher: Callable) -> DataFrame:
+    def _visit_home(
+        self, queries: DataFrame, demand: Demand, ranking: Ranking, searcher: Callable
+    ) -> DataFrame:
         visits = queries.withColumns({"cell": F.col("home"), "radius": F.lit(math.inf)})
-        return self._visit(visits, demand, searcher)
+        found = self._visit(visits, demand, searcher)
+        if self.slabs:
+            found = found.unionByName(self.slabs.visit_home(visits, ranking, searcher))
+        return found
 
-    def _widen(
-        self, found: DataFrame, ranking: Ranking, searcher: Callable, needless_visits: float = 0
-    ) -> DataFrame:
+    def _widen(self, found: DataFrame, ranking: Ranking, searcher: Callable) -> DataFrame:
         """Send queries on to the other cells within their radius, until none is left."""
-        radius = F.expr(f"coalesce(get(distances, {ranking.k - 1}), double('inf'))")
+        radius = tasks.kth_distance(ranking)
         reach = ranking.reach(radius) / F.col("slack")
         finished, skipped, allowed = [], 0, VISIT_GROWTH
         more_cells = len(self.cell_sizes) > 1
@@ -132,25 +148,25 @@ class NeighborIndex:
             cells = tasks.further_cells(self.boxes, reach, skipped, allowed)
             routed = checkpointed(found.withColumn("cells", cells))
             visits = routed.select("*", radius.alias("radius"), F.explode("cells").alias("cell"))
-            totals = "count(*) AS visits", "max(size(cells)) AS most", "max(radius) AS widest"
+            totals = "count(*) AS visits", "max(size(cells)) AS most"
             counts = visits.groupBy("cell").agg(*map(F.expr, totals)).collect()
-            demand = {row.cell: row.visits for row in counts}
-            all_have_k = all(math.isfinite(row.widest) for row in counts)
-            if all_have_k and sum(demand.values()) <= needless_visits:
+            if not counts:
                 return stacked([*finished, routed.drop("cells")])
             finished.append(routed.where("size(cells) = 0").drop("cells"))
-            unfinished = routed.where("size(cells) > 0").drop("cells")
-            found = _merged(unfinished, self._visit(visits, demand, searcher), ranking)
+            lists = self._visit(visits, {row.cell: row.visits for row in counts}, searcher)
+            if self.slabs:
+                lists = lists.unionByName(self.slabs.visit(visits, ranking, searcher))
+            found = tasks.merged(routed.where("size(cells) > 0").drop("cells"), lists, ranking)
             more_cells = any(row.most == allowed for row in counts)
             skipped, allowed = skipped + allowed, allowed * VISIT_GROWTH
         return stacked([*finished, found])
 
     def _visit(self, visits: DataFrame, demand: Demand, searcher: Callable) -> DataFrame:
-        """Bring visits and points together by cell. Each copy of a cell is one unit of work."""
+        """Bring visits and points together in the uncut cells. Each copy is one unit of work."""
+        if self.slabs:
+            demand = {cell: n for cell, n in demand.items() if cell not in self.slabs.cells}
         total, cores = sum(demand.values()), parallelism(self.spark)
         per_copy = min(QUERIES_PER_TASK, max(MIN_CELL_POINTS, 2 * total // cores))
-        # Where cells have outgrown their usual size, copying them must not outweigh the visits.
-        per_copy = max(per_copy, self.size // max(len(self.cell_sizes), 1) // 4)
         rows, units = [], 0
         for cell in sorted(demand, key=demand.get, reverse=True):
             copies = math.ceil(demand[cell] / per_copy)
@@ -193,15 +209,3 @@ def _layout(sample: np.ndarray, query_presence: np.ndarray, approximate: bool) -
     # A feature that many pairs do not share says little about which of them are near.
     scale = (query_presence * filled) ** 2
     return Layout(means, scale / (scale.max() or 1), ones)
-
-
-def _merged(earlier: DataFrame, later: DataFrame, ranking: Ranking) -> DataFrame:
-    """Each query's best neighbours out of several lists, one per visited cell."""
-    rounded = f"transform(distances, d -> rint(d * 1E{ranking.decimals})) AS rounded"
-    lists = earlier.unionByName(later.where("size(ids) > 0")).selectExpr("*", rounded)
-    candidates = "flatten(collect_list(arrays_zip(rounded, ids, distances, values)))"
-    best = lists.groupBy("id", "need", "slack", "home").agg(
-        F.expr("first(vector) AS vector"),
-        F.expr(f"slice(sort_array({candidates}), 1, {ranking.k}) AS best"),
-    )
-    return best.select(*tasks.QUERY_COLUMNS, "best.ids", "best.distances", "best.values")

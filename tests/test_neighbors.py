@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from tabwright.operators import density, impute, score_cuts
-from tabwright.operators.neighbors import cell_search, join
+from tabwright.operators.neighbors import calibration, cell_search, join, tasks
 from tabwright.plans.density import approx_lof_scores, lof_elbow_cut
 from tabwright.plans.imputation import approx_knn_impute_scores
 from tests import brute_force
@@ -16,7 +16,7 @@ SCHEMA = "key bigint, a double, `b.c` double, d double"
 @pytest.fixture
 def many_cells(monkeypatch):
     """Shrink cells, leaves and visit allowances, so that small inputs take the long way."""
-    monkeypatch.setattr(join, "CELL_POINTS", 30)
+    monkeypatch.setattr(join, "CELL_POINTS", 60)
     monkeypatch.setattr(join, "MIN_SAMPLE", 100)
     monkeypatch.setattr(join, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(join, "QUERIES_PER_TASK", 60)
@@ -51,6 +51,65 @@ def test_scores_are_exact_across_many_cells(spark, many_cells, k):
     assert_rows(scores, [(i, s, -1 if s < -1.5 else 1) for i, s in zip(ids.tolist(), expected)])
 
 
+def test_no_task_exceeds_a_cell_when_few_cells_are_allowed(spark, monkeypatch):
+    def bounded(*arguments, cell_searcher=tasks.cell_searcher, **options):
+        search = cell_searcher(*arguments, **options)
+
+        def checked(visitors, hosts):
+            if len(hosts) > 50:
+                raise MemoryError(f"A task got {len(hosts)} points")
+            return search(visitors, hosts)
+
+        return checked
+
+    monkeypatch.setattr(tasks, "cell_searcher", bounded)
+    monkeypatch.setattr(join, "CELL_POINTS", 50)
+    monkeypatch.setattr(join, "QUERIES_PER_TASK", 60)
+    monkeypatch.setattr(join, "MAX_BOX_SIDES", 2 * len(FEATURES))
+    ids, values = awkward_points(4)
+    scores = density.local_outlier_factor(points_table(spark, ids, values), "key", FEATURES)
+    expected = brute_force.outlier_factors(ids, values, 20)
+    assert_rows(scores.drop("label"), zip(ids.tolist(), expected.tolist()))
+
+    values[np.random.default_rng(5).random(values.shape) < 0.1] = NAN
+    fills = impute.neighbor_fills(points_table(spark, ids, values), "key", FEATURES, FEATURES)
+    assert_rows(fills, brute_force.neighbor_fills(ids, values, FEATURES, 5))
+
+
+@pytest.mark.parametrize("key", ["id + 0.5D", "format_string('é%03d', id)"])
+def test_fractional_and_text_ids_are_scored_but_refused_for_fills(spark, key):
+    df = spark.range(50).selectExpr(f"{key} AS key", "IF(id = 7, 1e4, sqrt(id DIV 2)) AS x")
+    keys, values = zip(*df.collect())
+    expected = brute_force.outlier_factors(np.arange(50), np.array(values)[:, None], 3)
+    scores = density.local_outlier_factor(df, "key", ["x"], k=3)
+    assert_rows(scores.drop("label"), zip(keys, expected.tolist()))
+    with pytest.raises(ValueError, match="whole numbers"):
+        impute.neighbor_fills(df, "key", ["x"], ["x"])
+
+
+def test_estimates_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(join, "MIN_CELL_POINTS", 100)
+    df = spark.range(1500, numPartitions=4).selectExpr("id", "randn(1) * 50 AS x", "randn(99) AS y")
+
+    def estimates(cores: int) -> list:
+        monkeypatch.setattr(join, "parallelism", lambda spark: cores)
+        return density.local_outlier_factor(df, "id", ["x", "y"], exact=False).collect()
+
+    expected = estimates(1)
+    for cores in (4, 8):
+        assert_rows(estimates(cores), expected)
+
+
+def test_a_failed_trial_gives_the_exact_donors(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "TRIAL_SLACKS", (1e6,))
+    monkeypatch.setattr(cell_search, "LEAF_SIZE", 8)
+    ids, values = awkward_points(6)
+    values[np.random.default_rng(7).random(values.shape) < 0.2] = NAN
+    df, tolerance = points_table(spark, ids, values), calibration.Tolerance(1.0, 0.995)
+    fills = impute.neighbor_fills(df, "key", FEATURES, FEATURES, tolerance=tolerance)
+    assert_rows(fills, brute_force.neighbor_fills(ids, values, FEATURES, 5))
+
+
 def test_scores_of_a_known_example_skip_incomplete_rows(spark):
     rows = enumerate([-1.1, 0.2, 101.1, 0.3, None, NAN])
     scores = density.local_outlier_factor(table(spark, rows, "id int, x double"), "id", ["x"], 2)
@@ -60,7 +119,7 @@ def test_scores_of_a_known_example_skip_incomplete_rows(spark):
 
 @pytest.mark.parametrize("stretch", [1, 1000])
 def test_estimates_are_close_whether_many_or_few_rows_lie_near_a_cut(spark, monkeypatch, stretch):
-    monkeypatch.setattr(join, "CELL_POINTS", 400)
+    monkeypatch.setattr(join, "CELL_POINTS", 800)
     cloud = f"randn(1) * {stretch} AS x", "randn(99) AS y", "randn(999) AS z"
     df = spark.range(3000, numPartitions=8).selectExpr("id", *cloud)
     rows = df.toPandas().set_index("id")
@@ -70,7 +129,7 @@ def test_estimates_are_close_whether_many_or_few_rows_lie_near_a_cut(spark, monk
 
 
 def test_a_row_alone_in_its_cell_still_gets_an_estimate(spark, monkeypatch):
-    monkeypatch.setattr(join, "CELL_POINTS", 1000)
+    monkeypatch.setattr(join, "CELL_POINTS", 2000)
     df = spark.range(2000).selectExpr("id", "double(id) AS x", "IF(id = 7, 1e6, 0) AS y")
     scores = density.local_outlier_factor(df, "id", ["x", "y"], exact=False)
     assert_rows(scores.where("label = -1").select("id"), [(7,)])

@@ -6,6 +6,7 @@ call into the JVM per column, where the Column API takes dozens.
 
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def distinct_names(labels: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Names that Spark, which ignores case, can tell apart: a repeat gets ``__2``, ``__3``..."""
+    taken, names = {name.casefold() for name in reserved}, []
+    for label in labels:
+        choices = chain([label], (f"{label}__{n}" for n in count(2)))
+        names.append(next(choice for choice in choices if choice.casefold() not in taken))
+        taken.add(names[-1].casefold())
+    return names
+
+
 def literal_sql(value: str | float | None) -> str:
     """SQL for a text or double constant. Text that would need escaping goes as bytes."""
     if value is None:

@@ -1,22 +1,27 @@
 """Integer codes for text: k labels get 0 to k-1 by code point, null gets k, unseen text null."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType
 
-from tabwright.functions.columns import array_sql, column, quoted, text_columns, with_sql_columns
-from tabwright.operators.levels import collect_levels
+from tabwright.functions.columns import array_sql, column, quoted, with_sql_columns
+from tabwright.operators.levels import MAX_COLLECTED_LEVELS, collect_levels
 from tabwright.operators.lookup import join_lookup
 from tabwright.operators.ranking import with_rank
 from tabwright.operators.roles import sketch_distinct
 from tabwright.operators.steps import Step
 
+# Types other than numbers whose values have one text, which sorts as they do.
+LABEL_TYPES = BooleanType, DateType, StringType, TimestampNTZType
+
 
 def binary_columns(df: DataFrame) -> list[str]:
-    """The text columns with exactly two distinct non-null values."""
-    distinct = sketch_distinct(df, text_columns(df), exact_up_to=2)
+    """The text, boolean and date columns with exactly two distinct non-null values."""
+    names = [own.name for own in df.schema if isinstance(own.dataType, LABEL_TYPES)]
+    distinct = sketch_distinct(df, names, exact_up_to=2)
     return [name for name, levels in distinct.items() if levels == 2]
 
 
@@ -25,27 +30,31 @@ class LabelEncoder(Step):
     """Codes for columns with a handful of labels, as a plain projection."""
 
     labels: dict[str, list[str]]
+    types: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "LabelEncoder":
-        """Learn the labels of the named text columns."""
-        return cls(collect_levels(df, columns))
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], max_levels: int = MAX_COLLECTED_LEVELS
+    ) -> "LabelEncoder":
+        """Learn the labels of the named columns; more than ``max_levels`` in all is an error."""
+        types = {name: own for name, own in df.dtypes if name in columns}
+        return cls(collect_levels(df, columns, max_levels), types)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        def code(name: str, labels: list[str]) -> str:
-            place = f"nullif(array_position({array_sql(labels, 'string')}, {quoted(name)}), 0)"
-            return f"IF({quoted(name)} IS NULL, {len(labels)}, int({place}) - 1)"
+        def code(name: str) -> str:
+            place = f"nullif(array_position({self._labels_sql(name)}, {quoted(name)}), 0)"
+            return f"IF({quoted(name)} IS NULL, {len(self.labels[name])}, int({place}) - 1)"
 
-        return with_sql_columns(df, {name: code(name, own) for name, own in self.labels.items()})
+        return with_sql_columns(df, {name: code(name) for name in self.labels})
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Turn the codes back into labels."""
-        labels = {
-            name: f"get({array_sql(own, 'string')}, {quoted(name)})"
-            for name, own in self.labels.items()
-        }
+        labels = {name: f"get({self._labels_sql(name)}, {quoted(name)})" for name in self.labels}
         return with_sql_columns(df, labels)
 
+    def _labels_sql(self, name: str) -> str:
+        return array_sql(self.labels[name], self.types.get(name, "string"))
+
 
 @dataclass(frozen=True)
 class Vocabulary:

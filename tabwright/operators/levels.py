@@ -97,13 +97,18 @@ def first_seen(df: DataFrame, name: str, id_column: str) -> DataFrame:
     return ranked.select("column_name", "position", "level", "first_id")
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The ascending levels of columns that have few: numbers by value, text by code point."""
-    rows = level_counts(df, columns).limit(MAX_COLLECTED_LEVELS + 1).collect()
-    if len(rows) > MAX_COLLECTED_LEVELS:
+def collect_levels(
+    df: DataFrame, columns: Sequence[str], max_levels: int = MAX_COLLECTED_LEVELS
+) -> dict[str, list[str]]:
+    """The ascending levels of the columns: numbers by value, text by code point.
+
+    They are held in memory, so more than ``max_levels`` in all is an error.
+    """
+    rows = level_counts(df, columns).limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
         raise ValueError(
-            f"The columns {list(columns)} have over {MAX_COLLECTED_LEVELS} levels; "
-            "merge rare levels first or use a Vocabulary"
+            f"The columns {list(columns)} have over {max_levels} levels; "
+            "merge rare levels first, use a Vocabulary or raise max_levels"
         )
     levels = {name: [] for name in columns}
     for row in rows:

@@ -2,13 +2,12 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tabwright.functions.columns import literal_sql, present_sql, quoted
-from tabwright.operators.levels import collect_levels
+from tabwright.functions.columns import distinct_names, literal_sql, present_sql, quoted
+from tabwright.operators.levels import MAX_COLLECTED_LEVELS, collect_levels
 from tabwright.operators.roles import sketch_distinct
 from tabwright.operators.steps import Step
 
@@ -56,24 +55,22 @@ class OneHotEncoder(Step):
         columns: Sequence[str],
         drop_first: bool = True,
         with_missing: bool = False,
+        max_levels: int = MAX_COLLECTED_LEVELS,
     ) -> "OneHotEncoder":
-        """Learn the levels of the named columns."""
+        """Learn the levels of the named columns; more than ``max_levels`` in all is an error."""
         reserved = [name for name in df.columns if name not in columns]
-        return cls(collect_levels(df, columns), reserved, drop_first, with_missing)
+        return cls(collect_levels(df, columns, max_levels), reserved, drop_first, with_missing)
 
     @property
     def indicators(self) -> list[Indicator]:
         """The added columns, in order."""
-        taken, indicators = {name.casefold() for name in self.reserved}, []
+        pairs = []
         for source, levels in self.levels.items():
             kept = levels[1:] if self.drop_first else levels
-            for level in [*kept, None] if self.with_missing else kept:
-                label = f"{source}_{MISSING_LEVEL if level is None else level}"
-                choices = chain([label], (f"{label}__{n}" for n in count(2)))
-                name = next(choice for choice in choices if choice.casefold() not in taken)
-                taken.add(name.casefold())
-                indicators.append(Indicator(source, level, label, name))
-        return indicators
+            pairs += [(source, level) for level in ([*kept, None] if self.with_missing else kept)]
+        labels = [f"{source}_{MISSING_LEVEL if own is None else own}" for source, own in pairs]
+        names = distinct_names(labels, self.reserved)
+        return [Indicator(*pair, label, name) for pair, label, name in zip(pairs, labels, names)]
 
     def transform(self, df: DataFrame) -> DataFrame:
         types = dict(df.dtypes)

@@ -30,11 +30,18 @@ class RareMerger(Step):
         cls, df: DataFrame, columns: Sequence[str] | None = None, share: float = RARE_SHARE
     ) -> "RareMerger":
         """Find the levels held by at least ``share`` of all rows, by default in all the text."""
+        names = text_columns(df) if columns is None else columns
+        return cls.of(level_counts(df, names), names, df.count(), share)
+
+    @classmethod
+    def of(
+        cls, counts: DataFrame, names: Sequence[str], total_rows: int, share: float = RARE_SHARE
+    ) -> "RareMerger":
+        """The merger for the named columns, from ``level_counts`` that are already known."""
         if share <= 0:
             raise ValueError(f"The share must be positive, not {share}")
-        names = text_columns(df) if columns is None else columns
-        is_frequent = F.try_divide("n_rows", F.lit(df.count())) >= share
-        summary = level_counts(df, names).groupBy("column_name")
+        is_frequent = F.try_divide("n_rows", F.lit(total_rows)) >= share
+        summary = counts.where(F.col("column_name").isin(*names)).groupBy("column_name")
         summary = summary.agg(F.collect_list(F.when(is_frequent, F.col("level"))), F.count("*"))
         frequent, n_levels = {name: [] for name in names}, dict.fromkeys(names, 0)
         for name, levels, count in summary.collect():

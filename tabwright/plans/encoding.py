@@ -9,10 +9,10 @@ from tabwright.operators.levels import level_counts, level_report
 from tabwright.operators.one_hot import OneHotEncoder, low_cardinality_columns
 from tabwright.operators.rare_levels import RareMerger, merge_rare_counts
 from tabwright.operators.reshape import melt, name_at, stacked
-from tabwright.operators.roles import CATEGORICAL, classify_columns
+from tabwright.operators.roles import CATEGORICAL, ColumnRoles, classify_columns
 from tabwright.operators.steps import Preparation
 from tabwright.plans.datasets import APPLICATION_IDS
-from tabwright.session import checkpointed, concurrently, spread
+from tabwright.session import checkpointed, spread
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -77,12 +77,7 @@ def rare_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = load_table(spark, data_dir, "applications")
     roles, total = classify_columns(loans, APPLICATION_IDS), loans.count()
     before = checkpointed(level_counts(loans, roles.having(CATEGORICAL), "target"))
-    stages = {"before": before, "after": merge_rare_counts(before, roles.text, total)}
-    counts = stacked(own.withColumn("stage", F.lit(stage)) for stage, own in stages.items())
-    n_levels = F.count("*").over(Window.partitionBy("stage", "column_name")).cast("int")
-    return level_report(counts.withColumn("n_levels", n_levels), total).select(
-        "stage", "column_name", "level", "n_levels", "n_rows", "ratio", "target_mean"
-    )
+    return _before_and_after(before, roles, total)
 
 
 def consolidate_rare_levels(
@@ -90,14 +85,27 @@ def consolidate_rare_levels(
 ) -> DataFrame:
     """Merge the loans' text levels under 1% into ``Rare``; write the table and the level report."""
     out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
-    merged, _ = concurrently(
-        spark,
-        lambda: out.write("merged_applications", RareMerger.fit(loans).transform(spread(loans))),
-        lambda: out.write("levels_before_and_after", rare_level_report(spark, data_dir)),
+    roles, total = classify_columns(loans, APPLICATION_IDS), loans.count()
+    counted = [*roles.text, *roles.numeric_but_categorical]
+    counts = checkpointed(level_counts(loans, counted, "target"))
+    merged, _ = out.write_all(
+        merged_applications=RareMerger.of(counts, roles.text, total).transform(spread(loans)),
+        levels_before_and_after=_before_and_after(counts, roles, total),
     )
     return merged.select("application_id", *map(quoted, text_columns(merged)))
 
 
+def _before_and_after(counts: DataFrame, roles: ColumnRoles, total: int) -> DataFrame:
+    """The report on the categorical columns among stored ``level_counts``."""
+    before = counts.where(F.col("column_name").isin(*roles.having(CATEGORICAL)))
+    stages = {"before": before, "after": merge_rare_counts(before, roles.text, total)}
+    both = stacked(own.withColumn("stage", F.lit(stage)) for stage, own in stages.items())
+    n_levels = F.count("*").over(Window.partitionBy("stage", "column_name")).cast("int")
+    return level_report(both.withColumn("n_levels", n_levels), total).select(
+        "stage", "column_name", "level", "n_levels", "n_rows", "ratio", "target_mean"
+    )
+
+
 def _write_indicators(passengers: DataFrame, encoder: OneHotEncoder, out: Workspace) -> DataFrame:
     """Write the encoded table and the encoder; return each row's indicators and hot labels."""
     Preparation([encoder]).save(out, "one_hot_levels")

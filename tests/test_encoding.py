@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators import levels, lookup
+from tabwright.operators import lookup
 from tabwright.operators.binning import EqualEdgesError, QuantileBins, target_rates_by_bin
 from tabwright.operators.labels import LabelEncoder, Vocabulary, binary_columns
 from tabwright.operators.one_hot import OneHotEncoder, low_cardinality_columns
@@ -81,6 +81,14 @@ def test_ranks_and_running_totals_continue_across_partitions(spark):
     assert_rows(with_rank(df.limit(0), ["id"], "rank"), [])
 
 
+def test_boolean_columns_are_binary_and_come_back_as_booleans(spark):
+    rows = [(0, False, True), (1, True, True), (2, None, None)]
+    df = table(spark, rows, "id int, flag boolean, constant boolean")
+    encoder = LabelEncoder.fit(df, binary_columns(df))
+    assert_rows(encoder.transform(df), [(0, 0, True), (1, 1, True), (2, 2, None)])
+    assert_rows(encoder.inverse_transform(encoder.transform(df)), rows)
+
+
 def test_a_rare_third_value_rules_out_binary(spark):
     rows = [("YN"[i % 2] if i else None, "YN"[i % 2] if i else "y", i % 2) for i in range(500)]
     df = table(spark, rows, "two string, three string, flag int")
@@ -104,10 +112,9 @@ def test_indicators_with_clashing_names_stay_apart_when_written(spark, out):
     assert_rows(written, [(i, 9, *(int(i == j) for j in range(4))) for i in range(4)])
 
 
-def test_too_many_levels_for_indicators_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(levels, "MAX_COLLECTED_LEVELS", 3)
+def test_too_many_levels_for_indicators_are_refused(spark):
     with pytest.raises(ValueError, match="over 3 levels"):
-        OneHotEncoder.fit(texts(spark, "abcd"), ["t.x"])
+        OneHotEncoder.fit(texts(spark, "abcd"), ["t.x"], max_levels=3)
 
 
 def test_a_level_at_exactly_the_share_stays_and_merging_twice_changes_nothing(spark):

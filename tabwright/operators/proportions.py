@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import literal_sql
@@ -37,16 +37,14 @@ def compare_level_pairs(counts: DataFrame, pairs: Mapping[str, tuple[str, str]])
 
 
 def compare_levels_with_rest(counts: DataFrame) -> DataFrame:
-    """One test per row of ``level_counts``, against the few other rows of the same column."""
-    column_total = Window.partitionBy("column_name")
+    """One test per row of ``level_counts``, against all other rows of the same column."""
     own = counts.selectExpr(
         "column_name", "level", "n_rows AS n_a", "coalesce(target_sum, 0) AS x_a"
     )
-    rest = {
-        "n_b": F.sum("n_a").over(column_total) - F.col("n_a"),
-        "x_b": F.sum("x_a").over(column_total) - F.col("x_a"),
-    }
-    return with_z_test(own.withColumns(rest), "column_name", "level")
+    totals = own.groupBy("column_name").agg(F.sum("n_a").alias("n"), F.sum("x_a").alias("x"))
+    groups = own.join(F.broadcast(totals), "column_name")
+    groups = groups.selectExpr("*", "n - n_a AS n_b", "x - x_a AS x_b")
+    return with_z_test(groups, "column_name", "level")
 
 
 def compare_missing_with_present(df: DataFrame, target: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import dates, text
+from tabwright.functions.columns import text_columns
 from tabwright.operators import levels, proportions
 from tabwright.operators.binning import GRADES, QuantileBins
 from tabwright.operators.rare_levels import RARE_SHARE
@@ -80,11 +81,11 @@ def level_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rare_merge_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each rare level of the loans' categorical text against the others it would merge with.
+    """Test each rare level of every text column of the loans against those it would merge with.
 
     A small ``p_value`` warns that merging them into ``Rare`` would hide a real difference.
     """
     loans = load_table(spark, data_dir, "applications")
-    counts = levels.level_counts(loans, categorical_text_columns(loans), "target")
+    counts = levels.level_counts(loans, text_columns(loans), "target")
     rare = levels.level_report(counts, loans.count()).where(F.col("ratio") < RARE_SHARE)
     return proportions.compare_levels_with_rest(rare)

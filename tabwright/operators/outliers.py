@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, double_sql, literal_sql, with_sql_columns
+from tabwright.functions.columns import array_of, column, double_sql, literal_sql, with_sql_columns
 from tabwright.operators.quantiles import QUARTILES, Distribution, exact_quantiles
 from tabwright.operators.reshape import melt_numbers, name_at, number_at, with_every_position
 from tabwright.operators.roles import numeric_distributions
@@ -22,8 +22,8 @@ CAPPED_SQL = (
 
 def fence_pair(q_low, q_high) -> list:
     """The low and high fence for two quantiles, which may be numbers or columns."""
-    if q_low is None:
-        return [None, None]
+    if not isinstance(q_low, Column) and q_low == q_high:
+        return [q_low, q_high]
     return [q_low - WHISKER * (q_high - q_low), q_high + WHISKER * (q_high - q_low)]
 
 
@@ -60,6 +60,12 @@ class Fences(Step):
         tests = self._per_column(df, "coalesce({0} < {1} OR {0} > {2}, false)")
         return F.expr(" OR ".join(["false", *tests.values()]))
 
+    def outlying_columns(self, df: DataFrame) -> Column:
+        """The names of the columns in which a row has an outlier."""
+        tests = self._per_column(df, "{0} < {1} OR {0} > {2}")
+        names = (f"IF({test}, {literal_sql(name)}, NULL)" for name, test in tests.items())
+        return F.array_compact(array_of(names, "string"))
+
     def cap(self, name: str, value: float | None) -> float | None:
         """What ``transform`` makes of one value; a column without fences keeps it."""
         low, high = self.limits.get(name, (None, None))
@@ -162,6 +168,26 @@ def preview_outliers(
     )
 
 
+def outlier_records(
+    df: DataFrame, fences: Fences, id_column: str, all_up_to: int = 10, first: int = 5
+) -> DataFrame:
+    """The whole rows that have an outlier, with the names of their ``outlier_columns``.
+
+    ``previewed_in`` names those of the columns whose ``preview_outliers`` shows the row.
+    """
+    previews = preview_outliers(df, fences, id_column, all_up_to, first)
+    shown = previews.groupBy(column(id_column).alias("_id")).agg(F.collect_set("column_name"))
+    shown = F.broadcast(shown.toDF("_id", "_shown"))
+    previewed_in = F.expr("filter(outlier_columns, name -> array_contains(_shown, name))")
+    return (
+        df.where(fences.any_outlier(df))
+        .withColumn("outlier_columns", fences.outlying_columns(df))
+        .join(shown, column(id_column) == F.col("_id"), "left")
+        .withColumn("previewed_in", previewed_in)
+        .drop("_id", "_shown")
+    )
+
+
 def box_plots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the extreme values within the fences, and counts beyond them."""
     box = {"q1": 0.25, "median": 0.5, "q3": 0.75}

@@ -20,8 +20,9 @@ from tabwright.operators.reshape import melt_numbers, partial_sketches
 from tabwright.sources.tables import small_table
 
 QUARTILES = (0.25, 0.75)
-# Rises with the value. The offset keeps the logarithm of the smallest double on its own side of 0.
-COARSE_BUCKET_SQL = "coalesce(int(signum(value) * (floor(ln(abs(value)) * 100) + 80000)), 0)"
+# Rises with the value. The offset keeps the logarithm of the smallest double on its own side of 0,
+# and 710, which is beyond that of the largest, gives each infinity a bucket of its own.
+COARSE_BUCKET_SQL = "int(signum(value) * (floor(least(ln(abs(value)), 710) * 100) + 80000))"
 FAN_OUT = 65_536
 DISTINCT_SKETCH_BITS = 6
 
@@ -65,6 +66,8 @@ def ranks_around(probability: float, count: int) -> tuple[int, int]:
 def interpolate(probability: float, count: int, value_at: Callable[[int], float]) -> float:
     """The quantile at rank ``probability * (count - 1)``; between equal values, that value."""
     lower, upper = map(value_at, ranks_around(probability, count))
+    if math.isinf(lower):
+        return lower
     return lower + (upper - lower) * (probability * (count - 1) % 1)
 
 

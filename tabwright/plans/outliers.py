@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import double_sql, number_columns, with_sql_columns
+from tabwright.functions.columns import double_sql, nan_to_null, number_columns, with_sql_columns
 from tabwright.operators.group_outliers import outliers_by_group
 from tabwright.operators.missing import is_complete
 from tabwright.operators.outliers import (
@@ -11,6 +11,7 @@ from tabwright.operators.outliers import (
     box_plots,
     count_outliers,
     fenced_values,
+    outlier_records,
     outlier_report,
     outlier_totals,
     outlier_values,
@@ -47,6 +48,19 @@ def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_outliers(gems, Fences.fit(gems, number_columns(gems, ["gem_id"])), "gem_id")
 
 
+def outlying_passenger_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole record of each passenger with an outlier; each column's preview is written too."""
+    out, passengers = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
+    fences = Fences.fit_numeric(passengers, ["passenger_id"])
+    records = outlier_records(nan_to_null(passengers), fences, "passenger_id")
+    records = out.write("outlying_passengers", records)
+    shown_for = F.explode("previewed_in").alias("column_name")
+    out.write("outlier_previews", records.select(shown_for, *passengers.columns))
+    return records
+
+
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences and outlier counts of the complete gems, at the quartiles and at wider levels."""
     gems = load_table(spark, data_dir, "gems")

@@ -94,3 +94,18 @@ def test_trimming_goes_on_until_nothing_is_removed(spark):
     df = table(spark, zip(*columns.values(), [NAN] * 500), schema)
     assert_rows(trim_history(df, df.columns), expected)
     assert_rows(trim_history(df, ["empty"]), [])
+
+
+@pytest.mark.parametrize(
+    ("values", "fences", "outside"),
+    [
+        ([-np.inf, 0.0, 1.0, 1.5, 2.0, 2.5, 3.0, 1.79e308, np.inf], [-2, 6], (1, 2)),
+        ([-np.inf, -np.inf, 0.0, 1.0], [-np.inf, np.inf], (0, 0)),
+        ([np.inf, np.inf], [np.inf, np.inf], (0, 0)),
+    ],
+)
+def test_fences_are_fitted_on_columns_with_infinities(spark, values, fences, outside):
+    df = numbers(spark, values)
+    fitted = Fences.fit(df, ["x.y"])
+    assert fitted.limits == {"x.y": fences}
+    assert_rows(outlier_verdicts(df, fitted).select("n_below", "n_above"), [outside])

@@ -1,23 +1,38 @@
 """Zoneless timestamps parsed from text, and the columns derived from them."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd from year 1 on, optionally followed by HH:mm:ss.
-TIMESTAMP_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+ISO_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+# The fields that a format may use, from the year down: their digits, and their value if absent.
+FORMAT_FIELDS = {
+    "yyyy": (r"(?!0000)\d{4}", "1970"),
+    "MM": (r"\d\d", "01"),
+    "dd": (r"\d\d", "01"),
+    "HH": (r"[01]\d|2[0-3]", "00"),
+    "mm": (r"[0-5]\d", "00"),
+    "ss": (r"[0-5]\d", "00"),
+}
+# Quoted text, a run of one letter, or any other character.
+FORMAT_PART = re.compile(r"'([^']+)'|(([A-Za-z])\3*)|(.)", re.DOTALL)
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The ``timestamp_ntz`` that the text names, or null if it has another shape or no such day."""
-    return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column, formats: Sequence[str] = ISO_FORMATS) -> Column:
+    """The ``timestamp_ntz`` by the first format that the whole text fits with a real day, or null.
 
+    A format consists of yyyy, MM, dd, HH, mm and ss, of punctuation and of text in single quotes.
+    """
+    return F.coalesce(*(_parse_as(text, own) for own in formats))
 
-def is_invalid_timestamp(text: Column) -> Column:
+
+def is_invalid_timestamp(text: Column, formats: Sequence[str] = ISO_FORMATS) -> Column:
     """True for text that is neither null, empty nor a timestamp."""
-    return text.isNotNull() & (text != "") & parse_timestamp(text).isNull()
+    return text.isNotNull() & (text != "") & parse_timestamp(text, formats).isNull()
 
 
 def calendar_fields(timestamp: Column) -> dict[str, Column]:
@@ -39,4 +54,26 @@ def elapsed_fields(timestamp: Column, as_of: date | None = None) -> dict[str, Co
     """Calendar years and months up to ``as_of`` (today by default), ignoring the day of month."""
     end = F.current_date() if as_of is None else F.lit(as_of)
     years = F.year(end) - F.year(timestamp)
-    return {"year_diff": years, "month_diff": years * 12 + F.month(end) - F.month(timestamp)}
+    return {"year_diff": years, "month_diff": calendar_months(timestamp, end)}
+
+
+def calendar_months(start: Column, end: Column) -> Column:
+    """The calendar months from ``start`` to ``end``, ignoring the day of month."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
+def _parse_as(text: Column, timestamp_format: str) -> Column:
+    """Check the shape and rewrite the text as ISO. Spark's own patterns raise or need a zone."""
+    shape, width, values = "", 0, {name: F.lit(own) for name, (_, own) in FORMAT_FIELDS.items()}
+    for in_quotes, field, _, other in FORMAT_PART.findall(timestamp_format):
+        if not field:
+            shape += re.escape(in_quotes or other)
+        elif field in FORMAT_FIELDS:
+            shape += f"(?:{FORMAT_FIELDS[field][0]})"
+            values[field] = text.substr(width + 1, len(field))
+        else:
+            raise ValueError(f"{field!r} in {timestamp_format!r} is not a known field")
+        width += len(in_quotes or field or other)
+    parts = list(values.values())
+    iso = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
+    return F.when(text.rlike(rf"\A{shape}\z"), iso.try_cast("timestamp_ntz"))

@@ -1,5 +1,7 @@
 """Derive new columns from names, free text, timestamps and combinations of columns."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 from tabwright.functions import dates, interactions, text
 from tabwright.functions.columns import present
 from tabwright.operators.binning import GRADES, QuantileBins
+from tabwright.operators.labels import LabelEncoder, binary_columns
 from tabwright.operators.levels import target_rates
-from tabwright.session import spread
+from tabwright.operators.steps import Step
+from tabwright.session import checkpointed, spread
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -17,6 +21,7 @@ DOCTOR_PREFIX = "Dr"
 SEXES = ["male", "female"]
 # Elapsed time counts up to a fixed day by default, so that reruns agree.
 REVIEWS_AS_OF = date(2025, 1, 1)
+REVIEW_FORMATS = (*dates.ISO_FORMATS, "dd/MM/yyyy")
 
 
 def name_columns() -> dict[str, Column]:
@@ -45,6 +50,15 @@ def with_interactions(passengers: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class PassengerFeatures(Step):
+    """Puts the derived passenger columns in place of the free text; no label is involved."""
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        derived = with_interactions(df).withColumns(name_columns())
+        return derived.drop("full_name", "tokens", "ticket", "cabin")
+
+
 def name_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, words, tokens, doctor prefixes and title of each passenger's name."""
     derived = name_columns()
@@ -88,6 +102,40 @@ def review_date_features(
     return dated.select("review_id", "reviewed_ts", *derived)
 
 
+def review_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    formats: Sequence[str] = REVIEW_FORMATS,
+) -> DataFrame:
+    """Write each review once, with both dates parsed, the months between them and coded flags.
+
+    A flag gets codes only if it takes both values. Texts that fit no format are written too.
+    """
+    out, reviews = Workspace(spark, output_dir), load_table(spark, data_dir, "course_reviews")
+    sources = {"reviewed_ts": "reviewed_at", "enrolled_ts": "enrolled_at"}
+    parsed = {name: dates.parse_timestamp(F.col(raw), formats) for name, raw in sources.items()}
+    flags = {
+        "finished": present(reviews, "progress") >= 100,
+        "asked": present(reviews, "questions_asked") > 0,
+    }
+    months = dates.calendar_months(F.col("enrolled_ts"), F.col("reviewed_ts"))
+    rows = reviews.distinct().withColumns(parsed).withColumns({"months_enrolled": months} | flags)
+    rows = checkpointed(rows)
+
+    two_valued = {f"{name}_code": F.col(name) for name in binary_columns(rows)}
+    no_codes = {f"{name}_code": F.lit(None).cast("int") for name in flags}
+    copies = rows.withColumns(no_codes | two_valued)
+    entries = ", ".join(f"'{raw}', {raw}, {name}" for name, raw in sources.items())
+    texts = rows.selectExpr("review_id", f"stack(2, {entries}) AS (column_name, text, parsed)")
+    features, _ = out.write_all(
+        review_features=LabelEncoder.fit(copies, list(two_valued)).transform(copies),
+        unparsed_dates=texts.where("text != '' AND parsed IS NULL").drop("parsed"),
+    )
+    return features.select("review_id", *parsed, "months_enrolled", *flags, *no_codes)
+
+
 def interaction_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

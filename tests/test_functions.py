@@ -57,6 +57,20 @@ def test_only_real_moments_in_the_two_formats_are_parsed(spark):
     )
 
 
+def test_the_first_of_the_callers_formats_that_fits_wins(spark):
+    formats = ["dd.MM.yyyy", "MM.dd.yyyy", "yyyyMMdd'T'HHmm"]
+    cases = {
+        "01.02.2024": datetime(2024, 2, 1),
+        "01.13.2024": datetime(2024, 1, 13),
+        "20240331T0230": datetime(2024, 3, 31, 2, 30),
+        **dict.fromkeys(["01-02-2024", "1.2.2024", "31.02.2024", "2024-01-01"]),
+    }
+    df = table(spark, zip(cases), "raw string")
+    assert_rows(df.select("raw", dates.parse_timestamp(df.raw, formats)), cases.items())
+    with pytest.raises(ValueError, match="MMM"):
+        dates.parse_timestamp(df.raw, ["dd MMM yyyy"])
+
+
 @pytest.mark.parametrize(
     ("raw", "expected"),
     [

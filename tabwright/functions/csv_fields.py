@@ -1,5 +1,7 @@
 """Fields of one CSV line. A comma separates fields if an even number of quotes precedes it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,16 @@ def fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
 
 
+def record(values: Iterable[Column]) -> Column:
+    """The values as one CSV record: null is empty, and fields are quoted where they need it."""
+    return F.concat_ws(",", *(_quoted(F.coalesce(own.cast("string"), F.lit(""))) for own in values))
+
+
+def _quoted(field: Column) -> Column:
+    enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[,"\r\n]'), enclosed).otherwise(field)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

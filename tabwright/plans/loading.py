@@ -1,4 +1,4 @@
-"""Check and load the CSV files archived in the table ``csv_lines``."""
+"""Check and load CSV files: those archived in ``csv_lines``, and exported documents."""
 
 from functools import partial
 
@@ -10,9 +10,9 @@ from tabwright.operators.line_faults import faulty_lines
 from tabwright.operators.missing import completeness
 from tabwright.operators.reshape import stacked
 from tabwright.plans.datasets import SCHEMAS
-from tabwright.session import concurrently
+from tabwright.session import concurrently, spread
 from tabwright.sources import line_archive
-from tabwright.sources.csv_files import header_names, load_csv
+from tabwright.sources.csv_files import header_names, load_csv, write_csv
 from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
 
@@ -57,7 +57,7 @@ def load_csv_inferred_types(
         folder = restore_files(out, data_dir, dataset)
         if not header_names(spark, folder):
             return small_table(spark, [], TYPE_REPORT)
-        return completeness(load_csv(folder, out, f"{dataset}_inferred")).select(
+        return completeness(load_csv(folder, out, f"{dataset}_inferred", booleans=False)).select(
             F.lit(dataset).alias("dataset"),
             "column_name",
             "position",
@@ -67,3 +67,21 @@ def load_csv_inferred_types(
         )
 
     return stacked(concurrently(spark, *(partial(load, dataset) for dataset in CSV_DATASETS)))
+
+
+def load_multiline_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the documents as CSV, line breaks and all, and load those files without a schema.
+
+    Beside ``lang`` the files have ``Lang``, a True or False that says whether it is English.
+    """
+    out, documents = Workspace(spark, output_dir), load_table(spark, data_dir, "documents")
+    columns = {name: F.col(name) for name in ("doc_id", "text", "lang")}
+    columns["Lang"] = F.expr("initcap(string(lang = 'en'))")
+    folder = out.publish("documents_csv", partial(write_csv, spread(documents), columns))
+    loaded = load_csv(folder, out, "documents", multiline=True)
+    # A column without any value shows no type, and is loaded as double.
+    return loaded.toDF("doc_id", "text", "lang", "is_english").selectExpr(
+        "doc_id", "string(text)", "string(lang)", "boolean(is_english)"
+    )

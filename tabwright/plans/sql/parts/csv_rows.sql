@@ -5,8 +5,6 @@ WITH split AS (
   FROM csv_lines
   WHERE line_text <> '' AND len(string_split(line_text, '"')) % 2 = 1)
 SELECT l.dataset, h.fields AS header,
-  [IF(list_contains(['', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None',
-    '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], x), NULL, x)
-   FOR x IN l.fields] AS f
-FROM split l JOIN split h ON h.file_id = l.file_id AND h.line_no = 1
+  [IF(list_contains(markers, x), NULL, x) FOR x IN l.fields] AS f
+FROM split l JOIN split h ON h.file_id = l.file_id AND h.line_no = 1, {{missing_markers}}
 WHERE l.line_no > 1 AND len(l.fields) <= len(h.fields)

@@ -2,10 +2,11 @@
 
 Spark's own CSV source knows one missing marker, closes open quotes silently and cannot tell a
 short line from a long one. These functions read the files as text, in batch or as a stream, and
-give each line a ``status``. A line never affects the next one, so fields hold no line breaks.
+give each line a ``status``. A line never affects the next one, so fields hold no line breaks,
+unless a load asks for ``multiline`` records.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,35 +16,57 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tabwright.functions import csv_fields
-from tabwright.functions.columns import array_sql, literal_sql, quoted
-from tabwright.session import checkpointed, ship_with_tasks
+from tabwright.functions.columns import array_sql, distinct_names, literal_sql, quoted
+from tabwright.session import ship_with_tasks
 from tabwright.sources.workspace import Workspace
 
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
 OPEN_QUOTE, TOO_MANY_FIELDS, WRONG_TYPE = "open_quote", "too_many_fields", "wrong_type"
+# What a field can be, as bits.
+MISSING, INTEGER, HUGE_INTEGER, DECIMAL, BOOLEAN, OTHER = (1 << bit for bit in range(6))
 
 ship_with_tasks(__name__)
 
 
 def load_csv(
-    folder: str, out: Workspace, name: str, schema: T.StructType | None = None
+    folder: str,
+    out: Workspace,
+    name: str,
+    schema: T.StructType | None = None,
+    multiline: bool = False,
+    booleans: bool = True,
 ) -> DataFrame:
-    """Write a CSV file or a folder of them as a typed table, inferring types without a schema.
+    """Store a CSV file or a folder of them as typed rows, inferring types without a schema.
 
-    Bad lines go to the table ``<name>_rejected``, and ``<name>_line_counts`` accounts for all.
+    The lines are parsed and written once, into a table with a folder for each ``status``, from
+    which ``accepted_rows`` reads the result. Bad lines are also listed in ``<name>_rejected``, and
+    ``<name>_line_counts`` accounts for all. Of names that differ only in case, the later ones get
+    ``__2``, ``__3`` and so on. See ``read_records`` for ``multiline``.
     """
+    names = header_names(out.spark, folder) if schema is None else schema.names
+    if multiline:
+        lines = read_records(out.spark, folder, len(names))
+    else:
+        lines = read_lines(out.spark.read, folder)
     if schema is None:
-        schema = infer_schema(out.spark, folder)
-    parsed = parse_lines(read_lines(out.spark.read, folder), schema)
-    # Lines are parsed once for all three tables, and only the quarantine needs their text.
-    text = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
-    parsed = checkpointed(parsed.withColumn("line_text", text))
-    tables = {
-        name: accepted_rows(parsed),
-        f"{name}_rejected": rejected_lines(parsed),
-        f"{name}_line_counts": parsed.groupBy("status").agg(F.count("*").alias("n_lines")),
+        schema = infer_schema(lines, names, booleans)
+    stored = out.write_partitioned(name, for_storage(parse_lines(lines, schema)), by="status")
+    reports = {
+        f"{name}_rejected": rejected_lines(stored),
+        f"{name}_line_counts": stored.groupBy("status").agg(F.count("*").alias("n_lines")),
     }
-    return out.write_all(**tables)[0]
+    out.write_all(**reports)
+    return accepted_rows(stored)
+
+
+def write_csv(df: DataFrame, columns: Mapping[str, Column], folder: str) -> None:
+    """Export the named columns as headed UTF-8 files. The names may differ only in case."""
+    header, record = csv_fields.record(map(F.lit, columns)), csv_fields.record(columns.values())
+    # The lower 33 bits of this id count the rows of a partition, which becomes one file.
+    starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    records = df.select(F.concat_ws("\n", F.when(starts_file, header), record))
+    only_header = df.sparkSession.range(1, numPartitions=1).select(header)
+    (only_header if df.isEmpty() else records).write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -51,12 +74,32 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
     ``reader`` is ``spark.read`` or ``spark.readStream``.
     """
-    file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    starts_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-    return reader.text(folder, recursiveFileLookup=True).select(
-        file.alias("file"),
-        F.col("value").alias("line_text"),
-        (starts_split(F.xxhash64(file, offset)) & (offset == 0)).alias("is_header"),
+    lines = reader.text(folder, recursiveFileLookup=True)
+    return lines.select(*_place_in_file(), F.col("value").alias("line_text"))
+
+
+def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """Like ``read_lines``, with line breaks allowed inside quotes, and with the ``fields``.
+
+    Spark's own CSV reader finds the records. It reads each file in one task and skips empty
+    lines, and a quote that is left open takes in the lines after it.
+    """
+    names = [f"field_{i}" for i in range(width)]
+    records = spark.read.csv(
+        folder,
+        ", ".join(f"{name} string" for name in [*names, "irregular"]),
+        escape='"',
+        multiLine=True,
+        columnNameOfCorruptRecord="irregular",
+        recursiveFileLookup=True,
+    )
+    # The reader pads and cuts records, but gives the text of those with another number of fields.
+    irregular = F.regexp_replace("irregular", r"\A[\r\n]+|[\r\n]+\z", "")
+    regular = [F.coalesce(name, F.lit("")) for name in names]
+    return records.select(
+        *_place_in_file(),
+        F.coalesce(irregular, csv_fields.record(regular)).alias("line_text"),
+        F.coalesce(csv_fields.fields(irregular), F.array(*regular)).alias("fields"),
     )
 
 
@@ -79,7 +122,9 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .when(F.size(fields) > len(names), TOO_MANY_FIELDS)
         .otherwise(ACCEPTED)
     )
-    return _with_once(_with_once(lines, "fields", csv_fields.fields(text)), "status", status)
+    if "fields" not in lines.columns:
+        lines = _with_once(lines, "fields", csv_fields.fields(text))
+    return _with_once(lines, "status", status)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -88,9 +133,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     split = split_lines(lines, schema.names)
     split = split.selectExpr("*", *(f"{sql} AS {text}" for text, sql in texts.items()))
     typed, lost = [], []
-    for text, field in zip(texts, schema):
-        typed.append(f"{_typed_sql(text, field.dataType)} AS {quoted(field.name)}")
-        lost.append(f"({text} IS NOT NULL AND record.{quoted(field.name)} IS NULL)")
+    for text, field, name in zip(texts, schema, distinct_names(schema.names)):
+        typed.append(f"{_typed_sql(text, field.dataType)} AS {quoted(name)}")
+        lost.append(f"({text} IS NOT NULL AND record.{quoted(name)} IS NULL)")
     records = _with_once(split, "record", F.expr(f"struct({', '.join(typed)})"))
     checked = reject(records, F.expr(" OR ".join(lost)), WRONG_TYPE)
     return checked.select("file", "line_text", "status", "record")
@@ -102,6 +147,11 @@ def reject(parsed: DataFrame, condition: Column, reason: str) -> DataFrame:
     return parsed.withColumn("status", F.when(fails, reason).otherwise(F.col("status")))
 
 
+def for_storage(parsed: DataFrame) -> DataFrame:
+    """The parsed lines without the text of the accepted ones, which their record replaces."""
+    return parsed.withColumn("line_text", F.when(F.col("status") != ACCEPTED, F.col("line_text")))
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed table."""
     return parsed.where(F.col("status") == ACCEPTED).select("record.*")
@@ -113,22 +163,38 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.selectExpr("file", "line_text", "status AS reason")
 
 
-def infer_schema(spark: SparkSession, folder: str) -> T.StructType:
-    """Types that fit every accepted line: bigint if there are no gaps, else double, else string."""
-    names = header_names(spark, folder)
-    rows = split_lines(read_lines(spark.read, folder), names).where(F.col("status") == ACCEPTED)
-    padded = f"concat(fields, array_repeat('', {len(names)} - size(fields)))"
-    cells = rows.selectExpr(f"posexplode({padded}) AS (position, field)")
-    cells = cells.selectExpr("position", f"{_present_sql('field')} AS field")
-    fits = cells.groupBy("position").agg(
-        F.expr(f"count({_typed_sql('field', T.LongType())}) = count(*)"),
-        F.expr(f"count({_typed_sql('field', T.DoubleType())}) = count(field)"),
-    )
-    types = [T.LongType()] * len(names)
-    for position, all_integers, all_decimals in fits.collect():
-        if not all_integers:
-            types[position] = T.DoubleType() if all_decimals else T.StringType()
-    return T.StructType(list(map(T.StructField, names, types)))
+def infer_schema(lines: DataFrame, names: Sequence[str], booleans: bool = True) -> T.StructType:
+    """Types that fit every accepted line, found in one aggregate.
+
+    Integers are bigint if there are no gaps, and text if one overflows, so that no digit is lost.
+    Other numbers are double, ``True`` and ``False`` are boolean if wanted, and the rest is text.
+    """
+    rows = split_lines(lines, names).where(F.col("status") == ACCEPTED)
+    kind = f"""CASE WHEN {_present_sql("field")} IS NULL THEN {MISSING}
+        WHEN field RLIKE {literal_sql(csv_fields.INTEGER_PATTERN)}
+            THEN IF(try_cast(field AS bigint) IS NULL, {HUGE_INTEGER}, {INTEGER})
+        WHEN field RLIKE {literal_sql(csv_fields.DECIMAL_PATTERN)} THEN {DECIMAL}
+        WHEN {booleans} AND field IN ('True', 'False') THEN {BOOLEAN} ELSE {OTHER} END"""
+    rows = rows.selectExpr(f"transform(fields, field -> {kind}) AS kinds")
+    totals = (f"nvl(bit_or(nvl(get(kinds, {i}), {MISSING})), 0)" for i in range(len(names)))
+    (seen,) = rows.selectExpr(f"array({', '.join(totals)})").first()
+    return T.StructType(list(map(T.StructField, names, map(_fitting_type, seen))))
+
+
+def _fitting_type(kinds: int) -> T.DataType:
+    if kinds | INTEGER == INTEGER:
+        return T.LongType()
+    if kinds | MISSING == MISSING | BOOLEAN:
+        return T.BooleanType()
+    is_text = kinds & (BOOLEAN | OTHER) or kinds & (HUGE_INTEGER | DECIMAL) == HUGE_INTEGER
+    return T.StringType() if is_text else T.DoubleType()
+
+
+def _place_in_file() -> list[Column]:
+    file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    starts_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
+    is_header = starts_split(F.xxhash64(file, offset)) & (offset == 0)
+    return [file.alias("file"), is_header.alias("is_header")]
 
 
 def _present_sql(field: str) -> str:

@@ -1,29 +1,51 @@
 """CSV files kept as a table with one row per line: ``file_id``, ``line_no``, ``line_text``."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_PART = 100_000
+from tabwright.operators.lookup import join_lookup
+from tabwright.session import TINY_BYTES, checkpointed, parallelism
+from tabwright.sources.tables import small_table
+
+PART_BYTES = 128 << 20
+# Lines move into the parts in runs of this many, so that neighbours mostly stay together.
+LINES_PER_RUN = 256
+MAX_HEADERS = 1000
 
 
-def write_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Restore the lines as headed CSV files below ``folder``.
+def write_files(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
+    """Restore the lines as one flat folder of headed CSV files of up to about ``part_bytes``.
 
-    A long file becomes several parts that each repeat its header, so no task writes all of it.
+    Files with the same header share their parts, so neither huge nor tiny files come back.
     """
-    part = F.expr(f"greatest(line_no - 2, 0) DIV {lines_per_part} AS part")
-    numbered = lines.select("file_id", "line_no", "line_text", part)
-    files = numbered.groupBy("file_id").agg(
-        F.expr("max(IF(line_no = 1, line_text, NULL)) AS line_text"),
-        F.expr("sequence(0, max(part)) AS parts"),
+    spark = lines.sparkSession
+    files = lines.groupBy("file_id").agg(
+        F.expr("max(IF(line_no = 1, line_text, '')) AS header"),
+        F.expr("sum(octet_length(line_text) + 1) AS bytes"),
     )
-    headers = files.selectExpr("file_id", "1L AS line_no", "line_text", "explode(parts) AS part")
+    sizes = sorted(files.groupBy("header").agg(F.sum("bytes")).take(MAX_HEADERS + 1))
+    if len(sizes) > MAX_HEADERS:
+        raise ValueError(f"The files have more than {MAX_HEADERS} different headers")
+
+    headers, part_of = [], F.lit(None).cast("int")
+    run = F.expr(f"xxhash64(file_id, line_no DIV {LINES_PER_RUN})")
+    for header, size in sizes:
+        count = max(math.ceil(size / part_bytes), min(parallelism(spark), size // TINY_BYTES))
+        part = (len(headers) + F.pmod(run, F.lit(count))).cast("int")
+        part_of = F.when(F.col("header") == header, part).otherwise(part_of) if headers else part
+        headers += [header] * count
+    if len(sizes) > 1:
+        lines = join_lookup(lines, checkpointed(files), ["file_id"], spread_by="line_no")
+    first_lines = small_table(spark, enumerate(headers), "part int, line_text string")
     (
-        headers.unionByName(numbered.where("line_no > 1"))
-        .select(F.concat_ws("-", "file_id", "part").alias("file"), "line_no", "line_text")
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file")
+        lines.where("line_no > 1")
+        .select(part_of.alias("part"), "file_id", "line_no", "line_text")
+        .unionByName(first_lines, allowMissingColumns=True)
+        .repartitionById(max(len(headers), 1), "part")
+        .sortWithinPartitions(F.asc_nulls_first("file_id"), "line_no")
+        .select("line_text")
+        .write.option("maxRecordsPerFile", 0)
         .text(folder)
     )

@@ -38,6 +38,11 @@ class Workspace:
         folder = self.publish(name, df.write.parquet, tag)
         return self.spark.read.schema(df.schema).parquet(folder)
 
+    def write_partitioned(self, name: str, df: DataFrame, by: str) -> DataFrame:
+        """Like ``write``, with one folder for each value of the column ``by``."""
+        folder = self.publish(name, df.write.partitionBy(by).parquet)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables at once and return them as read back, in order."""
         writes = (partial(self.write, name, df) for name, df in tables.items())

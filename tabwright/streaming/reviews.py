@@ -8,7 +8,6 @@ from tabwright.functions.dates import is_invalid_timestamp, parse_timestamp
 from tabwright.operators.levels import group_summary
 from tabwright.plans.datasets import SCHEMAS
 from tabwright.plans.loading import restore_files
-from tabwright.session import concurrently
 from tabwright.sources import csv_files
 from tabwright.sources.workspace import Workspace
 from tabwright.streaming.runner import (
@@ -21,22 +20,18 @@ from tabwright.streaming.runner import (
 
 
 def ingest_review_files(folder: str, out: Workspace) -> DataFrame:
-    """Append the reviews in the folder's new CSV files to a table, quarantining bad lines."""
+    """Append the lines of the folder's new CSV files to a table, and return all its reviews.
+
+    The table has a folder for each ``status``, so one pass also quarantines the bad lines.
+    """
     lines = csv_files.read_lines(file_reader(out.spark), folder)
     parsed = csv_files.parse_lines(lines, StructType.fromDDL(SCHEMAS["course_reviews"]))
     invalid = is_invalid_timestamp(F.col("record.reviewed_at"))
     parsed = csv_files.reject(parsed, invalid, "invalid_timestamp")
-    reviews = (
-        csv_files.accepted_rows(parsed)
-        .withColumn("reviewed_at", parse_timestamp(F.col("reviewed_at")))
-        .withColumnRenamed("reviewed_at", "reviewed_ts")
-    )
-    table, _ = concurrently(
-        out.spark,
-        lambda: append_to_table(reviews, out, "reviews"),
-        lambda: append_to_table(csv_files.rejected_lines(parsed), out, "rejected_review_lines"),
-    )
-    return table
+    timestamp = parse_timestamp(F.col("record.reviewed_at"))
+    parsed = parsed.withColumn("record", F.col("record").withField("reviewed_at", timestamp))
+    stored = append_to_table(csv_files.for_storage(parsed), out, "review_lines", "status")
+    return csv_files.accepted_rows(stored).withColumnRenamed("reviewed_at", "reviewed_ts")
 
 
 def stream_load_review_csv(

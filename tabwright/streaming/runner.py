@@ -5,7 +5,7 @@ output folder, after a failure or on a schedule, neither loses nor doubles rows.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +58,20 @@ def once_each(stream: DataFrame, id_column: str) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
 
 
-def append_to_table(stream: DataFrame, out: Workspace, name: str) -> DataFrame:
+def append_to_table(stream: DataFrame, out: Workspace, name: str, *partition_by: str) -> DataFrame:
     """Append the new rows to a Parquet table, exactly once, and return the whole table."""
-    _run(stream.writeStream.format("parquet").option("path", out.path(name)), out, name)
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+    _run(writer.option("path", out.path(name)), out, name)
     return out.spark.read.schema(stream.schema).parquet(out.path(name))
 
 
+def for_each_batch(
+    stream: DataFrame, out: Workspace, name: str, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Give ``handle`` each batch of new or changed rows. After a stop, the last may come again."""
+    _run(stream.writeStream.outputMode("update").foreachBatch(handle), out, name)
+
+
 def keep_current(totals: DataFrame, out: Workspace, name: str, key: Sequence[str]) -> DataFrame:
     """Store the groups of a streaming aggregation as they change, and return them all."""
     table = KeyedTable(out, name, key, newest_by=["batch_id"])
@@ -71,7 +79,7 @@ def keep_current(totals: DataFrame, out: Workspace, name: str, key: Sequence[str
     def store(changed: DataFrame, batch_id: int) -> None:
         table.put(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(store), out, name)
+    for_each_batch(totals, out, name, store)
     if not table.exists():
         return out.spark.createDataFrame([], totals.schema)
     return table.read().drop("batch_id")

@@ -62,14 +62,34 @@ def test_a_wrong_header_stops_the_load_before_a_table_appears(spark, tmp_path, o
     assert not out.has("t")
 
 
-def test_all_accepted_lines_decide_the_types(spark, tmp_path):
-    header = "whole,gap,real,huge,word,day,none"
-    common = ["1,1,1,1,1,2024-01-01,"] * 200
-    rare = [f"-2,NA,1e3,{'9' * 20},one", 'a,"rejected', "a,b,c,d,e,f,g,h"]
-    folder = folder_with(tmp_path, [header, *common], [header, *rare])
-    assert csv_files.infer_schema(spark, folder) == StructType.fromDDL(
-        "whole bigint, gap double, real double, huge double, word string, day string, none double"
+def test_all_accepted_lines_decide_the_types(tmp_path, out):
+    header, huge = "whole,gap,real,huge,word,day,none,flag,mixed", "9" * 20
+    common = ["1,1,1,1,1,2024-01-01,,True,0.5"] * 200
+    rare = [f"-2,NA,1e3,{huge},one", f"3,,,,True,,,False,{huge}", 'a,"rejected', "a," * 9]
+    loaded = csv_files.load_csv(folder_with(tmp_path, [header, *common], [header, *rare]), out, "t")
+    assert loaded.schema == StructType.fromDDL(
+        "whole bigint, gap double, real double, huge string, word string, day string, none double, "
+        "flag boolean, mixed double"
     )
+    assert_rows(loaded.where("whole != 1").select("huge", "flag"), [(huge, None), (None, False)])
+
+
+def test_exported_texts_come_back_with_their_line_breaks(spark, tmp_path, out):
+    texts = ["a\nmiddle\n\nb\n", "\r", "a\r\nb", '"', '""a", b"', " \\", '\\"\\', "#x", "\ufeff\0é"]
+    texts += [" ", "\t\n ", "a,A", "long,\n" * 200_000]
+    df = table(spark, enumerate([*texts, "", "NA", None]), "id long, text string")
+    csv_files.write_csv(df, {"a": df.text, "A": df.id}, str(tmp_path / "csv"))
+    loaded = csv_files.load_csv(str(tmp_path / "csv"), out, "t", multiline=True)
+    assert loaded.dtypes == [("a", "string"), ("A__2", "bigint")]
+    assert_rows(loaded.select("A__2", "a"), enumerate([*texts, None, None, None]))
+
+
+def test_records_over_several_lines_are_padded_or_set_aside_whole(tmp_path, out):
+    folder = folder_with(tmp_path, [HEADER, '1,2,"a\nb"', "", "3", '4,5,"c\nd",e', '6,x,"f\ng"'])
+    loaded = csv_files.load_csv(folder, out, "t", StructType.fromDDL(SCHEMA), multiline=True)
+    assert_rows(loaded, [(1, 2.0, "a\nb"), (3, None, None)])
+    rejected = [('4,5,"c\nd",e', "too_many_fields"), ('6,x,"f\ng"', "wrong_type")]
+    assert_rows(out.read("t_rejected").drop("file"), rejected)
 
 
 def test_one_file_with_a_byte_order_mark_and_windows_line_ends(tmp_path, out):
@@ -80,11 +100,14 @@ def test_one_file_with_a_byte_order_mark_and_windows_line_ends(tmp_path, out):
     assert_rows(loaded, [(1, "x"), (2, None)])
 
 
-def test_long_files_are_restored_in_headed_parts(spark, tmp_path):
-    lines = [(1, 1, HEADER), *((1, n, str(n)) for n in range(2, 8)), (1, 8, ""), (2, 1, "only")]
-    line_archive.write_files(table(spark, lines, ARCHIVE), str(tmp_path / "csv"), lines_per_part=4)
-    written = sorted(path.read_text().splitlines() for path in tmp_path.glob("csv/*/part-*"))
-    assert written == [[HEADER, "2", "3", "4", "5"], [HEADER, "6", "7", ""], ["only"]]
+def test_lines_are_restored_in_one_folder_of_headed_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_archive, "LINES_PER_RUN", 2)
+    body = [(file_id, n, f"{file_id}-{n}" * (n > 2)) for file_id in range(20) for n in range(2, 12)]
+    headers = [*((file_id, 1, HEADER) for file_id in range(20)), (20, 1, "only")]
+    line_archive.write_files(table(spark, body + headers, ARCHIVE), str(tmp_path / "csv"), 400)
+    *parts, other = sorted(path.read_text().splitlines() for path in tmp_path.glob("csv/part-*"))
+    assert other == ["only"] and [part[0] for part in parts] == [HEADER] * 3
+    assert sorted(line for part in parts for line in part[1:]) == sorted(row[2] for row in body)
 
 
 def test_lines_are_judged_by_their_own_files_header(spark):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tabwright.functions.columns import array_of, quoted
 from tabwright.sources.tables import small_table
 from tabwright.sources.workspace import Workspace
 
@@ -19,6 +20,19 @@ class Step(ABC):
         """Apply the step. It runs no job and never learns from ``df``."""
 
 
+@dataclasses.dataclass(frozen=True)
+class ArrayPacker(Step):
+    """Replaces ``columns`` by ``output``, an array of their values in this order."""
+
+    columns: list[str]
+    output: str
+    element_type: str
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        values = array_of(map(quoted, self.columns), self.element_type)
+        return df.withColumn(self.output, values).drop(*set(self.columns) - {self.output})
+
+
 @dataclasses.dataclass(frozen=True)
 class Preparation:
     """Fitted steps that apply in order."""

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import text
-from tabwright.functions.columns import array_of, quoted
 from tabwright.operators.impute import fill_by_group_mean
 from tabwright.operators.labels import LabelEncoder, Vocabulary
 from tabwright.operators.outliers import Fences
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles
 from tabwright.operators.rare_levels import RareMerger
 from tabwright.operators.scaling import MinMaxScaler
-from tabwright.operators.steps import Preparation, Step
+from tabwright.operators.steps import ArrayPacker, Preparation, Step
 from tabwright.operators.table_fit import TableFit
 from tabwright.plans.datasets import APPLICATION_IDS
 from tabwright.plans.features import with_interactions
@@ -21,6 +20,7 @@ from tabwright.session import checkpointed, concurrently, spread
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
+from tabwright.streaming.runner import for_each_batch, stream_table
 
 NOT_FEATURES = [*APPLICATION_IDS, "target"]
 STATE_TABLE = "preparation_state"
@@ -62,21 +62,25 @@ def passenger_feature_table(
 def application_model_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the loans as capped, scaled ``numbers`` and ``indicators``, with the entries' names."""
-    loans = load_table(spark, data_dir, "applications")
+    """Write the loans as capped, scaled ``numbers`` and ``indicators``, with the entries' names.
+
+    The saved steps give new raw rows the same entries in the same order.
+    """
+    out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
     fitted = TableFit.fit(loans, NOT_FEATURES)
     encoder = fitted.encoder(fitted.roles.categorical_text)
-    steps = Preparation([fitted.fences, fitted.scaler(), fitted.merger, encoder])
-    matrix = steps.transform(spread(loans)).select(
-        "application_id",
-        "target",
-        array_of(map(quoted, fitted.numbers), "double").alias("numbers"),
-        array_of((quoted(own.name) for own in encoder.indicators), "int").alias("indicators"),
+    arrays = (
+        ArrayPacker(list(fitted.numbers), "numbers", "double"),
+        ArrayPacker([own.name for own in encoder.indicators], "indicators", "int"),
     )
+    steps = Preparation([fitted.fences, fitted.scaler(), fitted.merger, encoder, *arrays])
+    steps.save(out, "matrix_preparation")
+    matrix = steps.transform(spread(loans))
+    matrix = matrix.select("application_id", "target", "numbers", "indicators")
     entries = [("numbers", i, name) for i, name in enumerate(fitted.numbers)]
     entries += [("indicators", i, own.label) for i, own in enumerate(encoder.indicators)]
     names = small_table(spark, entries, "array_name string, entry int, name string")
-    return Workspace(spark, output_dir).write_all(model_matrix=matrix, matrix_entries=names)[0]
+    return out.write_all(model_matrix=matrix, matrix_entries=names)[0]
 
 
 def fit_preparation_state(
@@ -128,11 +132,11 @@ def upsert_prepared_applications(
 ) -> DataFrame:
     """Keep a prepared loan table current by merging the feed into it, in ``loads`` by arrival.
 
-    An application's newest version wins. The state and the first table are made only once, so
-    the job can be run again after a stop or when the feed has grown.
+    An application's newest version wins. The state and the first table are made only once, and
+    each file of the feed is merged once, so a run after a stop or on a schedule does only new work.
     """
     out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
-    feed, version = load_table(spark, data_dir, "application_feed"), ["changed_at", "message_id"]
+    feed, version = stream_table(spark, data_dir, "application_feed"), ["changed_at", "message_id"]
     kept = ["application_id", "message_id", "target", "amt_income", "amt_credit", "income_type"]
 
     def fit() -> list[Step]:
@@ -147,13 +151,18 @@ def upsert_prepared_applications(
     if not table.exists():
         oldest = loans.withColumns({c: F.lit(None).cast(feed.schema[c].dataType) for c in version})
         table.replace(preparation.transform(oldest).select(*kept, "changed_at"))
-    for load in _by_arrival(feed, loads):
-        table.merge(preparation.transform(load).select(*kept, "changed_at"))
+
+    def merge(arrived: DataFrame, _batch_id: int) -> None:
+        for load in _by_arrival(arrived, loads):
+            table.merge(load.drop("received_at"))
+
+    prepared = preparation.transform(feed).select(*kept, "changed_at", "received_at")
+    for_each_batch(prepared, out, "prepared_applications", merge)
     return table.read().select(*kept)
 
 
 def _by_arrival(feed: DataFrame, loads: int) -> list[DataFrame]:
-    """The whole feed, cut into equally long periods of arrival."""
+    """The rows, cut into equally long periods of arrival."""
     arrival = F.col("received_at")
     first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:

@@ -1,23 +1,30 @@
 """A Parquet table that takes updates and inserts without being rewritten for each load.
 
-It is a snapshot plus the sets of changed rows merged since, and reading lays those over the
-snapshot. Once they are many or large, they are folded into a new snapshot. Every write is a new
-``Workspace`` version, so a stopped merge leaves the table as it was and can simply be repeated.
+It is a snapshot, stored in key ranges, plus the sets of changed rows merged since, and reading lays
+those over the snapshot. Many sets are folded into one, and only large ones into a new snapshot.
+Every write is a new ``Workspace`` version, so a stopped merge leaves the table as it was and can
+simply be repeated.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.session import checkpointed
 from tabwright.sources import folders
 from tabwright.sources.workspace import Workspace
 
 SNAPSHOT = "snapshot"
-# Changes are folded in when there are more sets than this, or when they outgrow both sizes.
+# The tag of a change set that holds all the earlier ones.
+FOLDED = "folded"
 MAX_CHANGE_SETS = 16
+# Changes make a new snapshot when they outgrow both sizes.
 MAX_CHANGED_SHARE = 0.25
 SMALL_CHANGES_BYTES = 64 << 20
+KEY_RANGES_PER_LOAD = 32
 
 
 class KeyedTable:
@@ -33,13 +40,15 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start anew from rows whose keys are unique."""
-        self.store.write(SNAPSHOT, rows)
+        in_ranges = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        self.store.write(SNAPSHOT, in_ranges)
 
     def merge(self, load: DataFrame) -> None:
         """Insert new keys and update older rows. Repeating or reordering loads changes nothing."""
-        incoming, version = self._newest(load), F.struct(*self.newest_by)
+        incoming, version = checkpointed(self._newest(load)), F.struct(*self.newest_by)
         if self.exists():
-            held = self.read().join(load.select(*self.key).distinct(), self.key, "left_semi")
+            held = self.read().where(self._key_ranges(incoming))
+            held = held.join(incoming, self.key, "left_semi")
             held = held.select(*self.key, version.alias("_held"))
             is_newer = F.col("_held").isNull() | (version > F.col("_held"))
             incoming = incoming.join(held, self.key, "left").where(is_newer).select(*load.columns)
@@ -47,15 +56,13 @@ class KeyedTable:
 
     def put(self, rows: DataFrame) -> None:
         """Store rows with unique keys that are known to be no older than those in the table."""
+        rows = checkpointed(rows)
         if not self.exists():
             self.replace(rows)
-            return
-        snapshot = self.store.newest(SNAPSHOT)
-        self.store.write(_changes_name(snapshot), rows)
-        sizes = [folders.size_in_bytes(self.spark, f) for f in self._change_sets(snapshot)]
-        limit = MAX_CHANGED_SHARE * folders.size_in_bytes(self.spark, snapshot)
-        if len(sizes) > MAX_CHANGE_SETS or sum(sizes) > max(limit, SMALL_CHANGES_BYTES):
-            self.replace(self.read())
+        elif not rows.isEmpty():
+            snapshot = self.store.newest(SNAPSHOT)
+            self.store.write(_changes_name(snapshot), rows)
+            self._compact(snapshot)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame stays valid while later loads are merged."""
@@ -67,8 +74,30 @@ class KeyedTable:
         unchanged = rows.join(changed, self.key, "left_anti").select(*rows.columns)
         return unchanged.unionByName(self._newest(changed))
 
+    def _compact(self, snapshot: str) -> None:
+        change_sets = self._change_sets(snapshot)
+        changed = sum(folders.size_in_bytes(self.spark, folder) for folder in change_sets)
+        limit = MAX_CHANGED_SHARE * folders.size_in_bytes(self.spark, snapshot)
+        if changed > max(limit, SMALL_CHANGES_BYTES):
+            self.replace(self.read())
+        elif len(change_sets) > MAX_CHANGE_SETS:
+            folded = self._newest(self.spark.read.parquet(*change_sets))
+            self.store.write(_changes_name(snapshot), folded, FOLDED)
+
     def _change_sets(self, snapshot: str) -> list[str]:
-        return list(self.store.versions(_changes_name(snapshot)))
+        current = []
+        for folder in self.store.versions(_changes_name(snapshot)):
+            current.append(folder)
+            if self.store.is_tagged(folder, FOLDED):
+                break
+        return current
+
+    def _key_ranges(self, rows: DataFrame) -> Column:
+        """A filter that passes these rows' keys, and lets Parquet skip the parts far from them."""
+        first = F.col(self.key[0])
+        slices = rows.repartitionByRange(KEY_RANGES_PER_LOAD, first).groupBy(F.spark_partition_id())
+        ends = slices.agg(F.min(first), F.max(first)).collect()
+        return reduce(or_, (first.between(low, high) for _, low, high in ends), F.lit(False))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key before the shuffle too, so a hot key does no harm."""

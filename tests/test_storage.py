@@ -81,3 +81,18 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_repeated(spark, out):
     assert_rows(current.read(), BASE)
     current.merge(load)
     assert_rows(current.read(), MERGED)
+
+
+def test_loads_without_changes_write_nothing_and_small_ones_no_snapshot(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 1)
+    current = KeyedTable(out, "t", ["id"], ["at", "message"])
+    for rows in (BASE, *LOADS[:2]):
+        current.merge(table(spark, rows, VERSIONS))
+    files = set(Path(out.root).rglob("*"))
+    current.merge(table(spark, LOADS[0], VERSIONS))
+    assert set(Path(out.root).rglob("*")) == files
+    assert len(list(current.store.versions(keyed_table.SNAPSHOT))) == 1
+
+    monkeypatch.setattr(keyed_table, "SMALL_CHANGES_BYTES", 0)
+    current.merge(table(spark, LOADS[2], VERSIONS))
+    assert_rows(current.store.read(keyed_table.SNAPSHOT), MERGED)

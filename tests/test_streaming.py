@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabwright.catalog import all_jobs
+from tabwright.plans.preparation import upsert_prepared_applications
+from tabwright.sources.csv_files import rejected_lines
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.statements import sql_statements
 from tabwright.streaming import runner
@@ -40,6 +42,21 @@ def test_a_restart_takes_in_late_rows_with_the_state_first_fitted(
     assert_matches_sql(job(spark, str(tmp_path), out.root), STATEMENTS[name], medium_dir)
 
 
+def test_the_upsert_merges_each_file_once(spark, small_dir, tmp_path, out, monkeypatch):
+    feed, merged = pq.read_table(f"{small_dir}/application_feed.parquet"), []
+    shutil.copyfile(f"{small_dir}/applications.parquet", tmp_path / "applications.parquet")
+    write_part(feed[:100], tmp_path / "application_feed.parquet", 0, 1)
+    upsert_prepared_applications(spark, str(tmp_path), out.root)
+    files = set(Path(out.root).rglob("*.parquet"))
+
+    monkeypatch.setattr(KeyedTable, "merge", lambda table, load: merged.append(load.count()))
+    upsert_prepared_applications(spark, str(tmp_path), out.root)
+    assert not merged and set(Path(out.root).rglob("*.parquet")) == files
+    pq.write_table(feed[100:], tmp_path / "application_feed.parquet" / "new.parquet")
+    upsert_prepared_applications(spark, str(tmp_path), out.root)
+    assert sum(merged) == len(feed) - 100
+
+
 def test_a_batch_stored_but_not_committed_counts_once(
     spark, medium_dir, tmp_path, out, monkeypatch
 ):
@@ -66,12 +83,13 @@ def test_a_batch_stored_but_not_committed_counts_once(
 def test_new_review_files_are_appended_and_old_ones_not_again(spark, small_dir, out):
     before = stream_load_review_csv(spark, small_dir, out.root).collect()
     folder = Path(out.newest("course_reviews_csv"))
-    header = next(folder.glob("*/part-*")).read_text().splitlines()[0]
+    header = next(folder.glob("part-*")).read_text().splitlines()[0]
     # Lines made up for the test; the second names a day that does not exist.
     (folder / "late.csv").write_text(f"{header}\n1,2,4.5\n3,4,5,2023-02-29\n")
     os.utime(folder / "late.csv", (10**9, 10**9))
 
     after = stream_load_review_csv(spark, small_dir, out.root)
     assert_rows(after, [*before, (1, 2, 4.5, None, None, None, None, None)])
-    rejected = spark.read.parquet(out.path("rejected_review_lines")).where("file LIKE '%late.csv'")
+    late = spark.read.parquet(out.path("review_lines")).where("file LIKE '%late.csv'")
+    rejected = rejected_lines(late)
     assert_rows(rejected.drop("file"), [("3,4,5,2023-02-29", "invalid_timestamp")])

@@ -3,7 +3,9 @@
 import pandas as pd
 import pytest
 
+from tabwright import Preparation
 from tabwright.plans import encoding, missing_values, preparation, profiling, scaling
+from tabwright.sources.tables import load_table
 from tests.support import assert_rows
 
 
@@ -28,6 +30,12 @@ def test_the_entry_names_describe_the_matrix(spark, small_dir, out, loans):
     assert (named["numbers"].flag_email == loans.flag_email).all()
     assert (named["indicators"].owns_car_Y == (loans.owns_car == "Y")).all()
 
+    feed = load_table(spark, small_dir, "application_feed").selectExpr("*", "owns_car AS raw")
+    new = Preparation.load(out, "matrix_preparation").transform(feed).toPandas()
+    assert {len(numbers) for numbers in new.numbers} == {len(named["numbers"].columns)}
+    indicators = pd.DataFrame(new.indicators.tolist(), columns=named["indicators"].columns)
+    assert (indicators.owns_car_Y == (new.raw == "Y")).all()
+
 
 def test_every_numeric_column_is_binned_or_refused(spark, small_dir, out, loans):
     rates = scaling.binned_target_rates(spark, small_dir, out.root)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column
 from tabwright.operators.models import ModelInputs
 from tabwright.operators.reshape import name_at, number_at
-from tabwright.session import parallelism
 from tabwright.sources.tables import small_table
 
 FOREST_SETTINGS = {"numTrees": 30, "maxDepth": 6, "seed": 7}
-ROWS_PER_RING = 50_000
+# Rows are dealt into parts by their number alone, as the random choices depend on the parts.
+FEWEST_PARTS, ROWS_PER_PART = 8, 50_000
 # A column is worth keeping if its loss increase exceeds this many standard errors.
 STANDARD_ERRORS = 2
 RANKING_SCHEMA = """column_name string, rank int, importance double, loss_increase double,
@@ -31,7 +31,10 @@ def column_importance(train: DataFrame, test: DataFrame, id_column: str, label:
     inputs = ModelInputs.fit(train, [id_column, label])
     if not inputs.n_rows:
         return small_table(train.sparkSession, [], RANKING_SCHEMA)
-    model = RandomForestClassifier(**FOREST_SETTINGS).fit(inputs.examples(train, label))
+    parts = max(FEWEST_PARTS, inputs.n_rows // ROWS_PER_PART)
+    row_id = column(id_column).alias("id")
+    examples = inputs.examples(train, label, row_id).repartition(parts, "id")
+    model = RandomForestClassifier(**FOREST_SETTINGS).fit(examples.sortWithinPartitions("id"))
     shares = Counter()
     for source, share in zip(inputs.sources.values(), model.featureImportances.toArray()):
         shares[source] += share
@@ -69,7 +72,7 @@ def column_importance(train: DataFrame, test: DataFrame, id_column: str, label:
 
 def _with_other_row(test: DataFrame, inputs: ModelInputs, id_column: str, label: str) -> DataFrame:
     """Give each row the ``other`` inputs of the next row in a repeatable random ring."""
-    rings = max(parallelism(test.sparkSession), test.count() // ROWS_PER_RING)
+    rings = max(FEWEST_PARTS, test.count() // ROWS_PER_PART)
     rows = inputs.vectors(test, column(id_column).alias("id"), column(label).alias("label"))
     rows = rows.withColumn("ring", F.pmod(F.hash("id"), F.lit(rings)))
     ring = Window.partitionBy("ring").orderBy(F.xxhash64("id"))

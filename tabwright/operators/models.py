@@ -20,8 +20,8 @@ from tabwright.session import checkpointed, spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_ONE_IN = 5
-# Each iteration is a pass over the rows, and held-out quality levels off after about ten.
-REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 15, "tol": 1e-4}
+# The tolerance ends a fit. The limit on iterations only guards against one that never settles.
+REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 10_000, "tol": 1e-4}
 # Divided by the root of the number of rows, since chance correlations shrink at that rate.
 PENALTY = 0.8
 
@@ -52,14 +52,14 @@ class ModelInputs:
         inputs = array_of(map(quoted, self.sources), "double").alias("inputs")
         return self.preparation.transform(df).select(*keep, inputs)
 
-    def examples(self, df: DataFrame, label: str) -> DataFrame:
-        """``label`` and ``features`` as Spark ML expects them, computed once for all its passes."""
+    def examples(self, df: DataFrame, label: str, *keep: Column) -> DataFrame:
+        """``keep``, ``label`` and ``features`` for Spark ML, computed once for all its passes."""
         prepared = self.preparation.transform(spread(df))
         plain = {f"input_{i}": name for i, name in enumerate(self.sources)}
         inputs = (f"double({quoted(name)}) AS {own}" for own, name in plain.items())
-        rows = prepared.selectExpr(f"double({quoted(label)}) AS label", *inputs)
+        rows = prepared.select(*keep, *map(F.expr, [f"double({quoted(label)}) AS label", *inputs]))
         assembler = VectorAssembler(inputCols=list(plain), outputCol="features")
-        return checkpointed(assembler.transform(rows).select("label", "features"))
+        return checkpointed(assembler.transform(rows).drop(*plain))
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,8 @@ class LogisticScore(Step):
 
     weights: dict[str, float]
     intercept: float
+    iterations: int = 0
+    converged: bool = True
 
     def transform(self, df: DataFrame) -> DataFrame:
         terms = [f"{quoted(name)} * {literal_sql(weight)}" for name, weight in self.weights.items()]
@@ -89,13 +91,15 @@ def fit_classifier(train: DataFrame, label: str, exclude: Collection[str]) -> Pr
     learner = LogisticRegression(regParam=PENALTY / inputs.n_rows**0.5, **REGRESSION_SETTINGS)
     model = learner.fit(inputs.examples(train, label))
     weights = dict(zip(inputs.sources, model.coefficients.toArray().tolist()))
-    return Preparation([*inputs.preparation.steps, LogisticScore(weights, model.intercept)])
+    iterations = model.summary.totalIterations
+    score = LogisticScore(weights, model.intercept, iterations, iterations < learner.getMaxIter())
+    return Preparation([*inputs.preparation.steps, score])
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:
     """One row that rates ``probability`` against the label, beside what no model would achieve."""
     rows = scored.select(column(label).cast("double").alias("label"), "probability")
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(rows)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(rows)
     return rows.selectExpr(
         "count(*) AS n_rows",
         f"IF(min(label) < max(label), {literal_sql(area)}, NULL) AS area_under_roc",

@@ -1,32 +1,61 @@
 """Baseline models that show, on held-out rows, what the preparation is worth."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.operators import models
 from tabwright.operators.binning import GRADES, QuantileBins
 from tabwright.operators.importance import column_importance
-from tabwright.plans.datasets import APPLICATION_IDS
-from tabwright.plans.features import name_columns, with_interactions
-from tabwright.session import checkpointed, spread
+from tabwright.operators.steps import Preparation
+from tabwright.plans.datasets import APPLICATION_IDS, SCHEMAS
+from tabwright.plans.features import PassengerFeatures
+from tabwright.plans.loading import restore_files
+from tabwright.session import checkpointed, concurrently, spread
+from tabwright.sources.csv_files import load_csv
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
-
-def with_model_columns(passengers: DataFrame) -> DataFrame:
-    """Passengers with the derived columns in place of their free text; no label is involved."""
-    derived = with_interactions(passengers).withColumns(name_columns())
-    return derived.drop("full_name", "tokens", "ticket", "cabin")
+PREDICTED = "int(probability >= 0.5)"
 
 
 def survival_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn survival, score every passenger, and write the model and its held-out quality."""
-    out, raw = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
-    passengers = checkpointed(with_model_columns(spread(raw)))
-    scores = _learn_and_score(passengers, ["passenger_id"], "survived", out, "survival")
-    return scores.withColumn("predicted", F.expr("int(probability >= 0.5)"))
+    out, passengers = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
+    scores = _learn_and_score(
+        passengers, "passenger_id", "survived", _fit_survival, out, "survival"
+    )
+    return scores.withColumn("predicted", F.expr(PREDICTED))
+
+
+def score_new_passengers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save a survival model of all labelled passengers, and score the passenger files with it."""
+    out, passengers = Workspace(spark, output_dir), load_table(spark, data_dir, "passengers")
+    _, folder = concurrently(
+        spark,
+        lambda: _fit_survival(passengers.where("survived IS NOT NULL")).save(out, "survival_model"),
+        lambda: restore_files(out, data_dir, "passengers"),
+    )
+    return score_passenger_files(folder, out)
+
+
+def score_passenger_files(folder: str, out: Workspace) -> DataFrame:
+    """Score raw CSV files with the saved survival model alone; write the scores and their quality.
+
+    Bad lines are set aside, and the quality is that on the lines that have a label.
+    """
+    raw = load_csv(folder, out, "new_passengers", StructType.fromDDL(SCHEMAS["passengers"]))
+    scored = Preparation.load(out, "survival_model").transform(raw)
+    scored = scored.select("passenger_id", "survived", "probability")
+    scores = out.write("new_passenger_scores", scored.withColumn("predicted", F.expr(PREDICTED)))
+    labelled = scores.where("survived IN (0, 1)")
+    out.write("new_passenger_quality", models.quality(labelled, "survived"))
+    return scores
 
 
 def default_risk_model(
@@ -37,13 +66,14 @@ def default_risk_model(
     The rare outcome gets no extra weight, so the probabilities average to its true rate.
     """
     out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
-    return _learn_and_score(loans, APPLICATION_IDS, "target", out, "default_risk")
+    fit = partial(models.fit_classifier, label="target", exclude=APPLICATION_IDS)
+    return _learn_and_score(loans, "application_id", "target", fit, out, "default_risk")
 
 
 def derived_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the original and derived passenger columns by their importance for survival."""
     raw = load_table(spark, data_dir, "passengers")
-    passengers = checkpointed(with_model_columns(spread(raw)))
+    passengers = checkpointed(PassengerFeatures().transform(spread(raw)))
     subset = models.subset_of("passenger_id", "survived")
     train, test = (passengers.where(subset == name) for name in (models.TRAIN, models.TEST))
     grades = QuantileBins.fit(train, "age_pclass", "age_pclass_cut", GRADES, strict=False)
@@ -53,15 +83,29 @@ def derived_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.withColumn("is_derived", is_derived).withColumnRenamed("column_name", "feature")
 
 
+def _fit_survival(train: DataFrame) -> Preparation:
+    """Steps from raw passengers to the ``probability`` that they survive."""
+    features = PassengerFeatures()
+    # Several fits follow, and none of them should search the names again.
+    derived = checkpointed(features.transform(spread(train)))
+    classifier = models.fit_classifier(derived, "survived", ["passenger_id"])
+    return Preparation([features, *classifier.steps])
+
+
 def _learn_and_score(
-    df: DataFrame, ids: Sequence[str], label: str, out: Workspace, name: str
+    df: DataFrame,
+    id_column: str,
+    label: str,
+    fit: Callable[[DataFrame], Preparation],
+    out: Workspace,
+    name: str,
 ) -> DataFrame:
-    """The first of ``ids`` identifies a row, and none of them is an input."""
-    subset = models.subset_of(ids[0], label).alias("subset")
-    model = models.fit_classifier(df.where(subset == models.TRAIN), label, ids)
+    subset = models.subset_of(id_column, label).alias("subset")
+    model = fit(df.where(subset == models.TRAIN))
     model.save(out, f"{name}_model")
-    scores = model.transform(spread(df)).select(ids[0], label, subset, "probability")
+    scores = model.transform(spread(df)).select(id_column, label, subset, "probability")
     scores = out.write(f"{name}_scores", scores)
-    held_out = scores.where(F.col("subset") == models.TEST)
-    out.write(f"{name}_quality", models.quality(held_out, label))
+    held_out, regression = scores.where(F.col("subset") == models.TEST), model.steps[-1]
+    training = {fact: F.lit(getattr(regression, fact)) for fact in ("iterations", "converged")}
+    out.write(f"{name}_quality", models.quality(held_out, label).withColumns(training))
     return scores.drop(label)

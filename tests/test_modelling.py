@@ -9,8 +9,9 @@ from tabwright.operators.steps import Preparation
 from tabwright.plans import modelling
 from tabwright.plans.preparation import prepare_feed_with_saved_state
 from tabwright.sources.tables import load_table
+from tabwright.statements import sql_statements
 from tests.brute_force import area_under_roc
-from tests.support import assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, table
 
 
 def held_out(scores, raw: pd.DataFrame, label: str) -> pd.DataFrame:
@@ -39,18 +40,39 @@ def test_survival_is_learnt_and_the_saved_model_scores_alike(spark, medium_dir,
 
     report = out.read("survival_quality").first()
     assert (report.area_under_roc, report.accuracy) == pytest.approx((area, accuracy))
-    passengers = modelling.with_model_columns(load_table(spark, medium_dir, "passengers"))
+    assert report.converged and report.iterations > 0
+    passengers = load_table(spark, medium_dir, "passengers")
     again = Preparation.load(out, "survival_model").transform(passengers)
     columns = "passenger_id", "probability"
     assert_rows(again.select(*columns), scores.select(*columns).collect())
 
 
-def test_default_risk_is_learnt_at_its_true_rate(spark, medium_dir):
-    scores = modelling.default_risk_model(spark, medium_dir)
+def test_default_risk_is_learnt_at_its_true_rate(spark, medium_dir, out):
+    scores = modelling.default_risk_model(spark, medium_dir, out.root)
     test = held_out(scores, pd.read_parquet(f"{medium_dir}/applications.parquet"), "target")
     assert area_under_roc(test.target.to_numpy(), test.probability.to_numpy()) >= 0.66
     assert abs(test.probability.mean() - test.target.mean()) <= 0.025
 
+    report = out.read("default_risk_quality").first()
+    area = area_under_roc(test.target.to_numpy(), test.probability.to_numpy())
+    assert report.converged and report.area_under_roc == pytest.approx(area)
+    loans, columns = load_table(spark, medium_dir, "applications"), scores.columns[::2]
+    again = Preparation.load(out, "default_risk_model").transform(loans)
+    assert_rows(again.select(columns), scores.select(columns).collect())
+
+
+def test_new_passenger_files_are_scored_by_the_saved_model(spark, medium_dir, out):
+    scores = modelling.score_new_passengers(spark, medium_dir, out.root)
+    accepted = f"SELECT passenger_id, survived FROM ({sql_statements()['load_passenger_csv']})"
+    assert_matches_sql(scores.select("passenger_id", "survived"), accepted, medium_dir)
+    rows = scores.toPandas()
+    assert rows.probability.between(0, 1).all()
+    rows = rows.dropna(subset="survived")
+    accuracy = (rows.predicted == rows.survived).mean()
+    assert area_under_roc(rows.survived.to_numpy(), rows.probability.to_numpy()) >= 0.76
+    assert accuracy > rows.survived.value_counts(normalize=True).max()
+    assert out.read("new_passenger_quality").first().accuracy == pytest.approx(accuracy)
+
 
 def test_the_split_ignores_everything_but_the_id(examples):
     def split(df):
@@ -72,6 +94,8 @@ def test_importance_tells_signal_from_noise(examples):
     ranking = column_importance(train, test, "id", "y")
     found = ranking.selectExpr("column_name", "rank = 1", "worth_keeping")
     assert_rows(found, [("signal", True, True), ("noise", False, False), ("kind", False, False)])
+    again = column_importance(train.repartition(7), test.repartition(2), "id", "y")
+    assert_rows(again, ranking.collect())
 
 
 def test_passenger_columns_are_all_ranked(spark, medium_dir):

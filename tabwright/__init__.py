@@ -1,6 +1,7 @@
 """Profile, clean, encode and enrich large tables for modelling, with Spark DataFrames."""
 
 from tabwright.operators.binning import QuantileBins
+from tabwright.operators.components import PrincipalComponents
 from tabwright.operators.density import local_outlier_factor
 from tabwright.operators.impute import apply_fills, neighbor_fills
 from tabwright.operators.labels import LabelEncoder, Vocabulary
@@ -12,14 +13,17 @@ from tabwright.operators.outliers import Fences
 from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.rare_levels import RareMerger
 from tabwright.operators.roles import classify_columns
-from tabwright.operators.scaling import MinMaxScaler
-from tabwright.operators.steps import Preparation, Step
+from tabwright.operators.scaling import CentredScaler, MinMaxScaler
+from tabwright.operators.steps import ArrayPacker, Preparation, Step
+from tabwright.plans.features import PassengerFeatures
 from tabwright.sources.csv_files import load_csv
 from tabwright.sources.workspace import Workspace
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
+    "ArrayPacker",
+    "CentredScaler",
     "ConstantFill",
     "Fences",
     "LabelEncoder",
@@ -27,7 +31,9 @@ __all__ = [
     "MinMaxScaler",
     "MissingFlags",
     "OneHotEncoder",
+    "PassengerFeatures",
     "Preparation",
+    "PrincipalComponents",
     "QuantileBins",
     "RareMerger",
     "Step",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import (
+    array_of,
     double_sql,
     literal_sql,
     missing_flag_sql,
@@ -14,6 +15,7 @@ from tabwright.functions.columns import (
     present_sql,
     with_sql_columns,
 )
+from tabwright.operators.levels import per_value
 from tabwright.operators.reshape import melt, melt_numbers, name_at, with_every_position
 from tabwright.operators.steps import Step
 from tabwright.session import checkpointed
@@ -136,6 +138,31 @@ def deletion_bias(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.select(name_at(columns), "*").drop("position")
 
 
+def gaps_by_level(df: DataFrame, gaps: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """How far the level of each ``by_column``, missing included, decides another column's gaps.
+
+    ``strength`` is the correlation ratio, from 0 if all levels miss it equally often to 1, where
+    the gaps are ``structural``: each level misses it always or never. ``gaps`` are columns that
+    have both missing and present values.
+    """
+    flags = [F.expr(f"{missing_flag_sql(df, name)} AS gap_{i}") for i, name in enumerate(gaps)]
+    sums = array_of((f"sum(gap_{i})" for i in range(len(gaps))), "bigint").alias("sums")
+    groups = per_value(df, categories, F.count("*").alias("n"), sums, keep=flags).selectExpr(
+        "column_name AS by_column", "n", "posexplode(sums) AS (position, missing)"
+    )
+    pair = "OVER (PARTITION BY position, by_column)"
+    rates = groups.selectExpr("*", "missing / n AS rate", f"sum(missing) {pair} / sum(n) {pair} p")
+    report = rates.groupBy("position", "by_column").agg(
+        F.expr("int(count(*)) AS n_groups"),
+        F.expr("max(p) AS missing_rate"),
+        F.expr("min(rate) AS min_rate"),
+        F.expr("max(rate) AS max_rate"),
+        F.expr("least(1, sqrt(sum(n * pow(rate - p, 2)) / sum(n * p * (1 - p)))) AS strength"),
+        F.expr("bool_and(missing IN (0, n)) AS structural"),
+    )
+    return report.select(name_at(gaps), "*").drop("position").where("column_name != by_column")
+
+
 def pattern_counts(df: DataFrame) -> DataFrame:
     """``n_rows`` per ``pattern``, a text with 1 for each missing column and 0 for the others.
 

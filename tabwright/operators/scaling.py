@@ -1,5 +1,6 @@
-"""Scale number columns to a common range, and back."""
+"""Scale number columns to a common range or around their centre, and back."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.columns import double_sql, literal_sql, with_sql_columns
 from tabwright.operators.outliers import Fences
-from tabwright.operators.profile import extremes
-from tabwright.operators.quantiles import Distribution
+from tabwright.operators.profile import extremes, moments
+from tabwright.operators.quantiles import Distribution, exact_quantiles
 from tabwright.operators.steps import Step
 
+QUARTILES_AND_MEDIAN = (0.25, 0.5, 0.75)
+
 
 @dataclass(frozen=True)
 class MinMaxScaler(Step):
@@ -66,3 +69,55 @@ class MinMaxScaler(Step):
             for name, (minimum, _) in self.bounds.items()
         }
         return with_sql_columns(df, expressions)
+
+
+@dataclass(frozen=True)
+class CentredScaler(Step):
+    """Subtracts each column's centre and divides by its divisor, which is 1 if it has no spread.
+
+    Nothing is clipped, and missing values come out null.
+    """
+
+    centres: dict[str, float | None]
+    divisors: dict[str, float]
+
+    @classmethod
+    def fit_standard(cls, df: DataFrame, columns: Sequence[str]) -> "CentredScaler":
+        """The mean and the population standard deviation of the present values."""
+        centres, divisors = dict.fromkeys(columns), dict.fromkeys(columns, 1.0)
+        for name, count, mean, std, low, high in moments(df, columns).collect():
+            centres[name] = low if low == high else mean
+            if low != high:
+                divisors[name] = std * math.sqrt((count - 1) / count)
+        return cls(centres, divisors)
+
+    @classmethod
+    def fit_robust(cls, df: DataFrame, columns: Sequence[str]) -> "CentredScaler":
+        """The exact median and interquartile range, which outliers barely move."""
+        return cls.of_quartiles(exact_quantiles(df, columns, QUARTILES_AND_MEDIAN))
+
+    @classmethod
+    def of_quartiles(cls, found: dict[str, Distribution]) -> "CentredScaler":
+        """The robust scaler from quartiles and medians that are already known."""
+        quantiles = {name: own.quantiles for name, own in found.items()}
+        return cls(
+            {name: own[0.5] for name, own in quantiles.items()},
+            {n: 1.0 if q[0.25] == q[0.75] else q[0.75] - q[0.25] for n, q in quantiles.items()},
+        )
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return with_sql_columns(df, self.scaled_sql(df))
+
+    def inverse_transform(self, df: DataFrame) -> DataFrame:
+        """Turn scaled columns back into their original units."""
+        return with_sql_columns(df, self._per_column(df, "{0} * {2} + {1}"))
+
+    def scaled_sql(self, df: DataFrame) -> dict[str, str]:
+        """SQL for each scaled column."""
+        return self._per_column(df, "({0} - {1}) / {2}")
+
+    def _per_column(self, df: DataFrame, template: str) -> dict[str, str]:
+        return {
+            name: template.format(double_sql(df, name), *map(literal_sql, (self.centres[name], by)))
+            for name, by in self.divisors.items()
+        }

@@ -1,16 +1,19 @@
-"""Gems that are odd in the combination of their measures, by local outlier factor."""
+"""Gems and travel groups whose measures are odd in combination, by local outlier factor."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import number_columns
+from tabwright.functions.columns import number_columns, present
 from tabwright.operators import density, score_cuts
+from tabwright.operators.components import PrincipalComponents
 from tabwright.operators.missing import is_complete
 from tabwright.operators.outliers import Fences, outlier_verdicts
 from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.reshape import melt_numbers, name_at, number_at
+from tabwright.operators.scaling import CentredScaler
+from tabwright.operators.steps import Preparation
 from tabwright.session import checkpointed, concurrently
-from tabwright.sources.tables import load_table
+from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
 
 # The zero-based rank of the score below which gems are removed.
@@ -92,6 +95,45 @@ def explain_density_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.withColumn("is_extreme", F.expr("value < p01 OR value > p99"))
 
 
+def gem_outlier_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place every complete gem and its score in the plane of two principal components.
+
+    Writes each component's weights and share of the variance, and the steps that place new gems.
+    """
+    out, gems = Workspace(spark, output_dir), _complete_gems(spark, data_dir)
+    scores, scaler, components = concurrently(
+        spark,
+        lambda: _scores(gems),
+        lambda: CentredScaler.fit_standard(gems, _measures(gems)),
+        lambda: PrincipalComponents.fit(gems, _measures(gems)),
+    )
+    rows = [
+        (component, measure, weight, components.shares[component])
+        for component, weights in components.weights.items()
+        for measure, weight in weights.items()
+    ]
+    schema = "component string, column_name string, weight double, variance_share double"
+    out.write("gem_components", small_table(spark, rows, schema))
+    projection = Preparation([scaler, components])
+    projection.save(out, "gem_projection")
+    return projection.transform(gems).join(scores, "gem_id").select("gem_id", "pc1", "pc2", "score")
+
+
+def unusual_ticket_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the groups that share a ticket by their size, age range and highest fare."""
+    passengers = load_table(spark, data_dir, "passengers").where("ticket IS NOT NULL")
+    age, fare = present(passengers, "age"), present(passengers, "fare")
+    groups = checkpointed(
+        passengers.groupBy("ticket").agg(
+            F.count("*").alias("n_passengers"),
+            F.min(age).alias("min_age"),
+            F.max(age).alias("max_age"),
+            F.max(fare).alias("max_fare"),
+        )
+    )
+    return groups.join(density.local_outlier_factor(groups, "ticket", groups.columns[1:]), "ticket")
+
+
 def _complete_gems(spark: SparkSession, data_dir: str) -> DataFrame:
     gems = load_table(spark, data_dir, "gems")
     numbers = gems.select(*number_columns(gems))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import array_of, nan_to_null, number_columns, quoted, sum_sql
 from tabwright.operators import missing
 from tabwright.operators.proportions import compare_missing_with_present
-from tabwright.session import spread
+from tabwright.operators.roles import CATEGORICAL, classify_columns
+from tabwright.plans.datasets import APPLICATION_IDS
+from tabwright.session import concurrently, spread
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -61,6 +63,17 @@ def missingness_significance_tests(spark: SparkSession, data_dir: str) -> DataFr
     return compare_missing_with_present(load_table(spark, data_dir, "applications"), "target")
 
 
+def structural_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell structural gaps from random ones: how far each categorical loan column decides them."""
+    loans = load_table(spark, data_dir, "applications")
+    partly_missing = missing.completeness(loans).where("n_missing > 0 AND n_present > 0")
+    gaps, roles = concurrently(
+        spark, partly_missing.collect, lambda: classify_columns(loans, APPLICATION_IDS)
+    )
+    names = [row.column_name for row in gaps]
+    return missing.gaps_by_level(loans, names, roles.having(CATEGORICAL))
+
+
 def nullity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations in which loan columns go missing, with their frequencies."""
     loans = load_table(spark, data_dir, "applications")

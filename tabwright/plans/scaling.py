@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_sql, number_columns
+from tabwright.functions.columns import array_of, array_sql, number_columns
 from tabwright.operators import binning, profile
 from tabwright.operators.quantiles import estimated_quantiles
 from tabwright.operators.roles import numeric_distributions
-from tabwright.operators.scaling import MinMaxScaler
+from tabwright.operators.scaling import QUARTILES_AND_MEDIAN, CentredScaler, MinMaxScaler
 from tabwright.operators.steps import Preparation
 from tabwright.plans.datasets import APPLICATION_IDS
-from tabwright.session import concurrently
+from tabwright.session import concurrently, spread
 from tabwright.sources.tables import load_table, small_table
 from tabwright.sources.workspace import Workspace
 
@@ -51,6 +51,26 @@ def minmax_inverse_feed(
     )
 
 
+def standardise_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Scale the numeric loan columns by mean and deviation, and by median and quartile range.
+
+    Each scaling is saved and written as a table; the result holds both as arrays.
+    """
+    out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
+    numeric = numeric_distributions(loans, QUARTILES_AND_MEDIAN, APPLICATION_IDS)
+    scalers = {
+        "standard_scaled": CentredScaler.fit_standard(loans, list(numeric)),
+        "robust_scaled": CentredScaler.of_quartiles(numeric),
+    }
+    for name, scaler in scalers.items():
+        Preparation([scaler]).save(out, f"{name}_fit")
+    out.write_all(**{name: scaler.transform(spread(loans)) for name, scaler in scalers.items()})
+    arrays = {n: array_of(own.scaled_sql(loans).values(), "double") for n, own in scalers.items()}
+    return loans.withColumns(arrays).select("application_id", *arrays)
+
+
 def scale_and_bin_age(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabwright.sources.workspace import Workspace
+from tests.executed_plans import event_log_settings
 
 # Tests run many short queries, for which the JVM's optimising compiler costs more than it gains.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with clock changes, so that anything that depends on the session's zone shows up.
     session = (
         SparkSession.builder.master("local[*]")
@@ -21,6 +22,7 @@ def spark():
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=event_log_settings(tmp_path_factory.mktemp("events")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

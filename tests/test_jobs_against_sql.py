@@ -1,35 +1,37 @@
 """Every job with a SQL statement returns what DuckDB computes, on plain and on damaged tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from tabwright.catalog import all_jobs
 from tabwright.operators.binning import EqualEdgesError
 from tabwright.statements import sql_statements
+from tests.executed_plans import ExecutedPlans
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 
 JOBS, STATEMENTS = all_jobs(), sql_statements()
 # A third of the damaged rows are alike, which leaves these jobs with equal bin edges.
 MUST_REFUSE = [("interaction_features", "odd"), ("scale_and_bin_age", "odd")]
-# Operators that pair all rows or call Python once per row.
-UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def compare(spark, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, medium_dir, tmp_path_factory):
+def plans(spark) -> ExecutedPlans:
+    return ExecutedPlans(spark)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, plans, medium_dir, tmp_path_factory):
     """The selected comparisons, run several at a time since each leaves most cores idle."""
     odd_dir = write_odd_tables(medium_dir, tmp_path_factory.mktemp("odd"))
     dirs = {"plain": medium_dir, "odd": odd_dir}
-    own = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    own = (item.callspec.params for item in items if hasattr(item, "callspec"))
     selected = [(params["name"], params["tables"]) for params in own]
     pool = ThreadPoolExecutor(4)
     yield {(name, kind): pool.submit(compare, spark, name, dirs[kind]) for name, kind in selected}
@@ -43,3 +45,8 @@ def test_job_matches_its_statement(comparisons, name, tables):
         assert isinstance(comparisons[name, tables].exception(), EqualEdgesError)
     else:
         comparisons[name, tables].result()
+
+
+def test_no_executed_plan_pairs_all_rows_or_calls_python_per_row(comparisons, plans):
+    wait(comparisons.values())
+    assert not plans.unscalable()

@@ -9,6 +9,7 @@ from tabwright.operators.neighbors.join import first_copies
 from tabwright.operators.outliers import outlier_verdicts, preview_outliers
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.tables import load_table
+from tests.executed_plans import ExecutedPlans
 
 
 def plan_of(df, capsys) -> str:
@@ -53,3 +54,9 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark, out, capsys):
     preview = preview_outliers(df, Fences({"x": [0, 1]}), "id")
     for result in (first_copies(df, 21), preview, current.read()):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(result, capsys))
+
+
+def test_the_plan_check_sees_behind_a_written_table(spark, out):
+    plans = ExecutedPlans(spark)
+    out.write("pairs", spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert plans.unscalable()

@@ -50,6 +50,10 @@ def test_removed_and_rejected_rows_are_accounted_for(small_dir, finished):
     gems = pd.read_parquet(f"{small_dir}/gems.parquet").select_dtypes("number").dropna()
     assert [row.score < row.threshold for row in out.read("removed_gems").collect()] == [True] * 3
     assert out.read("cleaned_gems").count() == len(gems) - 3
+    measures = gems.drop(columns="gem_id")
+    q1, q3 = measures.quantile(0.25), measures.quantile(0.75)
+    above = (measures > q3 + 1.5 * (q3 - q1)).sum()
+    assert_rows(out.read("fence_outliers").select("column_name", "n_above"), above.items())
 
     out = details(finished, "review_date_features")
     total = out.read("dated_reviews").count() + out.read("rejected_reviews").count()

@@ -70,15 +70,19 @@ class CentroidGraph:
                 state[rows] = np.take_along_axis(np.hstack((state[rows], added)), order, 1)
         return beam, np.sqrt(distances)
 
-    def within_ratio(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def within_ratio(
+        self, points: np.ndarray, ratio: float, sizes: np.ndarray, least: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row and a centroid at most ``ratio`` times as far as its nearest.
 
         The beam is widened until it ends beyond that distance, so their number has no limit.
+        Farther centroids are added while the ``sizes`` of the chosen sum to less than ``least``.
         """
         rows, width, pairs = np.arange(len(points)), ENTRY_POINTS, []
         while len(rows):
             beam, distances = self.nearest(points[rows], width)
             inside = distances / ratio <= distances[:, :1]
+            inside |= sizes[beam].cumsum(axis=1) - sizes[beam] < least
             too_narrow = inside[:, -1] & (width < len(self.centroids))
             at, slots = np.nonzero(inside & ~too_narrow[:, None])
             pairs.append(np.stack((rows[at], beam[at, slots])))

@@ -43,6 +43,8 @@ class VectorIndex:
 
     graph: CentroidGraph | None
     postings: DataFrame
+    list_sizes: np.ndarray
+    replicas: int
 
     @classmethod
     def build(
@@ -63,13 +65,16 @@ class VectorIndex:
         """
         vectors = usable_vectors(vectors_by_id(df, id_column, vector_column))
         if not vectors.size:
-            return cls(None, vectors.rows.withColumn("group", F.lit(0).cast("long")))
+            return cls(None, vectors.rows.selectExpr("*", "0L AS group"), np.empty(0), replicas)
         sample = _sample(vectors, max(1, sample_components // vectors.dimension))
+        points = np.unique(as_matrix(sample["vector"]), axis=0)
         wanted = n_lists or math.ceil(2 * math.sqrt(vectors.size))
-        count = max(1, min(wanted, len(sample) // MIN_SAMPLE_PER_LIST))
-        graph = CentroidGraph.build(balanced_centroids(as_matrix(sample["vector"]), count))
+        count = max(1, min(wanted, len(points) // MIN_SAMPLE_PER_LIST))
+        graph = CentroidGraph.build(balanced_centroids(points, count))
         homes = partial(graph.homes, most=replicas, ratio=boundary_ratio)
-        return cls(graph, scratch_table(_send_to_lists(vectors, homes)))
+        postings = scratch_table(_send_to_lists(vectors, homes))
+        sizes = dict(postings.groupBy("group").count().collect())
+        return cls(graph, postings, np.array([sizes.get(i, 0) for i in range(count)]), replicas)
 
     def search(
         self,
@@ -84,16 +89,18 @@ class VectorIndex:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, the id and ``distance``.
 
         A query searches every list whose centroid is within ``ratio`` times the distance of its
-        nearest centroid. Without a ratio, up to ``trial_queries`` of the queries are answered by
-        brute force, and the least ratio that gives them this ``recall`` is taken. Distances are
-        exact doubles, ties go to the smaller id, and a query never finds its own id.
+        nearest centroid, and more if those hold fewer than ``k``. Without a ratio, up to
+        ``trial_queries`` of the queries are answered by brute force, and the least ratio that gives
+        them this ``recall`` is taken. Distances are exact doubles, ties go to the smaller id, and
+        a query never finds its own id.
         """
         found = small_table(queries.sparkSession, [], MATCHES)
         dimension = self.graph.centroids.shape[1] if self.graph else 0
         asked = usable_vectors(vectors_by_id(queries, id_column, vector_column), dimension)
         if asked.size:
             ratio = ratio or self._least_ratio(_sample(asked, trial_queries), k, recall)
-            visits = _send_to_lists(asked, partial(self.graph.within_ratio, ratio=ratio))
+            enough = {"sizes": self.list_sizes, "least": (k + 1) * self.replicas}
+            visits = _send_to_lists(asked, partial(self.graph.within_ratio, ratio=ratio, **enough))
             sides = scratch_table(visits).withColumn("is_left", F.lit(True))
             sides = sides.unionByName(self.postings.withColumn("is_left", F.lit(False)))
             sides = sides.withColumn("is_right", ~F.col("is_left"))

@@ -23,17 +23,17 @@ FINGERPRINT = "struct(xxhash64(vector), xxhash64(1, vector), size(vector), id IS
 def near_duplicate_vectors(
     df: DataFrame,
     threshold: float = 0.95,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors are linked if the hashing brings them together and their cosine, in double
-    precision, is at least ``threshold``. The default hashing finds over 99% of the pairs right at
-    the threshold. ``component_id`` is the smallest id that links reach, which is ``kept``. Equal
-    vectors are hashed once. Links are counted inside tiles and never listed, but a crowd of
-    distinct near copies still takes time in proportion to the links among them.
+    precision, is at least ``threshold``. The default hashing is sized for the input, and at any
+    size finds over 99% of the pairs right at the threshold. ``component_id`` is the smallest id
+    that links reach, which is ``kept``. Equal vectors are hashed once. Links are counted inside
+    tiles and never listed, but distinct near copies take time in proportion to their links.
 
     Ids are whole numbers, and rows that share one are one row with the least of their vectors. A
     row links with nothing and is kept if it has no id, or if its vector is null, zero, holds a
@@ -44,11 +44,10 @@ def near_duplicate_vectors(
         raise ValueError("The threshold is a cosine above 0 and at most 1")
     vectors = vectors_by_id(df, id_column, vector_column)
     vectors = vectors.withColumn("fingerprint", F.expr(FINGERPRINT))
-    distinct = scratch_table(
-        usable_vectors(vectors)
-        .rows.groupBy("fingerprint", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    usable = usable_vectors(vectors)
+    hashing = hashing or LatticeHash.sized_for(usable.size)
+    copies = F.min("id").alias("id"), F.count("*").alias("copies")
+    distinct = scratch_table(usable.rows.groupBy("fingerprint", "vector").agg(*copies))
     found = scratch_table(_compare_in_cells(distinct.drop("fingerprint"), threshold, hashing))
     components = connected_components(found.select("id", "root"))
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))

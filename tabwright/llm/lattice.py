@@ -6,7 +6,7 @@ are rounder than cubes, so close vectors share a cell more often than on a grid
 
 import math
 from dataclasses import dataclass
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
@@ -18,6 +18,10 @@ ROOTS = np.array(
 # How far apart, per projected coordinate, two vectors right at the threshold typically land.
 PROJECTED_GAP = 0.125
 MIN_DISTANCE = 1e-3
+# Measured chances to meet in one table of four lattices, for a pair at the threshold and for an
+# unrelated pair at a threshold of 0.95; and the factors by which each further lattice lowers them.
+NEAR_CHANCE, NEAR_FACTOR = 0.39, 0.6
+FAR_CHANCE, FAR_FACTOR = 1.1e-6, 0.021
 VECTORS_PER_STEP = 32
 
 
@@ -36,11 +40,19 @@ class LatticeHash:
     tables or probes find more pairs; more lattices keep unrelated vectors apart in larger inputs.
     """
 
-    tables: int = 20
+    tables: int = 16
     lattices: int = 4
     probes: int = 3
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, n_vectors: int, miss_rate: float = 5e-4) -> "LatticeHash":
+        """Enough lattices that a vector meets one unrelated other, and tables for the miss rate."""
+        for extra in count():
+            tables = math.ceil(math.log(miss_rate) / math.log(1 - NEAR_CHANCE * NEAR_FACTOR**extra))
+            if n_vectors * tables * FAR_CHANCE * FAR_FACTOR**extra <= 1:
+                return cls(tables, cls.lattices + extra)
+
     def cells(self, units: np.ndarray, threshold: float) -> np.ndarray:
         """The keys of the cells that each unit vector visits, sized for this cosine."""
         random = np.random.default_rng(self.seed)

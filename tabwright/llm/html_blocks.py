@@ -37,10 +37,11 @@ SELF_ENDING_TAGS = set("dd dt li td th tr".split())
 
 # Words that sites use in class, id and role names.
 FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 ARTICLE_WORDS = set("article entry post story".split())
 MAIN_WORDS = set("content main".split())

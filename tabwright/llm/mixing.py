@@ -3,6 +3,8 @@
 Documents are summed by the set of sources they belong to, their pattern. A min-cost flow decides
 how many words each pattern gives to each source. The pattern's documents are then lined up in a
 seeded order, and the sources take their words one after another, in as many passes as that needs.
+The line is cut into stretches by hash. Only in those where a source's words end are documents
+chosen one by one; any other document's copies follow from its stretch, so no text is shuffled.
 """
 
 import json
@@ -26,7 +28,9 @@ from tabwright.sources.scratch import scratch_table
 from tabwright.sources.tables import small_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-MIN_STRETCH_DOCUMENTS = 256
+STRETCH_DOCUMENTS = 4096
+LINE_SCHEMA = """pattern string, pattern_words long, stretches long,
+    ends array<struct<source string, end long>>"""
 REPORT_SCHEMA = "source string, source_size long, weight double, target double, routed long"
 
 
@@ -72,30 +76,35 @@ def mix_sources(
     result depends only on the rows and the seed. Columns named like the added ones are replaced,
     and an empty table gives no rows.
     """
-    spark, pattern = docs.sparkSession, _pattern(docs, source_column)
-    key = row_key(id_column, column(text_column), pattern)
-    size = F.coalesce(F.regexp_count(column(text_column), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = scratch_table(docs.select(key, pattern.alias("pattern"), size.alias("size")))
+    spark, text, pattern = docs.sparkSession, column(text_column), _pattern(docs, source_column)
+    identity = row_key(id_column, text, pattern), pattern.alias("pattern")
+    sized = scratch_table(docs.select(*identity, _word_count(text).alias("size")))
     by_pattern = sized.groupBy("pattern").agg(F.sum("size"), F.count("*"))
     totals = sorted(by_pattern.take(max_patterns + 1))
     if len(totals) > max_patterns:
         raise ValueError(f"The documents have more than {max_patterns} combinations of sources")
 
     flows, report = _route({name: words for name, words, _ in totals}, weights, share, max_copies)
-    layout = [(name, words, _stretch_count(rows)) for name, words, rows in totals]
-    layout = small_table(spark, layout, "pattern string, pattern_words long, stretches long")
-    stretches = _lined_up(sized, layout, seed).groupBy("pattern", "stretch")
-    choices = stretches.applyInArrow(
-        lambda stretch: _select(flows, max_copies, stretch),
-        f"{sized.select('row_key', 'size').schema.toDDL()}, credited array<string>",
-    )
-    documents = unpacked(
-        join_lookup(packed(docs, key), scratch_table(choices), ["row_key"], spread_by="row_key"),
-        size=F.col("size"),
-        copies=F.size("credited"),
-        credited=F.col("credited"),
-    )
-    return Mix(documents, small_table(spark, report, REPORT_SCHEMA))
+    lines = [
+        (name, words, math.ceil(rows / STRETCH_DOCUMENTS), _ends(flows[name]))
+        for name, words, rows in totals
+    ]
+    lines = small_table(spark, lines, LINE_SCHEMA)
+    placed = _placed(sized, lines, seed)
+    cuts = scratch_table(_cuts(placed, lines))
+    choices = scratch_table(_choices(placed, cuts, max_copies))
+
+    by_line = cuts.groupBy("pattern").agg(F.expr("sort_array(collect_list(cut)) AS cuts"))
+    rows = _placed(packed(docs, *identity), lines.join(by_line, "pattern", "left"), seed)
+    text = F.col("row")[text_column]
+    credited = F.coalesce("chosen", F.when(text.rlike(WORD), _takers(max_copies)), F.array())
+    rows = join_lookup(rows, choices, ["row_key"], "row_key").withColumn("credited", credited)
+    added = {"size": _word_count(text), "copies": F.size("credited"), "credited": F.col("credited")}
+    return Mix(unpacked(rows, **added), small_table(spark, report, REPORT_SCHEMA))
+
+
+def _word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def _pattern(docs: DataFrame, source_column: str) -> Column:
@@ -129,43 +138,68 @@ def _route(
     return dict(zip(words, flows.values())), report
 
 
-def _stretch_count(documents: int) -> int:
-    """As many stretches as each has documents, so that neither grows beyond a square root."""
-    return math.ceil(documents / max(MIN_STRETCH_DOCUMENTS, math.sqrt(documents)))
+def _ends(flow: Counter) -> list[tuple[Source, int]]:
+    """After how many words, over all passes along a pattern's line, each source has its own."""
+    return list(zip(flow, accumulate(flow.values())))
 
 
-def _lined_up(sized: DataFrame, layout: DataFrame, seed: int) -> DataFrame:
-    """Distinct rows with their ``words``, their ``stretch`` and the words ``before`` that."""
-    dealt = (
-        sized.join(F.broadcast(layout), "pattern")
+def _placed(rows: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
+    """Each row with its pattern's line, its ``stretch`` there and its ``order`` within that."""
+    return (
+        rows.join(F.broadcast(lines), "pattern", "left")
         .withColumn("order", F.xxhash64(F.lit(seed), "row_key"))
         .withColumn("stretch", F.pmod("order", "stretches"))
     )
+
+
+def _cuts(placed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where each source ends: the stretch, the words ``before`` it and its number over passes."""
     earlier = Window.partitionBy("pattern").orderBy("stretch")
-    starts = (
-        dealt.groupBy("pattern", "stretch")
+    number = "(end - 1) DIV pattern_words * stretches + stretch"
+    return (
+        placed.groupBy("pattern", "stretch")
         .agg(F.sum("size").alias("words"))
         .withColumn("before", F.sum("words").over(earlier) - F.col("words"))
-        .drop("words")
+        .join(F.broadcast(lines.selectExpr("*", "inline(ends)")), "pattern")
+        .where("(end - 1) % pattern_words - before BETWEEN 0 AND words - 1")
+        .selectExpr("pattern", "stretch", "before", f"(end, {number} AS number, source) AS cut")
+    )
+
+
+def _takers(max_copies: int) -> Column:
+    """For a stretch without a cut: in each pass, the first source that ends after it."""
+    later = "filter(cuts, cut -> cut.number > lap * stretches + stretch)"
+    laps = f"sequence(0, {max_copies - 1})"
+    return F.expr(f"flatten(transform({laps}, lap -> slice({later}.source, 1, 1)))")
+
+
+def _choices(placed: DataFrame, cuts: DataFrame, max_copies: int) -> DataFrame:
+    """``row_key`` and the sources ``chosen`` for it, for each row in a stretch with a cut."""
+    stretch = ["pattern", "stretch"]
+    return (
+        placed.join(F.broadcast(cuts.drop("cut").distinct()), stretch)
+        .groupBy(*stretch, "pattern_words", "ends", "before", "order", "row_key")
+        .agg(F.sum("size").alias("words"))
+        .groupBy(*stretch)
+        .applyInArrow(
+            lambda rows: _choose(rows, max_copies),
+            f"{placed.select('row_key').schema.toDDL()}, chosen array<string>",
+        )
     )
-    distinct = dealt.groupBy(*dealt.columns).agg(F.sum("size").alias("words"))
-    return distinct.join(starts.hint("merge"), ["pattern", "stretch"])
 
 
-def _select(flows: Mapping[str, Counter], max_copies: int, stretch: pa.Table) -> pa.Table:
-    """In each pass, give every source the part of the stretch that its flow covers."""
+def _choose(stretch: pa.Table, max_copies: int) -> pa.Table:
+    """In each pass, give every source the part of the stretch that lies before its end."""
     stretch = stretch.sort_by("order")
-    first, words = stretch.slice(0, 1).to_pylist()[0], stretch["words"].to_numpy()
-    flow, credited = flows[first["pattern"]], [[] for _ in words]
+    line, words = stretch.slice(0, 1).to_pylist()[0], stretch["words"].to_numpy()
+    chosen = [[] for _ in words]
     for lap in range(max_copies):
-        start, free = lap * first["pattern_words"] + first["before"], words > 0
-        for source, end in zip(flow, accumulate(flow.values())):
-            if end - flow[source] >= start + words.sum():
-                break
-            for row in _fill(words, free, end - start - words[~free].sum()):
-                credited[row].append(source)
-    chosen = pa.array(credited, pa.list_(pa.string()))
-    return stretch.select(["row_key", "size"]).append_column("credited", chosen)
+        start, free = lap * line["pattern_words"] + line["before"], words > 0
+        for taker in line["ends"]:
+            for row in _fill(words, free, taker["end"] - start - words[~free].sum()):
+                chosen[row].append(taker["source"])
+    sources = pa.array(chosen, pa.list_(pa.string()))
+    return stretch.select(["row_key"]).append_column("chosen", sources)
 
 
 def _fill(words: np.ndarray, free: np.ndarray, room: int) -> list[int]:

@@ -43,7 +43,7 @@ def test_the_flow_is_the_largest_and_then_the_cheapest(sizes, quotas):
 
 
 def test_overlapping_sources_reach_their_targets_repeatably(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_STRETCH_DOCUMENTS", 1)
+    monkeypatch.setattr(mixing, "STRETCH_DOCUMENTS", 15)
     choose = random.Random(0)
     memberships = [["web"]] * 900 + [["wiki", "web", "web"]] * 200
     memberships += [["wiki"]] * 100 + [["law"]] * 20
@@ -68,7 +68,9 @@ def test_overlapping_sources_reach_their_targets_repeatably(spark, monkeypatch):
     assert planned(5, seed=0)[0] == documents != planned(1, seed=1)[0]
 
 
-def test_odd_rows_are_repeated_with_their_own_columns(spark):
+@pytest.mark.parametrize("stretch_documents", [1, 100])
+def test_odd_rows_are_repeated_with_their_own_columns(spark, monkeypatch, stretch_documents):
+    monkeypatch.setattr(mixing, "STRETCH_DOCUMENTS", stretch_documents)
     long = "w\n" * 100_000
     twice = [(None, "a\xa0b c", None, 1), *[(1, "same", "s", 2)] * 2, (1, long, "s", 3)]
     never = [(2, None, "s", 4), (3, " \t", "blank", 5), (4, "unweighted", "other", 6)]

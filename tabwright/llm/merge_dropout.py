@@ -14,7 +14,14 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tabwright.llm.pieces import NO_MERGE, PieceTable
-from tabwright.llm.support.arrays import GOLDEN_GAMMA, as_lists, code_points, offsets_of, scramble
+from tabwright.llm.support.arrays import (
+    GOLDEN_GAMMA,
+    LOW_64_BITS,
+    as_lists,
+    code_points,
+    offsets_of,
+    scramble,
+)
 
 # Scanning a whole agenda for every merge is quadratic, so longer words keep theirs in a heap.
 LONGEST_SCANNED_WORD = 64
@@ -57,7 +64,7 @@ class _Agendas:
         keys: np.ndarray,
         dropout: float,
     ):
-        self.table, self.skip_below = table, np.uint64(dropout * 2**53)
+        self.table, self.skip_below = table, int(dropout * 2**53)
         self.symbols = np.append(table.character_ids.take(points, mode="clip"), table.unknown)
         places, edge = np.arange(len(self.symbols)), len(points)
         self.salts = np.repeat(keys - offsets[:-1].astype(np.uint64), np.diff(offsets))
@@ -78,7 +85,7 @@ class _Agendas:
         lengths = np.diff(self.word_ends, prepend=-1)
         starts, is_long = self.word_ends + 1 - lengths, lengths > LONGEST_SCANNED_WORD
         for start, length in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
-            self._process_long_word(range(start, start + length))
+            self._process_long_word(slice(start, start + length))
 
         occurring = np.flatnonzero(np.bincount(lengths[~is_long]))
         words = {length: starts[lengths == length] for length in occurring[occurring > 1]}
@@ -94,19 +101,13 @@ class _Agendas:
                     del words[length]
             self._take(np.concatenate(taken))
 
-    def _process_long_word(self, places: range) -> None:
-        agenda = sorted(zip(self.ranks[places.start : places.stop].tolist(), places))
-        while agenda and agenda[0][0] != NO_MERGE:
-            rank, place = heapq.heappop(agenda)
-            if self.ranks[place] == rank:
-                for changed in self._take(np.array([place])).tolist():
-                    heapq.heappush(agenda, (int(self.ranks[changed]), changed))
+    def _is_made(self, salts: np.ndarray | int, pieces: np.ndarray | int) -> np.ndarray | bool:
+        return scramble((salts + pieces * GOLDEN_GAMMA) & LOW_64_BITS) >> 11 >= self.skip_below
 
-    def _take(self, places: np.ndarray) -> np.ndarray:
-        """Make or skip the candidates at these places, one per word; return where new ones are."""
+    def _take(self, places: np.ndarray) -> None:
+        """Make or skip the candidates at these places, one per word, and list the new ones."""
         results = self.table.merge_results[self.merges[places]]
-        chances = scramble(self.salts[places] + results.view(np.uint64) * GOLDEN_GAMMA) >> 11
-        is_made = chances >= self.skip_below
+        is_made = self._is_made(self.salts[places], results.view(np.uint64))
         self.ranks[places] = NO_MERGE
         left = places[is_made]
         right = self.following[left]
@@ -119,4 +120,28 @@ class _Agendas:
         pairs = self.symbols[changed] * self.table.size + self.symbols[partners]
         merges = self.table.merges.get_indexer(pairs)
         self.merges[changed], self.ranks[changed] = merges, self.table.merge_ranks[merges]
-        return changed
+
+    def _process_long_word(self, word: slice) -> None:
+        """The same steps for a single word. A candidate lapses once one of its symbols changes."""
+        table, salt, agenda = self.table, int(self.salts[word.start]), []
+        symbols = [*self.symbols[word].tolist(), table.unknown]
+        preceding, following = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+
+        def propose(left: int, right: int) -> None:
+            if (pair := symbols[left] * table.size + symbols[right]) in table.merges:
+                merge = table.merges.get_loc(pair)
+                rank, result = table.merge_ranks.item(merge), table.merge_results.item(merge)
+                heapq.heappush(agenda, (rank, left, pair, result))
+
+        for place in range(1, len(symbols)):
+            propose(place - 1, place)
+        while agenda:
+            _, left, pair, result = heapq.heappop(agenda)
+            right = following[left]
+            is_current = symbols[left] * table.size + symbols[right] == pair
+            if is_current and self._is_made(salt + left, result):
+                symbols[left], symbols[right] = result, ABSORBED
+                following[left], preceding[following[right]] = following[right], left
+                propose(preceding[left], left)
+                propose(left, following[left])
+        self.symbols[word] = symbols[:-1]

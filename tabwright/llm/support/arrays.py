@@ -11,14 +11,15 @@ import xxhash
 # Texts are worked on in runs of about this size, which bounds the arrays derived from them.
 CHUNK_BYTES = 1 << 19
 # The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+GOLDEN_GAMMA = 0x9E3779B97F4A7C15
+SCRAMBLERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+LOW_64_BITS = 2**64 - 1
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray | int) -> np.ndarray | int:
     """A one-to-one hash of unsigned 64-bit numbers."""
-    values = (values ^ (values >> 30)) * SCRAMBLERS[0]
-    values = (values ^ (values >> 27)) * SCRAMBLERS[1]
+    values = (values ^ (values >> 30)) * SCRAMBLERS[0] & LOW_64_BITS
+    values = (values ^ (values >> 27)) * SCRAMBLERS[1] & LOW_64_BITS
     return values ^ (values >> 31)
 
 

@@ -41,7 +41,7 @@ def one_agenda(library, text: str, key: int, dropout: float) -> list[int]:
         agenda = []
         for i, ((place, left), (_, right)) in enumerate(zip(symbols, symbols[1:])):
             piece = library.piece_to_id(left + right)
-            salt = np.array([(key + place + piece * int(GOLDEN_GAMMA)) % 2**64], np.uint64)
+            salt = np.array([(key + place + piece * GOLDEN_GAMMA) % 2**64], np.uint64)
             if piece != library.unk_id() and scramble(salt)[0] / 2**64 >= dropout:
                 agenda.append((-library.get_score(piece), i, place, left + right))
         if not agenda:
@@ -87,7 +87,7 @@ def test_a_row_depends_only_on_its_key_and_the_seed(spark):
 
 def test_odd_rows_come_back_from_their_pieces(spark):
     rows = [(1, None), (2, ""), (None, " \n"), (3, "𓀀 ▁")]
-    rows += [(4, prose(0, 100_000)), (5, "a" * 3000)]
+    rows += [(4, prose(0, 100_000)), (5, "a" * 50_000)]
     docs = table(spark, [(*row, 1) for row in rows * 2], "key int, body string, piece_ids int")
     encoded = encode_pieces(docs, key_columns=("key",), text_column="body")
     found = decode_pieces(encoded).selectExpr("key", "text", "lossless", "n_pieces > 0")

@@ -46,20 +46,19 @@ class KeyedTable:
     def merge(self, load: DataFrame) -> None:
         """Insert new keys and update older rows. Repeating or reordering loads changes nothing."""
         incoming, version = checkpointed(self._newest(load)), F.struct(*self.newest_by)
-        if self.exists():
-            held = self.read().where(self._key_ranges(incoming))
-            held = held.join(incoming, self.key, "left_semi")
-            held = held.select(*self.key, version.alias("_held"))
-            is_newer = F.col("_held").isNull() | (version > F.col("_held"))
-            incoming = incoming.join(held, self.key, "left").where(is_newer).select(*load.columns)
-        self.put(incoming)
+        if not self.exists():
+            self.replace(incoming)
+            return
+        held = self.read().where(self._key_ranges(incoming)).join(incoming, self.key, "left_semi")
+        held = held.select(*self.key, version.alias("_held"))
+        is_newer = F.col("_held").isNull() | (version > F.col("_held"))
+        self.put(incoming.join(held, self.key, "left").where(is_newer).select(*load.columns))
 
     def put(self, rows: DataFrame) -> None:
         """Store rows with unique keys that are known to be no older than those in the table."""
-        rows = checkpointed(rows)
         if not self.exists():
-            self.replace(rows)
-        elif not rows.isEmpty():
+            self.store.write(SNAPSHOT, rows)
+        elif not (rows := checkpointed(rows)).isEmpty():
             snapshot = self.store.newest(SNAPSHOT)
             self.store.write(_changes_name(snapshot), rows)
             self._compact(snapshot)

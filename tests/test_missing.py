@@ -62,3 +62,16 @@ def test_the_normal_tail_has_double_precision(spark):
     z = F.col("id") / 10
     for value, tail in spark.range(-120, 400).select(z, two_sided_p(z)).collect():
         assert tail == pytest.approx(math.erfc(abs(value) / math.sqrt(2)), abs=1e-14, rel=0)
+
+
+def test_gaps_that_a_level_decides_are_structural(spark):
+    rows = [("Y", 3.0, None), ("Y", 5.0, 1), ("N", NAN, None), (None, None, 1)] * 2
+    df = table(spark, rows, "owns_car string, car_age double, score int")
+    found = missing.gaps_by_level(df, df.columns, ["owns_car"])
+    assert_rows(
+        found,
+        [
+            ("car_age", "owns_car", 3, 0.5, 0.0, 1.0, 1.0, True),
+            ("score", "owns_car", 3, 0.5, 0.0, 1.0, 0.5**0.5, False),
+        ],
+    )

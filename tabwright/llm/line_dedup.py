@@ -42,10 +42,11 @@ def widespread_lines(
     )
     is_clear = F.col("n_sites") > min_sites + margin
     doubtful = estimates.where(~is_clear).select("line_hash")
+    once_per_site = sightings.select("line_hash", "site").distinct()
     counted = (
-        join_lookup(sightings, doubtful, ["line_hash"], spread_by="site", how="semi")
+        join_lookup(once_per_site, doubtful, ["line_hash"], spread_by="site", how="semi")
         .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
+        .agg(F.count("*").alias("n_sites"), F.lit(True).alias("is_exact"))
         .where(F.col("n_sites") >= min_sites)
     )
     return counted.unionByName(estimates.where(is_clear).withColumn("is_exact", F.lit(False)))

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     while True:
         by_child = ends.repartition("child").sortWithinPartitions("child")
-        forest = scratch_table(by_child.mapInArrow(_contract, LINKS))
+        forest = scratch_table(by_child.mapInArrow(_as_stars, LINKS))
         unsettled = scratch_table(_unsettled(forest))
         if not unsettled.count():
             return forest.toDF("id", "component")
@@ -47,7 +47,7 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ids[children], ids[root[children]]
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch to stars. The last child is held over, as its links may go on."""
     child = parent = np.empty(0, np.int64)
     for batch in batches:

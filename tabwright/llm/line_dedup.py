@@ -76,15 +76,25 @@ def remove_widespread_lines(
     )
     rows = join_lookup(packed(docs, key), scratch_table(cuts), ["row_key"], spread_by="row_key")
     text = F.col("row")[text_column]
-    remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), cuts), i -> lines[i])")
+    remaining = F.when(F.isnull("cuts"), text).otherwise(_without(text, F.col("cuts")))
     return unpacked(
-        rows.withColumn("lines", _lines(text)),
-        **{text_column: F.when(F.isnull("cuts"), text).otherwise(F.array_join(remaining, "\n"))},
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
+        rows,
+        **{text_column: remaining},
+        n_lines=F.coalesce(F.array_size(_lines(text)), F.lit(0)),
         n_removed=F.coalesce(F.array_size("cuts"), F.lit(0)),
     )
 
 
+def _without(text: Column, positions: Column) -> Column:
+    """The text less some lines. As a lambda's argument, they are split once and not per line."""
+
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    return F.transform(F.array(_lines(text)), rejoined)[0]
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 

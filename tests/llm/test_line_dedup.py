@@ -29,6 +29,7 @@ def test_only_lines_on_enough_sites_go(spark, out, monkeypatch, broadcast_bytes)
         for i, site, text, kept, removed in cases
     ]
     assert_rows(found, expected)
+    assert found.where("t LIKE 'own%'").count() == 2
     assert not runs_python(found)
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -50,18 +51,25 @@ STATE_WORDS = set("category has is layout no tag with".split())
 
 
 class Block(NamedTuple):
-    """A run of text with single spaces, its role and a number for the element that contains it."""
+    """A run of text with single spaces, and its role.
+
+    The element that contains it reaches from ``start`` to ``end`` in the page. Elements with the
+    same path of tags and names, such as the sections of one article, are of one ``kind``.
+    """
 
     text: str
     role: int
-    container: int
+    kind: int
+    start: int
+    end: int
 
 
 class _Element(NamedTuple):
     tag: str
     block_tag: str
     role: int
-    container: int
+    kind: int
+    container_start: int
     is_hidden: bool
     is_link: bool
 
@@ -75,18 +83,18 @@ def page_blocks(page: str) -> list[Block]:
         position = match.end()
         _, slash, tag, attributes = match.groups()
         if slash:
-            reader.close(tag.lower())
+            reader.close(tag.lower(), position)
         elif tag:
             reader.open(tag.lower(), attributes, position)
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return [Block(*own, start, reader.ends.get(start, len(page))) for *own, start in reader.blocks]
 
 
 class _Reader:
     def __init__(self):
-        self.blocks, self._pieces, self._link_chars = [], [], 0
-        self._open = [_Element("", "", UNMARKED, 0, False, False)]
+        self.blocks, self.ends, self._pieces, self._link_chars = [], {}, [], 0
+        self._open = [_Element("", "", UNMARKED, 0, 0, False, False)]
         self._depths = Counter()
 
     def add_text(self, text: str) -> None:
@@ -101,7 +109,7 @@ class _Reader:
             element = self._open[-1]
             is_menu = element.role != ARTICLE and 2 * self._link_chars > len(text)
             role = FURNITURE if is_menu else element.role
-            self.blocks.append(Block(text, role, element.container))
+            self.blocks.append((text, role, element.kind, element.container_start))
         self._pieces, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str, position: int) -> None:
@@ -109,7 +117,7 @@ class _Reader:
         if is_block:
             self.end_block()
             if around == "p" or (around == tag and tag in SELF_ENDING_TAGS):
-                self.close(around)
+                self.close(around, position - 1)
         elif tag == "br":
             self.add_text(" ")
         if tag in VOID_TAGS or (tag in HIDDEN_TAGS and attributes.endswith("/")):
@@ -119,25 +127,30 @@ class _Reader:
         role = UNMARKED if tag in ("html", "body") else _role(tag, words, parent.role)
         # Furniture inside a line is left out without breaking the line.
         is_hidden |= tag in HIDDEN_TAGS or (not is_block and role == FURNITURE != parent.role)
+        container = parent.kind, parent.container_start
+        if tag in CONTAINER_TAGS:
+            container = zlib.crc32(" ".join([tag, *sorted(words)]).encode(), parent.kind), position
         self._depths[tag] += 1
         self._open.append(
             _Element(
                 tag,
                 tag if is_block else parent.block_tag,
                 role if is_block else parent.role,
-                position if tag in CONTAINER_TAGS else parent.container,
+                *container,
                 parent.is_hidden or is_hidden,
                 tag == "a" or (parent.is_link and not is_block),
             )
         )
 
-    def close(self, tag: str) -> None:
+    def close(self, tag: str, position: int) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._depths[tag] and (tag in BLOCK_TAGS or self._open[-1].tag not in BLOCK_TAGS):
-            closed = self._open.pop().tag
-            self._depths[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._depths[closed.tag] -= 1
+            if closed.tag in CONTAINER_TAGS:
+                self.ends[closed.container_start] = position
+            if closed.tag == tag:
                 break
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tabwright.functions.columns import column
-from tabwright.llm.html_blocks import ARTICLE, FURNITURE, MAIN, page_blocks
+from tabwright.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, page_blocks
 from tabwright.llm.suffix_array import count_pages, shared_runs
 from tabwright.llm.support.arrays import (
     encode_words,
@@ -36,7 +36,7 @@ from tabwright.session import parallelism
 from tabwright.sources.scratch import scratch_table
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-BLOCKS = pa.list_(pa.struct({"text": pa.string(), "role": pa.int32(), "container": pa.int32()}))
+BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int64()) | {"text": pa.string()}))
 # Tokens for the two ends of a block. Blocks hold no such white space.
 BLOCK_START, BLOCK_END = "\t", "\n"
 
@@ -134,7 +134,9 @@ class _Judged(NamedTuple):
 
     text: str
     role: int
-    container: int
+    kind: int
+    start: int
+    end: int
     spread: int
     word_spreads: np.ndarray
 
@@ -230,12 +232,23 @@ def _choose(blocks: list[_Judged]) -> list[_Judged]:
     if article := _marked(blocks, ARTICLE):
         return [block for block in article if block.spread < NEARLY_ALL_PAGES] or article
     blocks = [block for block in _marked(blocks, MAIN) or blocks if block.spread < MOST_PAGES]
-    rarest = min((block.spread for block in blocks), default=UNIQUE)
+    return blocks and _unmarked_article(blocks)
+
+
+def _unmarked_article(blocks: list[_Judged]) -> list[_Judged]:
+    """The element with the most text of its own, and the unique blocks up to the last one like it.
+
+    Text on some pages counts half, since it may be a copied article. What follows in smaller
+    elements of other kinds is taken for readers' comments.
+    """
     own_chars = Counter()
     for block in blocks:
-        own_chars[block.container] += len(block.text) * (block.spread == rarest)
-    home = max(own_chars, key=own_chars.get, default=None)
-    return [block for block in blocks if block.spread == UNIQUE or block.container == home]
+        own_chars[block.start] += len(block.text) * (1 if block.spread == UNIQUE else 0.5)
+    home = max(own_chars, key=own_chars.get)
+    home_chars = sum(len(block.text) for block in blocks if block.start == home)
+    kinds = {block.kind for block in blocks if 2 * own_chars[block.start] >= home_chars}
+    end = max(block.end for block in blocks if block.kind in kinds)
+    return [b for b in blocks if b.start == home or (b.spread == UNIQUE and b.start < end)]
 
 
 def _marked(blocks: list[_Judged], role: int) -> list[_Judged]:

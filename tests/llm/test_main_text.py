@@ -63,7 +63,8 @@ def test_repetition_alone_finds_the_article_however_the_host_is_sharded(spark, s
     rows = []
     for i, article in enumerate(articles):
         teaser = prose(50 + i % 20, 15)
-        parts = TOP, teaser, paragraphs(article), BOTTOM
+        comments = "".join(f"<div><p>{prose(400 + 3 * i + n, 20)}</div>" for n in range(i % 4))
+        parts = TOP, teaser, paragraphs(article), comments, BOTTOM
         rows.append((i, f"https://Big.example/{i}", "".join(f"<div>{p}</div>" for p in parts)))
     expected = [(i, "\n\n".join(article), True) for i, article in enumerate(articles)]
 
@@ -74,6 +75,10 @@ def test_repetition_alone_finds_the_article_however_the_host_is_sharded(spark, s
         expected += [(i, prose(i, 20), True), (i + 5, prose(i, 50), False)]
     rows.append((50, "https://other.example", paragraphs([BOTTOM])))
     rows.append((51, "https://big.example/empty", paragraphs([TOP, BOTTOM])))
+    sections = prose(4, 90), "A short last section.", "A cell in it."
+    page = "<section>{}</section><section>{}<table><tr><td>{}</table></section>".format(*sections)
+    rows.append((52, "https://sections.example", page))
+    expected.append((52, "\n\n".join(sections), False))
     expected += [(50, BOTTOM, False), (51, "", True)]
     found = extract_main_text(table(spark, rows, SCHEMA), shard_bytes=shard_bytes)
     assert_rows(found.selectExpr("page_id", "text", "repeated_chars > 0"), expected)

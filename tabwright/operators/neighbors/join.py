@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,29 +118,33 @@ class NeighborIndex:
         """
         queries = checkpointed(queries.withColumn("home", tasks.home_of(self.boxes, ranking.k)))
         searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=True)
-        demand = dict(queries.groupBy("home").count().collect())
-        return self._widen(self._visit_home(queries, demand, ranking, searcher), ranking, searcher)
+        visits, demand = _at_home(queries), dict(queries.groupBy("home").count().collect())
+        return self._widen(self._visit(visits, demand, searcher), visits, ranking, searcher)
 
     def search_own(self, ranking: Ranking, slack: float = 1.0) -> DataFrame:
-        """The ``ids`` and ``distances`` of each point's neighbours, itself among them."""
-        queries = self.points.selectExpr(
-            "id", "0 AS need", f"{literal_sql(slack)} AS slack", "vector", "cell AS home"
-        )
+        """The ``ids`` and ``distances`` of each point's neighbours, itself among them.
+
+        A cell's points are also its first visitors, so they are shuffled only once for that.
+        """
+        query = "id", "0 AS need", f"{literal_sql(slack)} AS slack", "vector", "cell AS home"
+        visits = _at_home(self.points.selectExpr(*query))
         searcher = tasks.cell_searcher(self.boxes.layout, ranking, with_values=False)
-        found = self._visit_home(queries, self.cell_sizes, ranking, searcher)
-        return self._widen(found, ranking, searcher).select("id", "home", "ids", "distances")
 
-    def _visit_home(
-        self, queries: DataFrame, demand: Demand, ranking: Ranking, searcher: Callable
+        def search_within(cell: pa.Table) -> pa.Table:
+            return searcher(cell, pa.table({"point_id": cell["id"], "point": cell["vector"]}))
+
+        units, count = self._units(self.cell_sizes, CELL_POINTS)
+        cells = visits.join(units, "cell").repartitionById(count, "start").groupBy("start")
+        found = cells.applyInArrow(search_within, tasks.FOUND_SCHEMA)
+        found = self._widen(found, visits, ranking, searcher)
+        return found.select("id", "home", "ids", "distances")
+
+    def _widen(
+        self, found: DataFrame, at_home: DataFrame, ranking: Ranking, searcher: Callable
     ) -> DataFrame:
-        visits = queries.withColumns({"cell": F.col("home"), "radius": F.lit(math.inf)})
-        found = self._visit(visits, demand, searcher)
+        """From what was ``found`` in uncut home cells, go on to every cell within the radius."""
         if self.slabs:
-            found = found.unionByName(self.slabs.visit_home(visits, ranking, searcher))
-        return found
-
-    def _widen(self, found: DataFrame, ranking: Ranking, searcher: Callable) -> DataFrame:
-        """Send queries on to the other cells within their radius, until none is left."""
+            found = found.unionByName(self.slabs.visit_home(at_home, ranking, searcher))
         radius = tasks.kth_distance(ranking)
         reach = ranking.reach(radius) / F.col("slack")
         finished, skipped, allowed = [], 0, VISIT_GROWTH
@@ -163,27 +168,30 @@ class NeighborIndex:
 
     def _visit(self, visits: DataFrame, demand: Demand, searcher: Callable) -> DataFrame:
         """Bring visits and points together in the uncut cells. Each copy is one unit of work."""
-        if self.slabs:
-            demand = {cell: n for cell, n in demand.items() if cell not in self.slabs.cells}
-        total, cores = sum(demand.values()), parallelism(self.spark)
-        per_copy = min(QUERIES_PER_TASK, max(MIN_CELL_POINTS, 2 * total // cores))
-        rows, units = [], 0
-        for cell in sorted(demand, key=demand.get, reverse=True):
-            copies = math.ceil(demand[cell] / per_copy)
-            rows.append((cell, units, copies))
-            units += copies
-        shares = F.broadcast(small_table(self.spark, rows, "cell int, start int, copies int"))
+        per_core = 2 * sum(demand.values()) // parallelism(self.spark)
+        shares, count = self._units(demand, min(QUERIES_PER_TASK, max(MIN_CELL_POINTS, per_core)))
         visitors = visits.join(shares, "cell").selectExpr(
             *tasks.QUERY_COLUMNS, "radius", "start + pmod(hash(id), copies) AS unit"
         )
         hosts = self.points.join(shares, "cell").selectExpr(
             "id AS point_id", "vector AS point", "explode(sequence(start, start + copies - 1)) unit"
         )
-        count = max(1, min(units, max(cores, 2 * (total + self.size) // QUERIES_PER_TASK)))
         left, right = (df.repartitionById(count, "unit") for df in (visitors, hosts))
         pairs = left.groupBy("unit").cogroup(right.groupBy("unit"))
         return pairs.applyInArrow(searcher, tasks.FOUND_SCHEMA)
 
+    def _units(self, demand: Demand, per_copy: int) -> tuple[DataFrame, int]:
+        """Each uncut cell's ``copies``, numbered from ``start``; and the tasks for all of them."""
+        rows, units = [], 0
+        for cell in sorted(demand, key=demand.get, reverse=True):
+            if not (self.slabs and cell in self.slabs.cells):
+                copies = math.ceil(demand[cell] / per_copy)
+                rows.append((cell, units, copies))
+                units += copies
+        wanted = 2 * (sum(demand.values()) + self.size) // QUERIES_PER_TASK
+        table = small_table(self.spark, rows, "cell int, start int, copies int")
+        return F.broadcast(table), max(1, min(units, max(parallelism(self.spark), wanted)))
+
     def _extents(self, layout: Layout) -> dict[int, tuple]:
         """Collect the size and bounding box of each cell."""
         located = [
@@ -200,6 +208,10 @@ class NeighborIndex:
         return dict(zip(cells, zip(sizes, *matrices)))
 
 
+def _at_home(queries: DataFrame) -> DataFrame:
+    return queries.withColumns({"cell": F.col("home"), "radius": F.lit(math.inf)})
+
+
 def _layout(sample: np.ndarray, query_presence: np.ndarray, approximate: bool) -> Layout:
     ones = np.ones_like(query_presence)
     if not approximate:

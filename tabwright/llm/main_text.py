@@ -40,6 +40,9 @@ BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int64()) | {"text":
 # Tokens for the two ends of a block. Blocks hold no such white space.
 BLOCK_START, BLOCK_END = "\t", "\n"
 
+# A shard gets so many pages, however long, that it proposes only runs seen about this often in it.
+MIN_SIGHTINGS_PER_SHARD = 4
+
 # How far over its host a run or block is spread.
 UNIQUE, SOME_PAGES, MOST_PAGES, NEARLY_ALL_PAGES = range(4)
 NEARLY_ALL_SHARE, NEARLY_ALL_MIN_PAGES = 0.8, 4
@@ -100,7 +103,8 @@ def extract_main_text(
     host = F.lower(F.regexp_extract("url", HOST, 1))
     rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(F.col("page")))
     hosts = rows.select("host", "page", F.octet_length("html").alias("bytes")).distinct()
-    n_shards = F.floor(F.sum("bytes") / shard_bytes) + 1
+    most_shards = F.count("*") * repetition.min_share / MIN_SIGHTINGS_PER_SHARD
+    n_shards = F.greatest(F.floor(F.least(F.sum("bytes") / shard_bytes + 1, most_shards)), F.lit(1))
     hosts = hosts.groupBy("host").agg(F.count("*").alias("host_pages"), n_shards.alias("shards"))
     rows = join_lookup(rows, scratch_table(hosts), ["host"], spread_by="page")
     rows = rows.withColumn("shard", F.pmod("page", "shards"))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabwright.llm import main_text
 from tabwright.llm.html_blocks import FURNITURE, page_blocks
 from tabwright.llm.main_text import extract_main_text
 from tabwright.llm.suffix_array import shared_runs, suffix_array
@@ -56,7 +57,8 @@ def test_blocks_hold_the_visible_text(page, expected):
 
 
 @pytest.mark.parametrize("shard_bytes", [10**7, 3000])
-def test_repetition_alone_finds_the_article_however_the_host_is_sharded(spark, shard_bytes):
+def test_repetition_finds_the_article_however_the_host_is_sharded(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(main_text, "MIN_SIGHTINGS_PER_SHARD", 0.01)
     articles = [[prose(100 + i, 40), prose(200 + i, 2), prose(300 + i, 30)] for i in range(40)]
     articles[1][1] = articles[2][1] = QUOTATION
     articles[3] = articles[4]

@@ -23,7 +23,13 @@ from tabwright.functions.columns import column
 from tabwright.llm.signatures import HammingIndex, MinHasher, shingle_sets, signature_matrix
 from tabwright.llm.support.arrays import SetFamily, as_lists, offsets_of, rows_as_lists, text_chunks
 from tabwright.llm.support.components import LINKS, connected_components, stars
-from tabwright.llm.support.rows import one_row_per_id, packed, text_or_empty, unpacked
+from tabwright.llm.support.rows import (
+    one_row_per_id,
+    packed,
+    text_or_empty,
+    unpacked,
+    whole_number_id,
+)
 from tabwright.llm.support.tiles import map_tiles, neighbourhoods
 from tabwright.operators.lookup import join_lookup
 from tabwright.session import spread
@@ -67,7 +73,7 @@ def near_duplicates(
     with the least of their texts. A row without an id, or with a null or wordless text, links with
     nothing and is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    named = column(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
+    named = whole_number_id(docs, id_column), text_or_empty(text_column).alias("text")
     texts = spread(one_row_per_id(docs.select(*named), "text"))
     sketch_schema = "id long, n_shingles long, fingerprint binary, signature binary"
     sketches = scratch_table(texts.mapInArrow(partial(_sketch, likeness), sketch_schema))
@@ -98,7 +104,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns, and one row per id."""
     verdicts = near_duplicates(docs, likeness, id_column, text_column)
-    rows = packed(docs, column(id_column).cast("long").alias("id"))
+    rows = packed(docs, whole_number_id(docs, id_column))
     surplus = scratch_table(verdicts.where("NOT kept").select(column(id_column).alias("id")))
     repeated = scratch_table(rows.groupBy("id").count().where("id IS NOT NULL AND count > 1"))
     kept = join_lookup(rows, surplus, ["id"], spread_by="id", how="anti")

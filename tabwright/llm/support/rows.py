@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from tabwright.functions.columns import column
 
@@ -11,6 +12,13 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def whole_number_id(df: DataFrame, name: str) -> Column:
+    """The column as a long ``id``. Other types are refused, as a cast could merge their values."""
+    if not isinstance(df.select(column(name)).schema[0].dataType, (IntegralType, NullType)):
+        raise ValueError(f"The id column {name!r} must hold whole numbers")
+    return column(name).cast("long").alias("id")
+
+
 def row_key(id_column: str, *content: Column) -> Column:
     """A key that tells rows apart even where ids are null or repeat. Repeated rows share it."""
     parts = F.xxhash64(column(id_column)).alias("id"), F.xxhash64(*content).alias("content")

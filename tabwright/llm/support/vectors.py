@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
-from tabwright.llm.support.rows import one_row_per_id
+from tabwright.llm.support.rows import one_row_per_id, whole_number_id
 
 FINITE_AND_NOT_ZERO = (
     "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
@@ -23,7 +23,7 @@ class UsableVectors(NamedTuple):
 
 def vectors_by_id(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector``. Of rows that share an id, the least vector stands for all."""
-    named = column(id_column).cast("long").alias("id"), column(vector_column).alias("vector")
+    named = whole_number_id(df, id_column), column(vector_column).alias("vector")
     return one_row_per_id(df.select(*named), "vector")
 
 

@@ -87,3 +87,8 @@ def test_dropping_keeps_whole_rows_and_one_row_per_id(spark):
     found = drop_near_duplicates(docs, id_column="doc.no", text_column="body")
     assert found.dtypes == docs.dtypes
     assert_rows(found, kept)
+
+
+def test_fractional_ids_are_refused(spark):
+    with pytest.raises(ValueError, match="whole numbers"):
+        near_duplicates(table(spark, [(0.5, "a")], "doc_id double, text string"))

@@ -7,11 +7,9 @@ runs and then all count them, and the result is the same as without shards.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tabwright.functions.columns import column
-from tabwright.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, page_blocks
+from tabwright.llm.block_choice import (
+    MOST_PAGES,
+    NEARLY_ALL_PAGES,
+    SOME_PAGES,
+    JudgedBlock,
+    main_text_of,
+)
+from tabwright.llm.html_blocks import Block, page_blocks
 from tabwright.llm.suffix_array import count_pages, shared_runs
 from tabwright.llm.support.arrays import (
     encode_words,
@@ -37,21 +42,16 @@ from tabwright.sources.scratch import scratch_table
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int64()) | {"text": pa.string()}))
+RESULT = pa.struct({"text": pa.string(), "repeated_chars": pa.int64()})
 # Tokens for the two ends of a block. Blocks hold no such white space.
 BLOCK_START, BLOCK_END = "\t", "\n"
 
 # A shard gets so many pages, however long, that it proposes only runs seen about this often in it.
 MIN_SIGHTINGS_PER_SHARD = 4
 
-# How far over its host a run or block is spread.
-UNIQUE, SOME_PAGES, MOST_PAGES, NEARLY_ALL_PAGES = range(4)
 NEARLY_ALL_SHARE, NEARLY_ALL_MIN_PAGES = 0.8, 4
 # A block is spread as far as this share of its tokens is.
 COVERED_SHARE = 0.7
-# Fewer repeated words than this in a block are a common opening or ending, not a template.
-MIN_TEMPLATE_WORDS = 6
-# Markup that names the main text is not believed against this much more unique text outside it.
-OUTSIDE_FACTOR, OUTSIDE_CHARS = 4, 500
 
 
 @dataclass(frozen=True)
@@ -102,12 +102,8 @@ def extract_main_text(
     ).withColumn("page", F.xxhash64("id", "url", "html"))
     host = F.lower(F.regexp_extract("url", HOST, 1))
     rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(F.col("page")))
-    hosts = rows.select("host", "page", F.octet_length("html").alias("bytes")).distinct()
-    most_shards = F.count("*") * repetition.min_share / MIN_SIGHTINGS_PER_SHARD
-    n_shards = F.greatest(F.floor(F.least(F.sum("bytes") / shard_bytes + 1, most_shards)), F.lit(1))
-    hosts = hosts.groupBy("host").agg(F.count("*").alias("host_pages"), n_shards.alias("shards"))
-    rows = join_lookup(rows, scratch_table(hosts), ["host"], spread_by="page")
-    rows = rows.withColumn("shard", F.pmod("page", "shards"))
+    rows = join_lookup(rows, _large_hosts(rows, repetition, shard_bytes), ["host"], "page")
+    rows = rows.fillna({"shards": 1}).withColumn("shard", F.pmod("page", "shards"))
     schema = f"{rows.drop('html').schema.toDDL()}, blocks {from_arrow_type(BLOCKS).simpleString()}"
     # All three passes read this one shuffle.
     shards = rows.mapInArrow(_parse, schema).repartition("host", "shard").groupBy("host", "shard")
@@ -133,16 +129,17 @@ def extract_main_text(
     )
 
 
-class _Judged(NamedTuple):
-    """A block with its spread, and the spread of each of its words."""
-
-    text: str
-    role: int
-    kind: int
-    start: int
-    end: int
-    spread: int
-    word_spreads: np.ndarray
+def _large_hosts(rows: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
+    """The hosts that need several ``shards``, with the number of their distinct pages."""
+    by_bytes = F.sum("bytes") / shard_bytes + 1
+    by_pages = F.count("*") * repetition.min_share / MIN_SIGHTINGS_PER_SHARD
+    return scratch_table(
+        rows.select("host", "page", F.octet_length("html").alias("bytes"))
+        .distinct()
+        .groupBy("host")
+        .agg(F.count("*").alias("host_pages"), F.floor(F.least(by_bytes, by_pages)).alias("shards"))
+        .where("shards > 1")
+    )
 
 
 class _Stream:
@@ -161,6 +158,7 @@ class _Stream:
         fits = np.arange(len(hashes)) + run_tokens <= np.repeat(bounds[1:], np.diff(bounds))
         self.pages = np.where(fits, np.repeat(numbers, np.diff(bounds)), -1)
         self.n_pages = len(distinct)
+        self.host_pages = pc.max(shard["host_pages"]).as_py() or self.n_pages
 
     def find(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of the runs start, and which of them."""
@@ -184,8 +182,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _propose(repetition: Repetition, shard: pa.Table) -> pa.Table:
     """The runs that are as frequent in this shard as a repeated run is on the whole host."""
-    stream, host_pages = _Stream(shard, repetition.run_tokens), shard["host_pages"][0].as_py()
-    needed = math.ceil(repetition.pages_needed(host_pages)[0] * stream.n_pages / host_pages)
+    stream = _Stream(shard, repetition.run_tokens)
+    on_host = repetition.pages_needed(stream.host_pages)[0]
+    needed = math.ceil(on_host * stream.n_pages / stream.host_pages)
     runs = stream.runs[shared_runs(stream.codes, stream.pages, repetition.run_tokens, needed)]
     host = shard.select(["host", "shards"]).take(np.zeros(len(runs), int))
     return host.append_column("run", pa.array(runs))
@@ -202,20 +201,18 @@ def _count(repetition: Repetition, shard: pa.Table, proposed: pa.Table) -> pa.Ta
 
 def _keep(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> pa.Table:
     """The main text of each page in the shard."""
-    texts, repeated_chars = [], []
-    for blocks in _judged_pages(repetition, shard, counts) if len(shard) else ():
-        kept = _choose(blocks)
-        texts.append("\n\n".join(filter(None, map(_without_template_runs, kept))))
-        repeated_chars.append(_repeated_chars(blocks) - _repeated_chars(kept))
-    found = shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
-    return found.append_column("repeated_chars", pa.array(repeated_chars, pa.int64()))
+    pages = _judged_pages(repetition, shard, counts) if len(shard) else []
+    results = pa.array(map(main_text_of, pages), RESULT).flatten()
+    return pa.table([shard["id"], shard["url"], *results], ["id", "url", *RESULT.names])
 
 
-def _judged_pages(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> list[list[_Judged]]:
+def _judged_pages(
+    repetition: Repetition, shard: pa.Table, counts: pa.Table
+) -> list[list[JudgedBlock]]:
     """Cover the shard's tokens with the host's repeated runs, and list each page's blocks."""
     stream = _Stream(shard, repetition.run_tokens)
     starts, which = stream.find(counts["run"])
-    steps = repetition.pages_needed(shard["host_pages"][0].as_py())
+    steps = repetition.pages_needed(stream.host_pages)
     run_spreads = np.searchsorted(steps, counts["n_pages"].to_numpy(), side="right")[which]
     spreads, offsets = np.zeros(len(stream.runs), np.int8), stream.block_offsets
     for shift in range(repetition.run_tokens):
@@ -226,50 +223,5 @@ def _judged_pages(repetition: Repetition, shard: pa.Table, counts: pa.Table) ->
     )
     fields = (field.to_pylist() for field in stream.blocks.flatten())
     words = (spreads[start + 1 : end - 1] for start, end in pairwise(offsets.tolist()))
-    blocks = list(map(_Judged, *fields, block_spreads.tolist(), words))
+    blocks = list(map(JudgedBlock, *fields, block_spreads.tolist(), words))
     return [blocks[start:end] for start, end in pairwise(stream.page_offsets.tolist())]
-
-
-def _choose(blocks: list[_Judged]) -> list[_Judged]:
-    """The blocks that make up one page's main text."""
-    blocks = [block for block in blocks if block.role != FURNITURE]
-    if article := _marked(blocks, ARTICLE):
-        return [block for block in article if block.spread < NEARLY_ALL_PAGES] or article
-    blocks = [block for block in _marked(blocks, MAIN) or blocks if block.spread < MOST_PAGES]
-    return blocks and _unmarked_article(blocks)
-
-
-def _unmarked_article(blocks: list[_Judged]) -> list[_Judged]:
-    """The element with the most text of its own, and the unique blocks up to the last one like it.
-
-    Text on some pages counts half, since it may be a copied article. What follows in smaller
-    elements of other kinds is taken for readers' comments.
-    """
-    own_chars = Counter()
-    for block in blocks:
-        own_chars[block.start] += len(block.text) * (1 if block.spread == UNIQUE else 0.5)
-    home = max(own_chars, key=own_chars.get)
-    home_chars = sum(len(block.text) for block in blocks if block.start == home)
-    kinds = {block.kind for block in blocks if 2 * own_chars[block.start] >= home_chars}
-    end = max(block.end for block in blocks if block.kind in kinds)
-    return [b for b in blocks if b.start == home or (b.spread == UNIQUE and b.start < end)]
-
-
-def _marked(blocks: list[_Judged], role: int) -> list[_Judged]:
-    """The blocks of at least this role, unless the page's own text is clearly elsewhere."""
-    inside = [block for block in blocks if block.role >= role]
-    outside = sum(len(own.text) for own in blocks if own.role < role and own.spread == UNIQUE)
-    tolerated = OUTSIDE_CHARS + OUTSIDE_FACTOR * sum(len(block.text) for block in inside)
-    return inside if outside <= tolerated else []
-
-
-def _without_template_runs(block: _Judged) -> str:
-    """Outside a marked article, a kept block still loses the runs that nearly all pages have."""
-    is_own = block.word_spreads < NEARLY_ALL_PAGES
-    if block.role == ARTICLE or len(is_own) - is_own.sum() < MIN_TEMPLATE_WORDS:
-        return block.text
-    return " ".join(compress(block.text.split(" "), is_own))
-
-
-def _repeated_chars(blocks: list[_Judged]) -> int:
-    return sum(len(block.text) for block in blocks if block.spread > UNIQUE)

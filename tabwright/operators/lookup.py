@@ -25,11 +25,11 @@ def join_lookup(
     measured to be small it is broadcast. Otherwise a sample of ``df`` shows its frequent keys,
     null and unmatched ones included. These are split over tasks by the hash of ``spread_by``, a
     column of ``df`` with many values, and their lookup rows are repeated. ``how`` is ``left``,
-    ``inner``, ``semi`` or ``anti``.
+    ``inner``, ``semi`` or ``anti``. A stream cannot be sampled, so its keys are not split.
     """
     if _measured_bytes(lookup) <= BROADCAST_BYTES:
         return _join(df, F.broadcast(lookup), keys, how)
-    salts = _salt_count(df, keys)
+    salts = None if df.isStreaming else _salt_count(df, keys)
     if salts is None:
         return _join(df, lookup.hint("merge"), keys, how)
 

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_of, literal_sql, quoted, text_columns
+from tabwright.functions.columns import array_of, literal_sql, number_columns, quoted, text_columns
 from tabwright.operators.labels import LabelEncoder, Vocabulary, binary_columns
 from tabwright.operators.levels import level_counts, level_report
 from tabwright.operators.one_hot import OneHotEncoder, low_cardinality_columns
 from tabwright.operators.rare_levels import RareMerger, merge_rare_counts
 from tabwright.operators.reshape import melt, name_at, stacked
-from tabwright.operators.roles import CATEGORICAL, ColumnRoles, classify_columns
+from tabwright.operators.roles import (
+    CATEGORICAL,
+    NUMERIC_FROM,
+    ColumnRoles,
+    classify_columns,
+    sketch_distinct,
+)
 from tabwright.operators.steps import Preparation
 from tabwright.plans.datasets import APPLICATION_IDS
-from tabwright.session import checkpointed, spread
+from tabwright.session import checkpointed, concurrently, spread
 from tabwright.sources.tables import load_table
 from tabwright.sources.workspace import Workspace
 
@@ -85,12 +91,23 @@ def consolidate_rare_levels(
 ) -> DataFrame:
     """Merge the loans' text levels under 1% into ``Rare``; write the table and the level report."""
     out, loans = Workspace(spark, output_dir), load_table(spark, data_dir, "applications")
-    roles, total = classify_columns(loans, APPLICATION_IDS), loans.count()
-    counted = [*roles.text, *roles.numeric_but_categorical]
-    counts = checkpointed(level_counts(loans, counted, "target"))
-    merged, _ = out.write_all(
-        merged_applications=RareMerger.of(counts, roles.text, total).transform(spread(loans)),
-        levels_before_and_after=_before_and_after(counts, roles, total),
+    text = text_columns(loans)
+    text_counts, total = concurrently(
+        spark, lambda: checkpointed(level_counts(loans, text, "target")), loans.count
+    )
+    merger = RareMerger.of(text_counts, text, total)
+
+    def write_report() -> None:
+        distinct = sketch_distinct(loans, number_columns(loans, APPLICATION_IDS), NUMERIC_FROM)
+        roles = ColumnRoles.of(loans, distinct | merger.n_levels)
+        number_counts = level_counts(loans, roles.numeric_but_categorical, "target")
+        counts = text_counts.unionByName(checkpointed(number_counts))
+        out.write("levels_before_and_after", _before_and_after(counts, roles, total))
+
+    merged, _ = concurrently(
+        spark,
+        lambda: out.write("merged_applications", merger.transform(spread(loans))),
+        write_report,
     )
     return merged.select("application_id", *map(quoted, text_columns(merged)))
 

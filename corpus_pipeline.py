@@ -2,7 +2,9 @@
 
     spark-submit corpus_pipeline.py --input /data/raw --output /data/corpus
 
-Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``docs``.
+Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the ``COLUMNS`` of the
+documents. Any of them may be null, other columns are dropped, texts are read whole however long,
+and an empty table gives an empty one.
 """
 
 import argparse
@@ -24,31 +26,47 @@ COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language. Texts without a letter or a clear language go."""
+    """Set ``lang`` to the predicted language. Texts without a letter or a clear language go.
+
+    That includes null and empty texts, and all texts if no document has a label to learn from.
+    Repeated rows stay repeated.
+    """
     docs = docs.select(*COLUMNS)
     identified = learn_languages(docs).transform(spread(docs)).where("NOT ambiguous")
     return identified.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that five or more sources share. Documents that had nothing else go."""
+    """Cut the lines that five or more sources share. Documents that had nothing else go.
+
+    A null source does not count. Null and empty texts and repeated rows stay as they are.
+    """
     cleaned = remove_widespread_lines(docs.select(*COLUMNS), min_sites=5)
     with_content = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return with_content.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles agree to 80% or more, keep the smallest id."""
+    """Of documents whose five-word shingles agree to 80% or more, keep the smallest id.
+
+    Rows that share an id become one. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that the sources have their target weights."""
+    """Take each document zero to three times, so that the sources have their target weights.
+
+    Null is a source like any other. Texts without words go, and repeated rows each count.
+    """
     return mix_sources(docs.select(*COLUMNS), cyclic_weights).repeated()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode with merge-dropout. Each ``copy`` of a document gets a segmentation of its own."""
+    """Encode with merge-dropout. Each ``copy`` of a document gets a segmentation of its own.
+
+    Rows with the same id and text are numbered from 1. Null and empty texts have no pieces.
+    """
     copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
     numbered = docs.select("doc_id", "text", copy.alias("copy"))
     return encode_pieces(numbered, key_columns=("doc_id", "copy"))

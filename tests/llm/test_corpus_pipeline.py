@@ -1,10 +1,14 @@
 """The documents here are made up for the tests."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabwright.llm.subwords import decode_pieces
+from tabwright.session import concurrently
 from tabwright.sources.workspace import Workspace
 from tests.llm.support import prose
 from tests.support import assert_rows, table
@@ -62,6 +66,21 @@ def test_a_second_run_skips_the_finished_stages(spark, data_dir, finished):
     assert [len(list(finished.versions(name))) for name, _ in corpus_pipeline.STAGES] == [1] * 5
 
 
+def test_each_stage_has_a_defined_result_for_odd_rows(spark):
+    texts = [(1, prose(0, 50_000)), (None, "abc"), (4, "tied"), (4, "tied"), (5, "tied"), (2, "")]
+    rows = [*((i, text, "aa", "s", 0, 0) for i, text in texts), (3, None, None, None, None, None)]
+    clashing = dict.fromkeys(["ambiguous", "n_removed", "kept", "copies", "copy"], F.lit("x"))
+    docs = table(spark, rows, SCHEMA).withColumns(clashing)
+    with_words, every_row = [1, None, 4, 4, 5], [1, None, 4, 4, 5, 2, 3]
+    expected = with_words, every_row, [1, None, 4, 2, 3], with_words, every_row
+
+    def check(stage, ids: list) -> None:
+        assert_rows([row[:1] for row in stage(spark, docs, "").collect()], zip(ids))
+
+    stages = (stage for _, stage in corpus_pipeline.STAGES)
+    concurrently(spark, *(partial(check, *pair) for pair in zip(stages, expected)))
+
+
 def test_no_documents_give_no_pieces(spark, small_dir, tmp_path):
     empty = pq.read_table(f"{small_dir}/documents.parquet").slice(0, 0)
     pq.write_table(empty, tmp_path / "documents.parquet")

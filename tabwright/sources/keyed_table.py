@@ -12,6 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tabwright.session import checkpointed
 from tabwright.sources import folders
@@ -93,6 +94,9 @@ class KeyedTable:
 
     def _key_ranges(self, rows: DataFrame) -> Column:
         """A filter that passes these rows' keys, and lets Parquet skip the parts far from them."""
+        # Other values, such as timestamps, may not survive the way through Python unchanged.
+        if not isinstance(rows.schema[self.key[0]].dataType, (IntegralType, StringType)):
+            return F.lit(True)
         first = F.col(self.key[0])
         slices = rows.repartitionByRange(KEY_RANGES_PER_LOAD, first).groupBy(F.spark_partition_id())
         ends = slices.agg(F.min(first), F.max(first)).collect()

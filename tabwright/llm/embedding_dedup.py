@@ -1,5 +1,10 @@
-"""Near-duplicate embeddings: lattice cells bring vectors together, and their cosine decides."""
+"""Near-duplicate embeddings: lattice cells bring vectors together, and their cosine decides.
 
+Vectors within half the threshold's angle of one leader are a clique: by the triangle inequality
+all of them are linked, so they are counted and not compared. Only pairs across cliques are.
+"""
+
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,12 +16,14 @@ from pyspark.sql import functions as F
 from tabwright.llm.lattice import LatticeHash
 from tabwright.llm.support.arrays import SetFamily, as_matrix, rows_as_lists
 from tabwright.llm.support.components import connected_components, stars
-from tabwright.llm.support.tiles import map_tiles, neighbourhoods
+from tabwright.llm.support.tiles import map_tiles, neighbourhoods, outsiders_and_all
 from tabwright.llm.support.vectors import usable_vectors, vectors_by_id
 from tabwright.operators.lookup import join_lookup
 from tabwright.sources.scratch import scratch_table
 
 BLOCK_VECTORS = 1024
+# A clique's cosine is raised by this much, so that rounding never lets in a pair that falls short.
+ROUNDING_MARGIN = 1e-12
 FINGERPRINT = "struct(xxhash64(vector), xxhash64(1, vector), size(vector), id IS NULL)"
 
 
@@ -32,8 +39,8 @@ def near_duplicate_vectors(
     Two vectors are linked if the hashing brings them together and their cosine, in double
     precision, is at least ``threshold``. The default hashing is sized for the input, and at any
     size finds over 99% of the pairs right at the threshold. ``component_id`` is the smallest id
-    that links reach, which is ``kept``. Equal vectors are hashed once. Links are counted inside
-    tiles and never listed, but distinct near copies take time in proportion to their links.
+    that links reach, which is ``kept``. Equal vectors are hashed once, and a clique takes linear
+    work. Other links are counted inside tiles and never listed.
 
     Ids are whole numbers, and rows that share one are one row with the least of their vectors. A
     row links with nothing and is kept if it has no id, or if its vector is null, zero, holds a
@@ -48,7 +55,7 @@ def near_duplicate_vectors(
     hashing = hashing or LatticeHash.sized_for(usable.size)
     copies = F.min("id").alias("id"), F.count("*").alias("copies")
     distinct = scratch_table(usable.rows.groupBy("fingerprint", "vector").agg(*copies))
-    found = scratch_table(_compare_in_cells(distinct.drop("fingerprint"), threshold, hashing))
+    found = scratch_table(_find_links(distinct.drop("fingerprint"), threshold, hashing))
     components = connected_components(found.select("id", "root"))
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     classes = (
@@ -66,8 +73,8 @@ def near_duplicate_vectors(
     )
 
 
-def _compare_in_cells(distinct: DataFrame, threshold: float, hashing: LatticeHash) -> DataFrame:
-    """Per tile and linked vector: ``id``, its ``n_links`` there and the ``root`` it reaches."""
+def _find_links(distinct: DataFrame, threshold: float, hashing: LatticeHash) -> DataFrame:
+    """Per vector and clique or tile: ``id``, its ``n_links`` there and the ``root`` it reaches."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,21 +83,54 @@ def _compare_in_cells(distinct: DataFrame, threshold: float, hashing: LatticeHas
 
     cells = scratch_table(distinct.mapInArrow(visit, "id long, cells array<long>"))
     members = neighbourhoods(cells.select("id", F.explode("cells").alias("key")))
+    cliques = scratch_table(_cliques(distinct, members, threshold))
     so_far = F.collect_list("group").over(Window.partitionBy("id").orderBy("group"))
     rows = (
-        members.select("group", "id", so_far.alias("groups_so_far"))
+        outsiders_and_all(members, cliques)
+        .withColumn("groups_so_far", so_far)
         .join(distinct.hint("merge"), "id")
-        .withColumns({"is_left": F.lit(True), "is_right": F.lit(True)})
     )
     schema = "id long, n_links long, root long"
-    return map_tiles(rows, F.lit(1), BLOCK_VECTORS, partial(_count_links, threshold), schema)
+    across = map_tiles(rows, F.lit(1), BLOCK_VECTORS, partial(_count_links, threshold), schema)
+    return across.unionByName(_links_in_cliques(distinct, cliques))
+
+
+def _cliques(distinct: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``component``: the first leader of its groups within half the threshold angle."""
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, leaders: pa.Array) -> pa.Array:
+        return pa.array((_unit_vectors(vectors) * _unit_vectors(leaders)).sum(axis=1))
+
+    placed = members.join(distinct.hint("merge"), "id")
+    leaders = scratch_table(placed.where("group = id").selectExpr("group", "vector AS leader"))
+    return (
+        join_lookup(placed.where("group < id"), leaders, ["group"], spread_by="id", how="inner")
+        .withColumn("cosine", cosine.asNondeterministic()("vector", "leader"))
+        .where(F.col("cosine") >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN)
+        .groupBy("id")
+        .agg(F.min("group").alias("component"))
+    )
+
+
+def _links_in_cliques(distinct: DataFrame, cliques: DataFrame) -> DataFrame:
+    """A vector is linked with all copies of the other vectors in its clique."""
+    labelled = distinct.join(cliques.hint("merge"), "id", "left")
+    labelled = labelled.selectExpr("id", "copies", "coalesce(component, id) AS root")
+    sizes = labelled.groupBy("root").agg(F.sum("copies").alias("size"), F.max("id").alias("last"))
+    sizes = scratch_table(sizes.where("root < last").drop("last"))
+    sized = join_lookup(labelled, sizes, ["root"], spread_by="id", how="inner")
+    return sized.selectExpr("id", "size - copies AS n_links", "root")
 
 
 def _count_links(threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """A pair counts in the first group that holds both, where the smaller id is on the left."""
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    """A pair from different cliques counts once, in the first group that holds both."""
+    names = "id", "copies", "component", "is_left"
+    ids, copies, clique, is_outsider = (tile[name].to_numpy() for name in names)
     units, groups = _unit_vectors(tile["vector"]), SetFamily(tile["groups_so_far"])
-    linked = (units[left] @ units[right].T >= threshold) & (ids[left, None] < ids[right])
+    linked = (units[left] @ units[right].T >= threshold) & (clique[left, None] != clique[right])
+    # Two outsiders meet twice, since each of them is on both sides.
+    linked &= (ids[left, None] < ids[right]) | ~is_outsider[right]
     for row in np.flatnonzero(linked.any(axis=1)):
         partners = np.flatnonzero(linked[row])
         linked[row, partners] = groups.overlaps(left[row], right[partners]) == 1

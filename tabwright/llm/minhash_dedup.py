@@ -30,7 +30,7 @@ from tabwright.llm.support.rows import (
     unpacked,
     whole_number_id,
 )
-from tabwright.llm.support.tiles import map_tiles, neighbourhoods
+from tabwright.llm.support.tiles import map_tiles, neighbourhoods, outsiders_and_all
 from tabwright.operators.lookup import join_lookup
 from tabwright.session import spread
 from tabwright.sources.scratch import scratch_table
@@ -130,7 +130,7 @@ def _link(texts: DataFrame, signatures: DataFrame, likeness: Likeness) -> DataFr
         return map_tiles(rows, weight, BLOCK_SHINGLES, partial(_confirm, likeness), LINKS)
 
     families = connected_components(confirmed(_leaders_and_followers(members)))
-    return connected_components(families.union(confirmed(_outsiders_and_all(members, families))))
+    return connected_components(families.union(confirmed(outsiders_and_all(members, families))))
 
 
 def _leaders_and_followers(members: DataFrame) -> DataFrame:
@@ -142,22 +142,6 @@ def _leaders_and_followers(members: DataFrame) -> DataFrame:
     return scratch_table(sides).selectExpr("group", "id", *roles)
 
 
-def _outsiders_and_all(members: DataFrame, families: DataFrame) -> DataFrame:
-    """In each group of several components, those outside the largest opposite all members."""
-    labelled = join_lookup(members, families, ["id"], spread_by="group")
-    labelled = labelled.selectExpr("group", "id", "coalesce(component, id) AS component")
-    divided = (
-        labelled.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.expr("max_by(component, (count, component)) AS largest"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    sides = join_lookup(labelled, scratch_table(divided), ["group"], spread_by="id", how="inner")
-    roles = "component", "component != largest AS is_left", "true AS is_right"
-    return sides.selectExpr("group", "id", *roles)
-
-
 def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(likeness.signature_length)
     for batch in batches:

@@ -35,6 +35,25 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     return scratch_table(members.agg(F.count("*").alias("n_keys")))
 
 
+def outsiders_and_all(members: DataFrame, families: DataFrame) -> DataFrame:
+    """In each group of several components, those outside the largest opposite all members.
+
+    ``families`` has ``id`` and ``component``; an id that it lacks is its own component.
+    """
+    labelled = join_lookup(members, families, ["id"], spread_by="group")
+    labelled = labelled.selectExpr("group", "id", "coalesce(component, id) AS component")
+    divided = (
+        labelled.groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(F.expr("max_by(component, (count, component)) AS largest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    sides = join_lookup(labelled, scratch_table(divided), ["group"], spread_by="id", how="inner")
+    roles = "component", "component != largest AS is_left", "true AS is_right"
+    return sides.selectExpr("group", "id", *roles)
+
+
 def map_tiles(
     rows: DataFrame,
     weight: Column,

@@ -60,3 +60,27 @@ def test_links_equal_brute_force_with_a_crowd_in_many_tiles(spark, monkeypatch):
     df = table(spark, [(*row, 0) for row in rows + rows[:3]], "n long, v array<double>, id int")
     expected += [(i, 0, i, True) for i in [*range(1, 2 * len(unusable) + 1), None]]
     assert_rows(near_duplicate_vectors(df, id_column="n", vector_column="v"), expected)
+
+
+def test_cliques_and_their_fringes_have_the_links_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 40)
+    random = np.random.default_rng(3)
+    centre = unit(random.normal(size=4))
+    cosines = [0.9999] * 80 + random.uniform(0.93, 1, 120).tolist()
+    units = random.permutation([turned(centre, cosine, random) for cosine in cosines] * 2)
+    linked, ids = units @ units.T >= 0.95, range(len(units))
+    reached = smallest_reachable(ids, np.argwhere(linked).tolist())
+    df = table(spark, enumerate(units.tolist()), "vec_id long, embedding array<double>")
+    expected = [(i, int(linked[i].sum()) - 1, reached[i], reached[i] == i) for i in ids]
+    assert_rows(near_duplicate_vectors(df, hashing=LatticeHash(tables=48)), expected)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    def refuse(*tile) -> None:
+        raise AssertionError("A clique was compared pair by pair")
+
+    monkeypatch.setattr(embedding_dedup, "_count_links", refuse)
+    random = np.random.default_rng(4)
+    crowd = turned(np.tile(unit(random.normal(size=32)), (3000, 1)), 0.999, random)
+    df = table(spark, enumerate(crowd.tolist()), "vec_id long, embedding array<double>")
+    assert_rows(near_duplicate_vectors(df), [(i, 2999, 0, i == 0) for i in range(3000)])

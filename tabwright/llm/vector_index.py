@@ -18,6 +18,8 @@ from tabwright.llm.centroid_graph import CentroidGraph, balanced_centroids, squa
 from tabwright.llm.support.arrays import as_matrix
 from tabwright.llm.support.tiles import map_tiles
 from tabwright.llm.support.vectors import UsableVectors, usable_vectors, vectors_by_id
+from tabwright.operators.lookup import join_lookup
+from tabwright.operators.neighbors.join import FINGERPRINT, with_fingerprint
 from tabwright.sources.scratch import scratch_table
 from tabwright.sources.tables import small_table
 
@@ -92,22 +94,24 @@ class VectorIndex:
         nearest centroid, and more if those hold fewer than ``k``. Without a ratio, up to
         ``trial_queries`` of the queries are answered by brute force, and the least ratio that gives
         them this ``recall`` is taken. Distances are exact doubles, ties go to the smaller id, and
-        a query never finds its own id.
+        a query never finds its own id. So of equal vectors only the first ``k + 1`` can rank, and
+        the others are not compared.
         """
         found = small_table(queries.sparkSession, [], MATCHES)
         dimension = self.graph.centroids.shape[1] if self.graph else 0
         asked = usable_vectors(vectors_by_id(queries, id_column, vector_column), dimension)
         if asked.size:
-            ratio = ratio or self._least_ratio(_sample(asked, trial_queries), k, recall)
+            postings = _without_later_copies(self.postings, k + 1)
+            ratio = ratio or self._least_ratio(postings, _sample(asked, trial_queries), k, recall)
             enough = {"sizes": self.list_sizes, "least": (k + 1) * self.replicas}
             visits = _send_to_lists(asked, partial(self.graph.within_ratio, ratio=ratio, **enough))
             sides = scratch_table(visits).withColumn("is_left", F.lit(True))
-            sides = sides.unionByName(self.postings.withColumn("is_left", F.lit(False)))
+            sides = sides.unionByName(postings.withColumn("is_left", F.lit(False)))
             sides = sides.withColumn("is_right", ~F.col("is_left"))
             found = map_tiles(sides, F.lit(1), BLOCK_VECTORS, partial(_search_tile, k), MATCHES)
         return _best(found, k).select("query_id", "rank", F.col("id").alias(id_column), "distance")
 
-    def _least_ratio(self, trial: pa.Table, k: int, recall: float) -> float:
+    def _least_ratio(self, postings: DataFrame, trial: pa.Table, k: int, recall: float) -> float:
         """The ratio at which the lists in reach hold this share of the trial's true neighbours."""
         query_ids, points = trial["id"].to_numpy(), as_matrix(trial["vector"])
 
@@ -117,7 +121,7 @@ class VectorIndex:
                 ids, vectors = batch["id"].to_numpy(), as_matrix(batch["vector"])
                 yield from _nearest(query_ids, points, ids, vectors, k).to_batches()
 
-        truth = F.broadcast(_best(self.postings.mapInArrow(scan, MATCHES), k))
+        truth = F.broadcast(_best(postings.mapInArrow(scan, MATCHES), k))
         listed = self.postings.join(truth, "id").groupBy("query_id", "id")
         neighbours = listed.agg(F.collect_set("group")).collect()
         distances = np.sqrt(squared_distances(points, self.graph.centroids))
@@ -137,6 +141,16 @@ def _sample(vectors: UsableVectors, size: int) -> pa.Table:
     return likely.orderBy(chance, "id").limit(size).toArrow()
 
 
+def _without_later_copies(postings: DataFrame, kept: int) -> DataFrame:
+    """Each list with the ``kept`` smallest ids of each vector, which Spark finds task by task."""
+    keyed = with_fingerprint(postings, "struct(group, vector)")
+    place = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("id"))
+    ends = keyed.withColumn("place", place).where(F.col("place") == kept)
+    ends = scratch_table(ends.selectExpr(*FINGERPRINT, "id AS last"))
+    marked = join_lookup(keyed, ends, FINGERPRINT, spread_by="id")
+    return marked.where("last IS NULL OR id <= last").select(*postings.columns)
+
+
 def _send_to_lists(
     vectors: UsableVectors, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:

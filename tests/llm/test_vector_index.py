@@ -86,3 +86,16 @@ def test_unusable_and_repeated_rows_take_no_part(spark):
     df = table(spark, [(*row, "x") for row in rows], "n int, v array<float>, group string")
     found = VectorIndex.build(df, "n", "v").search(df, id_column="n", vector_column="v")
     assert_rows(found, exact_neighbours(usable, usable, 10))
+
+
+def test_only_the_first_copies_of_a_vector_are_compared(spark, monkeypatch, index, vectors):
+    search_tile, hot = vector_index._search_tile, [1009.0] * 8
+
+    def search_few(k, tile, queries, listed):
+        assert tile["vector"].take(listed).to_pylist().count(hot) <= k + 1
+        return search_tile(k, tile, queries, listed)
+
+    monkeypatch.setattr(vector_index, "_search_tile", search_few)
+    copies = [(i, vector) for i, vector in vectors.items() if vector == hot]
+    expected = exact_neighbours(vectors, dict(copies), 10)
+    assert_rows(index.search(table(spark, copies, SCHEMA)), expected)

@@ -1,14 +1,16 @@
 """The main text of web pages: what remains when the text that a host repeats is taken away.
 
 The pages of a host are one stream of tokens, in which a suffix array finds the long runs that
-stand on several pages. A large host is cut into shards of bounded size. A run that is frequent on
-the host is as frequent in at least one shard (Savasere et al., VLDB 1995), so the shards propose
-runs and then all count them, and the result is the same as without shards.
+stand on several pages. A large host is cut into shards of bounded size. Each proposes the runs
+that are nearly frequent enough in it, which limits how often any run can have gone unreported (Cao
+and Wang, PODC 2004). All shards then count the few runs that can still be frequent on the host, so
+the result is the same as without shards.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -43,11 +45,15 @@ from tabwright.sources.scratch import scratch_table
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int64()) | {"text": pa.string()}))
 RESULT = pa.struct({"text": pa.string(), "repeated_chars": pa.int64()})
+RUN_COUNTS = "host long, shards long, run long, n_pages long"
 # Tokens for the two ends of a block. Blocks hold no such white space.
 BLOCK_START, BLOCK_END = "\t", "\n"
 
 # A shard gets so many pages, however long, that it proposes only runs seen about this often in it.
 MIN_SIGHTINGS_PER_SHARD = 4
+# Shards propose a run from this share of the frequency needed, so a repeated run has over a fifth
+# of the pages it needs reported. However large the host, such runs fill ``5 / min_share`` pages.
+PROPOSAL_SHARE = Fraction(4, 5)
 
 NEARLY_ALL_SHARE, NEARLY_ALL_MIN_PAGES = 0.8, 4
 # A block is spread as far as this share of its tokens is.
@@ -108,11 +114,9 @@ def extract_main_text(
     # All three passes read this one shuffle.
     shards = rows.mapInArrow(_parse, schema).repartition("host", "shard").groupBy("host", "shard")
 
-    runs = "host long, shards long, run long"
-    proposed = shards.applyInArrow(lambda shard: _propose(repetition, shard), runs).distinct()
     counts = (
-        shards.cogroup(_for_each_shard(proposed))
-        .applyInArrow(lambda shard, own: _count(repetition, shard, own), f"{runs}, n_pages long")
+        shards.cogroup(_for_each_shard(_candidate_runs(shards, repetition)))
+        .applyInArrow(lambda shard, own: _count(repetition, shard, own), RUN_COUNTS)
         .groupBy("host", "shards", "run")
         .agg(F.sum("n_pages").alias("n_pages"))
     )
@@ -166,6 +170,23 @@ class _Stream:
         starts = np.flatnonzero((which >= 0) & (self.pages >= 0))
         return starts, which[starts]
 
+    def count(self, runs: pa.Table) -> pa.Table:
+        """The rows whose ``run`` occurs, with the ``n_pages`` that hold it."""
+        starts, which = self.find(runs["run"])
+        n_pages = count_pages(which, self.pages[starts], len(runs))
+        return runs.append_column("n_pages", pa.array(n_pages)).filter(pa.array(n_pages > 0))
+
+
+def _candidate_runs(shards: GroupedData, repetition: Repetition) -> DataFrame:
+    """The runs that are reported on so many pages that they may be repeated on their host."""
+    return (
+        shards.applyInArrow(lambda shard: _propose(repetition, shard), f"{RUN_COUNTS}, least long")
+        .groupBy("host", "shards", "run")
+        .agg(F.expr("sum(n_pages) >= max(least) AS is_possible"))
+        .where("is_possible")
+        .drop("is_possible")
+    )
+
 
 def _for_each_shard(runs: DataFrame) -> GroupedData:
     """The runs are few, so they are shared among all cores before they are multiplied."""
@@ -181,22 +202,20 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _propose(repetition: Repetition, shard: pa.Table) -> pa.Table:
-    """The runs that are as frequent in this shard as a repeated run is on the whole host."""
+    """This shard's frequent runs, their pages, and the ``least`` that all shards must report."""
     stream = _Stream(shard, repetition.run_tokens)
     on_host = repetition.pages_needed(stream.host_pages)[0]
-    needed = math.ceil(on_host * stream.n_pages / stream.host_pages)
+    unreported = on_host * (PROPOSAL_SHARE if stream.n_pages < stream.host_pages else Fraction(1))
+    needed = math.ceil(unreported * stream.n_pages / stream.host_pages)
     runs = stream.runs[shared_runs(stream.codes, stream.pages, repetition.run_tokens, needed)]
     host = shard.select(["host", "shards"]).take(np.zeros(len(runs), int))
-    return host.append_column("run", pa.array(runs))
+    counted = stream.count(host.append_column("run", pa.array(runs)))
+    return counted.append_column("least", pa.repeat(math.ceil(on_host - unreported), len(counted)))
 
 
 def _count(repetition: Repetition, shard: pa.Table, proposed: pa.Table) -> pa.Table:
     """On how many pages of this shard each proposed run stands."""
-    stream = _Stream(shard, repetition.run_tokens)
-    starts, which = stream.find(proposed["run"])
-    n_pages = count_pages(which, stream.pages[starts], len(proposed))
-    counted = proposed.drop_columns("shard").append_column("n_pages", pa.array(n_pages))
-    return counted.filter(pa.array(n_pages > 0))
+    return _Stream(shard, repetition.run_tokens).count(proposed.drop_columns("shard"))
 
 
 def _keep(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> pa.Table:

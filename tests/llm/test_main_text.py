@@ -98,3 +98,31 @@ def test_odd_rows_each_get_a_result(spark):
     pages = table(spark, [(*row[:3], "x", 1) for row in cases], f"{SCHEMA}, text string, host int")
     found = extract_main_text(pages).drop("repeated_chars")
     assert_rows(found, [(i, url, text, len(text)) for i, url, _, text in cases])
+
+
+def test_runs_at_the_threshold_are_counted_alike_with_and_without_shards(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "MIN_SIGHTINGS_PER_SHARD", 2)
+    random, repetition = np.random.default_rng(0), main_text.Repetition(min_share=0.1)
+    holders = {prose(n, 10): random.choice(300, n, replace=False) for n in range(2, 60)}
+    rows, expected = [], []
+    for i in range(300):
+        teasers = [teaser for teaser, own in holders.items() if i in own]
+        menu = paragraphs([text for teaser in teasers for text in (teaser, f"page{i}")])
+        rows.append((i, f"https://big.example/{i}", f"<nav>{menu}</nav><p>{prose(1000 + i, 20)}"))
+        expected.append((i, sum(len(teaser) for teaser in teasers if len(holders[teaser]) >= 30)))
+    for shard_bytes in (10**7, 1000):
+        found = extract_main_text(table(spark, rows, SCHEMA), repetition, shard_bytes)
+        assert_rows(found.select("page_id", "repeated_chars"), expected)
+
+
+def test_a_run_that_is_frequent_in_one_shard_only_is_not_sent_to_the_others(spark):
+    rows = [
+        (1, 30, i // 4, 120, i, page_blocks(paragraphs([TOP, str(i), prose(100 + i // 4, 20)])))
+        for i in range(120)
+    ]
+    blocks = "blocks array<struct<text string, role long, kind long, start long, end long>>"
+    schema = f"host long, shards long, shard long, host_pages long, page long, {blocks}"
+    shards = spark.createDataFrame(rows, schema).groupBy("host", "shard")
+    candidates = main_text._candidate_runs(shards, main_text.Repetition(min_share=0.5))
+    # The words of TOP, its two ends and the start of the next block hold eight runs of eight.
+    assert candidates.count() == 8

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.operators import density, impute, score_cuts
 from tabwright.operators.neighbors import calibration, cell_search, join, tasks
@@ -77,14 +78,27 @@ def test_no_task_exceeds_a_cell_when_few_cells_are_allowed(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("key", ["id + 0.5D", "format_string('é%03d', id)"])
-def test_fractional_and_text_ids_are_scored_but_refused_for_fills(spark, key):
+def test_fractional_and_text_ids_are_scored(spark, key):
     df = spark.range(50).selectExpr(f"{key} AS key", "IF(id = 7, 1e4, sqrt(id DIV 2)) AS x")
     keys, values = zip(*df.collect())
     expected = brute_force.outlier_factors(np.arange(50), np.array(values)[:, None], 3)
     scores = density.local_outlier_factor(df, "key", ["x"], k=3)
     assert_rows(scores.drop("label"), zip(keys, expected.tolist()))
-    with pytest.raises(ValueError, match="whole numbers"):
-        impute.neighbor_fills(df, "key", ["x"], ["x"])
+
+
+@pytest.mark.parametrize("key", ["key + 0.5D", "format_string('é%03d', key)"])
+def test_fills_and_donors_keep_fractional_and_text_ids(spark, key):
+    random, ids = np.random.default_rng(6), np.arange(60)
+    values = random.integers(0, 4, (len(ids), len(FEATURES))).astype(float)
+    values[random.random(values.shape) < 0.2] = values[9] = NAN
+    numbered = points_table(spark, ids, values)
+    keys = dict(numbered.selectExpr("key", key).collect())
+    expected = [
+        (keys[row], name, fill, [keys[donor] for donor in donors])
+        for row, name, fill, donors in brute_force.neighbor_fills(ids, values, FEATURES, 5)
+    ]
+    df = numbered.withColumn("key", F.expr(key))
+    assert_rows(impute.neighbor_fills(df, "key", FEATURES, FEATURES), expected)
 
 
 def test_estimates_do_not_depend_on_the_number_of_cores(spark, monkeypatch):

@@ -17,7 +17,10 @@ OUTSIDE_FACTOR, OUTSIDE_CHARS = 4, 500
 
 
 class JudgedBlock(NamedTuple):
-    """A block with its spread, and the spread of each of its words."""
+    """A block with its spread, and the spread of each of its words and the pages that repeat it.
+
+    Neighbours are in one ``passage`` if the run that leads from one into the other is repeated.
+    """
 
     text: str
     role: int
@@ -26,6 +29,8 @@ class JudgedBlock(NamedTuple):
     end: int
     spread: int
     word_spreads: np.ndarray
+    word_pages: np.ndarray
+    passage: int
 
 
 def main_text_of(blocks: list[JudgedBlock]) -> tuple[str, int]:
@@ -50,14 +55,40 @@ def _unmarked_article(blocks: list[JudgedBlock]) -> list[JudgedBlock]:
     Text on some pages counts half, since it may be a copied article. What follows in smaller
     elements of other kinds is taken for readers' comments.
     """
-    own_chars = Counter()
-    for block in blocks:
-        own_chars[block.start] += len(block.text) * (1 if block.spread == UNIQUE else 0.5)
+    own_chars = _own_chars(blocks, [block.spread == UNIQUE for block in blocks])
     home = max(own_chars, key=own_chars.get)
     home_chars = sum(len(block.text) for block in blocks if block.start == home)
+    is_own = _unique_or_copied_along(blocks, home, home_chars)
+    own_chars = _own_chars(blocks, is_own)
     kinds = {block.kind for block in blocks if 2 * own_chars[block.start] >= home_chars}
     end = max(block.end for block in blocks if block.kind in kinds)
-    return [b for b in blocks if b.start == home or (b.spread == UNIQUE and b.start < end)]
+    return [b for b, own in zip(blocks, is_own) if b.start == home or (own and b.start < end)]
+
+
+def _own_chars(blocks: list[JudgedBlock], is_own: list[bool]) -> Counter:
+    chars = Counter()
+    for block, own in zip(blocks, is_own):
+        chars[block.start] += len(block.text) * (1 if own else 0.5)
+    return chars
+
+
+def _unique_or_copied_along(blocks: list[JudgedBlock], home: int, home_chars: int) -> list[bool]:
+    """Which blocks are the page's own, counting the other parts of a copied article.
+
+    Such parts are on no more pages than ``home``, and in a passage with it or of half its length.
+    """
+    longest = max((b for b in blocks if b.start == home), key=lambda block: len(block.text))
+    if longest.spread == UNIQUE:
+        return [block.spread == UNIQUE for block in blocks]
+    copies = np.median(longest.word_pages)
+    is_rare = [np.median(block.word_pages) <= copies for block in blocks]
+    passage_chars = Counter({longest.passage: home_chars})
+    for block in compress(blocks, is_rare):
+        passage_chars[block.passage] += len(block.text)
+    return [
+        block.spread == UNIQUE or (rare and 2 * passage_chars[block.passage] >= home_chars)
+        for block, rare in zip(blocks, is_rare)
+    ]
 
 
 def _marked(blocks: list[JudgedBlock], role: int) -> list[JudgedBlock]:

@@ -1,16 +1,17 @@
 """The main text of web pages: what remains when the text that a host repeats is taken away.
 
 The pages of a host are one stream of tokens, in which a suffix array finds the long runs that
-stand on several pages. A large host is cut into shards of bounded size. Each proposes the runs
-that are nearly frequent enough in it, which limits how often any run can have gone unreported (Cao
-and Wang, PODC 2004). All shards then count the few runs that can still be frequent on the host, so
-the result is the same as without shards.
+stand on several pages. A large host is cut into shards of bounded size, which add up the pages of
+all their runs. They do so first by a short prefix of each run's hash, which is cheap to send and
+can only count too many, and then by the whole hash for the runs that this leaves possible. So the
+result is the same as without shards.
 """
 
+import json
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tabwright.functions.columns import column
 from tabwright.llm.block_choice import (
@@ -29,31 +29,34 @@ from tabwright.llm.block_choice import (
     main_text_of,
 )
 from tabwright.llm.html_blocks import Block, page_blocks
+from tabwright.llm.shard_counts import (
+    NO_PARCELS,
+    PARCELS,
+    Counts,
+    from_parcels,
+    host_totals,
+    to_parcels,
+)
 from tabwright.llm.suffix_array import count_pages, shared_runs
 from tabwright.llm.support.arrays import (
     encode_words,
     flatten,
+    offsets_of,
     sums_between,
     text_chunks,
     window_hashes,
 )
 from tabwright.llm.support.rows import text_or_empty
 from tabwright.operators.lookup import join_lookup
-from tabwright.session import parallelism
 from tabwright.sources.scratch import scratch_table
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int64()) | {"text": pa.string()}))
 RESULT = pa.struct({"text": pa.string(), "repeated_chars": pa.int64()})
-RUN_COUNTS = "host long, shards long, run long, n_pages long"
 # Tokens for the two ends of a block. Blocks hold no such white space.
 BLOCK_START, BLOCK_END = "\t", "\n"
 
-# A shard gets so many pages, however long, that it proposes only runs seen about this often in it.
-MIN_SIGHTINGS_PER_SHARD = 4
-# Shards propose a run from this share of the frequency needed, so a repeated run has over a fifth
-# of the pages it needs reported. However large the host, such runs fill ``5 / min_share`` pages.
-PROPOSAL_SHARE = Fraction(4, 5)
+# Hash prefixes have this many bits more than the host's size in bytes, so that few runs share one.
+SPARE_PREFIX_BITS = 2
 
 NEARLY_ALL_SHARE, NEARLY_ALL_MIN_PAGES = 0.8, 4
 # A block is spread as far as this share of its tokens is.
@@ -62,18 +65,17 @@ COVERED_SHARE = 0.7
 
 @dataclass(frozen=True)
 class Repetition:
-    """A run of ``run_tokens`` is repeated from ``min_pages`` and ``min_share`` of a host's pages.
+    """A run of ``run_tokens`` is repeated from ``min_pages`` distinct pages of a host of any size.
 
     Tokens are words and the starts and ends of blocks.
     """
 
     run_tokens: int = 8
     min_pages: int = 2
-    min_share: float = 0.02
 
     def pages_needed(self, host_pages: int) -> list[int]:
         """The least pages of a host for a run to be on some, most and nearly all of them."""
-        some = max(self.min_pages, math.ceil(self.min_share * host_pages))
+        some = self.min_pages
         nearly_all = max(NEARLY_ALL_MIN_PAGES, math.ceil(NEARLY_ALL_SHARE * host_pages))
         return [some, max(some, host_pages // 2 + 1), max(some, nearly_all)]
 
@@ -108,19 +110,14 @@ def extract_main_text(
     ).withColumn("page", F.xxhash64("id", "url", "html"))
     host = F.lower(F.regexp_extract("url", HOST, 1))
     rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(F.col("page")))
-    rows = join_lookup(rows, _large_hosts(rows, repetition, shard_bytes), ["host"], "page")
+    rows = join_lookup(rows, _large_hosts(rows, shard_bytes), ["host"], "page")
     rows = rows.fillna({"shards": 1}).withColumn("shard", F.pmod("page", "shards"))
-    schema = f"{rows.drop('html').schema.toDDL()}, blocks {from_arrow_type(BLOCKS).simpleString()}"
+    schema = f"{rows.drop('html').schema.toDDL()}, blocks binary"
     # All three passes read this one shuffle.
     shards = rows.mapInArrow(_parse, schema).repartition("host", "shard").groupBy("host", "shard")
 
-    counts = (
-        shards.cogroup(_for_each_shard(_candidate_runs(shards, repetition)))
-        .applyInArrow(lambda shard, own: _count(repetition, shard, own), RUN_COUNTS)
-        .groupBy("host", "shards", "run")
-        .agg(F.sum("n_pages").alias("n_pages"))
-    )
-    kept = shards.cogroup(_for_each_shard(counts)).applyInArrow(
+    repeated = _repeated_runs(shards, repetition, shard_bytes)
+    kept = shards.cogroup(repeated.groupBy("host", "shard")).applyInArrow(
         lambda shard, own: _keep(repetition, shard, own),
         f"{rows.select('id', 'url').schema.toDDL()}, text string, repeated_chars long",
     )
@@ -133,15 +130,14 @@ def extract_main_text(
     )
 
 
-def _large_hosts(rows: DataFrame, repetition: Repetition, shard_bytes: int) -> DataFrame:
+def _large_hosts(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """The hosts that need several ``shards``, with the number of their distinct pages."""
-    by_bytes = F.sum("bytes") / shard_bytes + 1
-    by_pages = F.count("*") * repetition.min_share / MIN_SIGHTINGS_PER_SHARD
+    shards = F.least(F.floor(F.sum("bytes") / shard_bytes) + 1, F.count("*"))
     return scratch_table(
         rows.select("host", "page", F.octet_length("html").alias("bytes"))
         .distinct()
         .groupBy("host")
-        .agg(F.count("*").alias("host_pages"), F.floor(F.least(by_bytes, by_pages)).alias("shards"))
+        .agg(F.count("*").alias("host_pages"), shards.alias("shards"))
         .where("shards > 1")
     )
 
@@ -150,97 +146,118 @@ class _Stream:
     """The pages of a shard as one stream of tokens, with the run that starts at each token."""
 
     def __init__(self, shard: pa.Table, run_tokens: int):
-        self.blocks, self.page_offsets = flatten(shard["blocks"])
-        texts = self.blocks.field("text").cast(pa.string())
+        pages = [json.loads(zlib.decompress(page)) for page in shard["blocks"].to_pylist()]
+        self.blocks = [Block(*block) for page in pages for block in page]
+        self.page_offsets = offsets_of([len(page) for page in pages])
+        self.run_tokens = run_tokens
+        texts = pa.array([block.text for block in self.blocks], pa.string())
         marked = pc.binary_join_element_wise(BLOCK_START, texts, BLOCK_END, " ")
         tokens, self.block_offsets = flatten(pc.split_pattern(marked, " "))
         self.codes, hashes = encode_words(tokens)
-        self.runs = window_hashes(np.pad(hashes, (0, run_tokens - 1)), run_tokens).view(np.int64)
+        self.runs = window_hashes(np.pad(hashes, (0, run_tokens - 1)), run_tokens)
 
         distinct, numbers = np.unique(shard["page"].to_numpy(), return_inverse=True)
         bounds = self.block_offsets[self.page_offsets]
         fits = np.arange(len(hashes)) + run_tokens <= np.repeat(bounds[1:], np.diff(bounds))
         self.pages = np.where(fits, np.repeat(numbers, np.diff(bounds)), -1)
-        self.n_pages = len(distinct)
-        self.host_pages = pc.max(shard["host_pages"]).as_py() or self.n_pages
+        self.host_pages = pc.max(shard["host_pages"]).as_py() or len(distinct)
 
-    def find(self, runs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where any of the runs start, and which of them."""
-        which = pc.index_in(self.runs, runs.combine_chunks()).fill_null(-1).to_numpy()
+        which = pc.index_in(self.runs, pa.array(runs)).fill_null(-1).to_numpy()
         starts = np.flatnonzero((which >= 0) & (self.pages >= 0))
         return starts, which[starts]
 
-    def count(self, runs: pa.Table) -> pa.Table:
-        """The rows whose ``run`` occurs, with the ``n_pages`` that hold it."""
-        starts, which = self.find(runs["run"])
-        n_pages = count_pages(which, self.pages[starts], len(runs))
-        return runs.append_column("n_pages", pa.array(n_pages)).filter(pa.array(n_pages > 0))
-
-
-def _candidate_runs(shards: GroupedData, repetition: Repetition) -> DataFrame:
-    """The runs that are reported on so many pages that they may be repeated on their host."""
-    return (
-        shards.applyInArrow(lambda shard: _propose(repetition, shard), f"{RUN_COUNTS}, least long")
-        .groupBy("host", "shards", "run")
-        .agg(F.expr("sum(n_pages) >= max(least) AS is_possible"))
-        .where("is_possible")
-        .drop("is_possible")
-    )
+    def count(self, runs: np.ndarray) -> Counts:
+        """On how many pages of the shard each of the runs stands."""
+        starts, which = self.find(runs)
+        return Counts(runs, count_pages(which, self.pages[starts], len(runs)))
 
+    def shared(self, min_pages: int) -> Counts:
+        """The runs that stand on at least so many pages of the shard."""
+        starts = shared_runs(self.codes, self.pages, self.run_tokens, min_pages)
+        return self.count(self.runs[starts])
 
-def _for_each_shard(runs: DataFrame) -> GroupedData:
-    """The runs are few, so they are shared among all cores before they are multiplied."""
-    runs = runs.repartition(parallelism(runs.sparkSession), "host", "run")
-    every_shard = F.expr("explode(sequence(0, shards - 1))")
-    return runs.withColumn("shard", every_shard).groupBy("host", "shard")
+
+def _repeated_runs(shards: GroupedData, repetition: Repetition, shard_bytes: int) -> DataFrame:
+    """For each shard of a large host, parcels of those of its runs that the host repeats."""
+    prefixes = shards.applyInArrow(lambda shard: _propose(repetition, shard_bytes, shard), PARCELS)
+    possible = host_totals(prefixes, repetition.min_pages)
+    runs = shards.cogroup(possible.groupBy("host", "shard")).applyInArrow(
+        lambda shard, own: _count(repetition, shard_bytes, shard, own), PARCELS
+    )
+    return host_totals(runs, repetition.min_pages)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[chunk] for batch in batches for chunk in text_chunks(batch["html"])):
-        blocks = pa.array([page_blocks(page) for page in part["html"].to_pylist()], BLOCKS)
+        blocks = pa.array(map(_packed_blocks, part["html"].to_pylist()), pa.binary())
         yield part.drop_columns("html").append_column("blocks", blocks)
 
 
-def _propose(repetition: Repetition, shard: pa.Table) -> pa.Table:
-    """This shard's frequent runs, their pages, and the ``least`` that all shards must report."""
-    stream = _Stream(shard, repetition.run_tokens)
-    on_host = repetition.pages_needed(stream.host_pages)[0]
-    unreported = on_host * (PROPOSAL_SHARE if stream.n_pages < stream.host_pages else Fraction(1))
-    needed = math.ceil(unreported * stream.n_pages / stream.host_pages)
-    runs = stream.runs[shared_runs(stream.codes, stream.pages, repetition.run_tokens, needed)]
-    host = shard.select(["host", "shards"]).take(np.zeros(len(runs), int))
-    counted = stream.count(host.append_column("run", pa.array(runs)))
-    return counted.append_column("least", pa.repeat(math.ceil(on_host - unreported), len(counted)))
+def _packed_blocks(page: str) -> bytes:
+    """The page's blocks, compressed because they are most of what is shuffled."""
+    return zlib.compress(json.dumps(page_blocks(page), ensure_ascii=False).encode())
+
 
+def _is_whole_host(shard: pa.Table) -> bool:
+    return shard["shards"][0].as_py() == 1
 
-def _count(repetition: Repetition, shard: pa.Table, proposed: pa.Table) -> pa.Table:
-    """On how many pages of this shard each proposed run stands."""
-    return _Stream(shard, repetition.run_tokens).count(proposed.drop_columns("shard"))
+
+def _prefix_bits(shard: pa.Table, shard_bytes: int) -> int:
+    return (shard["shards"][0].as_py() * shard_bytes).bit_length() + SPARE_PREFIX_BITS
+
+
+def _propose(repetition: Repetition, shard_bytes: int, shard: pa.Table) -> pa.Table:
+    """The pages of every run in this shard, by the prefix of its hash."""
+    if _is_whole_host(shard):
+        return NO_PARCELS
+    runs, n_pages = _Stream(shard, repetition.run_tokens).shared(min_pages=1)
+    bits = _prefix_bits(shard, shard_bytes)
+    return to_parcels(shard, Counts(runs >> (64 - bits), n_pages), bits)
+
+
+def _count(
+    repetition: Repetition, shard_bytes: int, shard: pa.Table, possible: pa.Table
+) -> pa.Table:
+    """The pages of each run in this shard whose prefix is frequent enough on the host."""
+    if not len(possible):
+        return NO_PARCELS
+    stream = _Stream(shard, repetition.run_tokens)
+    prefixes = stream.runs >> (64 - _prefix_bits(shard, shard_bytes))
+    runs = pc.filter(stream.runs, pc.is_in(prefixes, pa.array(from_parcels(possible).hashes)))
+    return to_parcels(shard, stream.count(runs.unique().to_numpy()))
 
 
-def _keep(repetition: Repetition, shard: pa.Table, counts: pa.Table) -> pa.Table:
+def _keep(repetition: Repetition, shard: pa.Table, repeated: pa.Table) -> pa.Table:
     """The main text of each page in the shard."""
-    pages = _judged_pages(repetition, shard, counts) if len(shard) else []
+    pages = _judged_pages(repetition, shard, repeated)
     results = pa.array(map(main_text_of, pages), RESULT).flatten()
     return pa.table([shard["id"], shard["url"], *results], ["id", "url", *RESULT.names])
 
 
 def _judged_pages(
-    repetition: Repetition, shard: pa.Table, counts: pa.Table
+    repetition: Repetition, shard: pa.Table, repeated: pa.Table
 ) -> list[list[JudgedBlock]]:
     """Cover the shard's tokens with the host's repeated runs, and list each page's blocks."""
     stream = _Stream(shard, repetition.run_tokens)
-    starts, which = stream.find(counts["run"])
     steps = repetition.pages_needed(stream.host_pages)
-    run_spreads = np.searchsorted(steps, counts["n_pages"].to_numpy(), side="right")[which]
-    spreads, offsets = np.zeros(len(stream.runs), np.int8), stream.block_offsets
+    runs, n_pages = stream.shared(steps[0]) if _is_whole_host(shard) else from_parcels(repeated)
+    starts, which = stream.find(runs)
+    run_pages = n_pages[which]
+    token_pages, offsets = np.zeros(len(stream.runs), np.int64), stream.block_offsets
     for shift in range(repetition.run_tokens):
-        spreads[starts + shift] = np.maximum(spreads[starts + shift], run_spreads)
+        token_pages[starts + shift] = np.maximum(token_pages[starts + shift], run_pages)
+    spreads = np.searchsorted(steps, token_pages, side="right")
     block_spreads = sum(
         sums_between(spreads >= spread, offsets) >= COVERED_SHARE * np.diff(offsets)
         for spread in (SOME_PAGES, MOST_PAGES, NEARLY_ALL_PAGES)
     )
-    fields = (field.to_pylist() for field in stream.blocks.flatten())
-    words = (spreads[start + 1 : end - 1] for start, end in pairwise(offsets.tolist()))
-    blocks = list(map(JudgedBlock, *fields, block_spreads.tolist(), words))
+    passages = np.cumsum(~np.isin(offsets[:-1] - repetition.run_tokens // 2, starts))
+    words = (slice(start + 1, end - 1) for start, end in pairwise(offsets.tolist()))
+    judged = zip(stream.blocks, block_spreads.tolist(), words, passages.tolist())
+    blocks = [
+        JudgedBlock(*block, spread, spreads[own], token_pages[own], passage)
+        for block, spread, own, passage in judged
+    ]
     return [blocks[start:end] for start, end in pairwise(stream.page_offsets.tolist())]

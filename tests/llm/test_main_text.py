@@ -1,6 +1,7 @@
 """The pages here, the broken ones included, are made up for the tests."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from tabwright.llm import main_text
 from tabwright.llm.html_blocks import FURNITURE, page_blocks
 from tabwright.llm.main_text import extract_main_text
+from tabwright.llm.shard_counts import from_parcels
 from tabwright.llm.suffix_array import shared_runs, suffix_array
 from tests.llm.support import prose
 from tests.support import assert_rows, table
@@ -57,8 +59,7 @@ def test_blocks_hold_the_visible_text(page, expected):
 
 
 @pytest.mark.parametrize("shard_bytes", [10**7, 3000])
-def test_repetition_finds_the_article_however_the_host_is_sharded(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(main_text, "MIN_SIGHTINGS_PER_SHARD", 0.01)
+def test_repetition_finds_the_article_however_the_host_is_sharded(spark, shard_bytes):
     articles = [[prose(100 + i, 40), prose(200 + i, 2), prose(300 + i, 30)] for i in range(40)]
     articles[1][1] = articles[2][1] = QUOTATION
     articles[3] = articles[4]
@@ -86,6 +87,40 @@ def test_repetition_finds_the_article_however_the_host_is_sharded(spark, monkeyp
     assert_rows(found.selectExpr("page_id", "text", "repeated_chars > 0"), expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [10**7, 10_000])
+def test_a_teaser_on_two_pages_goes_on_a_host_of_any_size(spark, shard_bytes):
+    rows, expected = [], []
+    for host_pages in (20, 400):
+        for i in range(host_pages):
+            teaser, lead, body = prose(1000 + i // 2, 15), prose(2000 + i, 15), prose(3000 + i, 60)
+            url = f"https://of{host_pages}.example/{i}"
+            rows.append((i, url, "".join(f"<div>{part}</div>" for part in (teaser, lead, body))))
+            expected.append((url, f"{lead}\n\n{body}", len(teaser)))
+    found = extract_main_text(table(spark, rows, SCHEMA), shard_bytes=shard_bytes)
+    assert_rows(found.select("url", "text", "repeated_chars"), expected)
+
+
+@pytest.mark.parametrize("shard_bytes", [10**7, 50_000])
+def test_a_copied_article_keeps_all_its_sections_on_a_large_host(spark, shard_bytes):
+    rows, expected = [], []
+    for i in range(400):
+        texts = [prose(1000 * n_words + i // 2, n_words) for n_words in (5, 60, 40, 10)]
+        parts = [f"<section>{text}</section>" for text in (prose(50 + i // 40, 15), *texts)]
+        parts.insert(3, f"<aside>{prose(500 + i, 10)}</aside>" if i < 200 else "")
+        rows.append((i, f"https://big.example/{i}", "".join(parts)))
+        expected.append((i, "\n\n".join(texts)))
+    found = extract_main_text(table(spark, rows, SCHEMA), shard_bytes=shard_bytes)
+    assert_rows(found.select("page_id", "text"), expected)
+
+
+def test_shards_without_runs_and_repeated_rows_repeat_nothing(spark):
+    texts = [""] * 20 + ["short", TOP]
+    rows = [(i, "https://big.example", f"<p>{text}</p>") for i, text in enumerate(texts)] * 2
+    found = extract_main_text(table(spark, rows, SCHEMA), shard_bytes=10)
+    expected = [(i, text, 0) for i, text in enumerate(texts)] * 2
+    assert_rows(found.select("page_id", "text", "repeated_chars"), expected)
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = prose(4, 100_000)
     cases = [
@@ -100,9 +135,8 @@ def test_odd_rows_each_get_a_result(spark):
     assert_rows(found, [(i, url, text, len(text)) for i, url, _, text in cases])
 
 
-def test_runs_at_the_threshold_are_counted_alike_with_and_without_shards(spark, monkeypatch):
-    monkeypatch.setattr(main_text, "MIN_SIGHTINGS_PER_SHARD", 2)
-    random, repetition = np.random.default_rng(0), main_text.Repetition(min_share=0.1)
+def test_runs_at_the_threshold_are_counted_alike_with_and_without_shards(spark):
+    random, repetition = np.random.default_rng(0), main_text.Repetition(min_pages=30)
     holders = {prose(n, 10): random.choice(300, n, replace=False) for n in range(2, 60)}
     rows, expected = [], []
     for i in range(300):
@@ -115,14 +149,18 @@ def test_runs_at_the_threshold_are_counted_alike_with_and_without_shards(spark,
         assert_rows(found.select("page_id", "repeated_chars"), expected)
 
 
-def test_a_run_that_is_frequent_in_one_shard_only_is_not_sent_to_the_others(spark):
-    rows = [
-        (1, 30, i // 4, 120, i, page_blocks(paragraphs([TOP, str(i), prose(100 + i // 4, 20)])))
-        for i in range(120)
-    ]
-    blocks = "blocks array<struct<text string, role long, kind long, start long, end long>>"
-    schema = f"host long, shards long, shard long, host_pages long, page long, {blocks}"
+# One byte a shard makes the prefixes so short that nearly every run shares its own with another.
+@pytest.mark.parametrize("shard_bytes", [10**7, 1])
+def test_a_run_that_is_frequent_in_one_shard_only_is_not_sent_to_the_others(spark, shard_bytes):
+    pages = [paragraphs([TOP, str(i), prose(100 + i // 4, 20)]) for i in range(120)]
+    rows = [(1, 30, i // 4, 120, i, main_text._packed_blocks(page)) for i, page in enumerate(pages)]
+    schema = "host long, shards long, shard long, host_pages long, page long, blocks binary"
     shards = spark.createDataFrame(rows, schema).groupBy("host", "shard")
-    candidates = main_text._candidate_runs(shards, main_text.Repetition(min_share=0.5))
     # The words of TOP, its two ends and the start of the next block hold eight runs of eight.
-    assert candidates.count() == 8
+    # A shard's own twenty words, their two ends and the end of the block before hold sixteen.
+    for min_pages, expected in [(60, [120] * 8), (2, [4] * 16 + [120] * 8)]:
+        repetition = main_text.Repetition(min_pages=min_pages)
+        parcels = main_text._repeated_runs(shards, repetition, shard_bytes).toArrow()
+        for shard in range(30):
+            own = from_parcels(parcels.filter(pc.field("shard") == shard))
+            assert sorted(own.n_pages) == expected

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType
 from tabwright.functions.columns import column
 from tabwright.operators.lookup import join_lookup
 from tabwright.operators.missing import is_complete
+from tabwright.operators.neighbors.blocks import as_lists, as_matrix
 from tabwright.operators.neighbors.cell_search import Ranking
 from tabwright.operators.neighbors.join import (
     FINGERPRINT,
@@ -26,7 +27,6 @@ from tabwright.operators.neighbors.join import (
     vector_of,
     with_fingerprint,
 )
-from tabwright.operators.neighbors.tasks import as_lists, as_matrix
 from tabwright.operators.ranking import with_rank
 from tabwright.session import checkpointed, ship_with_tasks
 

@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 SQL_EVENTS = "org.apache.spark.sql.execution.ui"
 UNNEEDED_EVENTS = [
     *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "JobStart")),
-    *(f"SparkListener{name}" for name in ("StageCompleted", "JobEnd")),
+    "SparkListenerJobEnd",
     f"{SQL_EVENTS}.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
-    """Settings for one plain log file in ``folder`` that holds little but the plans."""
+    """Settings for one plain log file in ``folder`` that holds little but plans and stages."""
     return {
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": folder.as_uri(),
@@ -40,16 +40,28 @@ class ExecutedPlans:
 
     def operators(self) -> set[str]:
         """The names of all their operators."""
-        self._flush()
-        with self._log.open("rb") as log:
-            log.seek(self._start)
-            starts = (json.loads(line) for line in log if b"SQLExecutionStart" in line[:100])
-            return {name for event in starts for name in _names(event["sparkPlanInfo"])}
+        starts = self._events(b"SQLExecutionStart")
+        return {name for event in starts for name in _names(event["sparkPlanInfo"])}
 
     def unscalable(self) -> set[str]:
         """Those of the operators that no job should need."""
         return self.operators() & self.UNSCALABLE
 
+    def shuffled_bytes(self) -> int:
+        """What all their stages have written to shuffles."""
+        return sum(
+            total["Value"]
+            for event in self._events(b"StageCompleted")
+            for total in event["Stage Info"]["Accumulables"]
+            if total["Name"] == "internal.metrics.shuffle.write.bytesWritten"
+        )
+
+    def _events(self, kind: bytes) -> Iterator[dict]:
+        self._flush()
+        with self._log.open("rb") as log:
+            log.seek(self._start)
+            yield from (json.loads(line) for line in log if kind in line[:100])
+
     def _flush(self) -> None:
         self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators import density, impute, score_cuts
-from tabwright.operators.neighbors import calibration, cell_search, join, tasks
+from tabwright.operators.neighbors import blocks, calibration, cell_search, join, tasks
 from tabwright.plans.density import approx_lof_scores, lof_elbow_cut
 from tabwright.plans.imputation import approx_knn_impute_scores
 from tests import brute_force
@@ -77,6 +77,19 @@ def test_no_task_exceeds_a_cell_when_few_cells_are_allowed(spark, monkeypatch):
     assert_rows(fills, brute_force.neighbor_fills(ids, values, FEATURES, 5))
 
 
+def test_blocks_give_back_every_row_and_value(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BYTES_AT_ONCE", 1)
+    vector = "array(sqrt(id), IF(id % 7 = 0, double('NaN'), 1e-300 * id)) AS vector"
+    df = spark.range(25_000, numPartitions=1).selectExpr("id", vector)
+    units = blocks.Units({3: 25_000, 8: 100}, per_unit=20_000)
+    rows = blocks.stored(df, 2).withColumn("cells", F.lit([3, 5]))
+    packed = units.shared_out(rows).toArrow()
+    assert packed["unit"].to_pylist() == [0, 1] * 3
+    found, expected = blocks.unpacked(packed["block"]).sort_by("id"), df.toArrow()
+    assert found["id"] == expected["id"]
+    np.testing.assert_array_equal(*(blocks.as_matrix(t["vector"], 2) for t in (found, expected)))
+
+
 @pytest.mark.parametrize("key", ["id + 0.5D", "format_string('é%03d', id)"])
 def test_fractional_and_text_ids_are_scored(spark, key):
     df = spark.range(50).selectExpr(f"{key} AS key", "IF(id = 7, 1e4, sqrt(id DIV 2)) AS x")

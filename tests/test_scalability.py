@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tabwright import Fences, MinMaxScaler, RareMerger, classify_columns
+from tabwright import Fences, MinMaxScaler, RareMerger, classify_columns, neighbor_fills
 from tabwright.operators.neighbors.join import first_copies
 from tabwright.operators.outliers import outlier_verdicts, preview_outliers
 from tabwright.sources.keyed_table import KeyedTable
@@ -56,6 +56,18 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark, out, capsys):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(result, capsys))
 
 
+def test_a_visit_to_a_cell_shuffles_a_fraction_of_its_vector(spark):
+    rows, width, cells = 40_000, 16, 8
+    levels = (f"pmod(xxhash64(id, {i}), 98) AS x{i}" for i in range(1, width))
+    df = spark.range(rows, numPartitions=2).selectExpr("id", "nullif(id % 2, 0) AS y", *levels)
+    plans = ExecutedPlans(spark)
+    fills = neighbor_fills(df, "id", df.columns[1:], ["y"])
+    assert fills.where("imputed_value = 1 AND size(donor_ids) = 5").count() == rows / 2
+    # With so many independent features, nearly every gap visits every cell.
+    visiting_bytes = rows / 2 * cells * width * 8
+    assert 0 < plans.shuffled_bytes() < 0.9 * visiting_bytes
+
+
 def test_the_plan_check_sees_behind_a_written_table(spark, out):
     plans = ExecutedPlans(spark)
     out.write("pairs", spark.range(3).crossJoin(spark.range(3).toDF("other")))

@@ -6,6 +6,7 @@ near -1 and isolated ones far below.
 
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql.types import IntegralType
 from tabwright.functions.columns import column
 from tabwright.operators.lookup import join_lookup
 from tabwright.operators.missing import is_complete
-from tabwright.operators.neighbors.blocks import as_lists, as_matrix
+from tabwright.operators.neighbors.blocks import as_lists, as_matrix, release_memory
 from tabwright.operators.neighbors.cell_search import Ranking
 from tabwright.operators.neighbors.join import (
     FINGERPRINT,
@@ -97,32 +98,57 @@ def _scores(rows: DataFrame, width: int, k: int, slack: float) -> DataFrame:
     return scores.union(copies.where("id > last_searched").selectExpr("id", "-1D"))
 
 
+class _Lists(NamedTuple):
+    """A batch of points, with a row of ``ids`` and ``distances`` for each one's neighbours."""
+
+    own: np.ndarray
+    home: np.ndarray
+    ids: np.ndarray
+    distances: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Lists":
+        """Copies what it needs, so that the batch can be freed."""
+        own, length = batch["id"].to_numpy().copy(), len(batch["ids"][0])
+        ids, distances = as_matrix(batch["ids"], length), as_matrix(batch["distances"], length)
+        # A list holds its own point, unless so many others tie with it that it has one too many.
+        others = ids != own[:, None]
+        others[others.all(axis=1), -1] = False
+        lists = (matrix[others].reshape(len(own), -1) for matrix in (ids, distances))
+        return cls(own, batch["home"].to_numpy().copy(), *lists)
+
+
 def _score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Work out every density and score that needs only points in the same partition.
 
     Partitions hold whole cells, so only points near a cell's edge keep their list and stay open.
     """
-    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
-        table = pa.Table.from_batches(chunk)
-        own, length = table["id"].to_numpy(), len(table["ids"][0])
-        ids, distances = as_matrix(table["ids"], length), as_matrix(table["distances"], length)
-        # A list holds its own point, unless so many others tie with it that it has one too many.
-        others = ids != own[:, None]
-        others[others.all(axis=1), -1] = False
-        ids, distances = (matrix[others].reshape(len(own), -1) for matrix in (ids, distances))
+    while chunk := [_Lists.of(batch) for batch in islice(batches, BATCHES_AT_ONCE)]:
+        yield from _score_together(chunk)
+        chunk.clear()
+        release_memory()
+
+
+def _score_together(chunk: list[_Lists]) -> Iterator[pa.RecordBatch]:
+    """Score batch by batch. Only one radius and one density per point are shared between them."""
+    index = pd.Index(np.concatenate([part.own for part in chunk]))
+
+    def rows_of(ids: np.ndarray) -> np.ndarray:
+        return index.get_indexer(ids.ravel()).reshape(ids.shape)
 
-        # A neighbour from elsewhere gets row -1, which holds NaN.
-        rows = pd.Index(own).get_indexer(ids.ravel()).reshape(ids.shape)
-        radius = distances.max(axis=1)
-        reach = np.maximum(distances, np.append(radius, np.nan)[rows])
-        density = 1 / (reach.mean(axis=1) + DENSITY_GUARD)
-        score = -np.append(density, np.nan)[rows].mean(axis=1) / density
+    # A neighbour from elsewhere gets row -1, which holds NaN.
+    radii = [part.distances.max(axis=1) for part in chunk]
+    all_radii = np.concatenate([*radii, [np.nan]])
+    reaches = (np.maximum(part.distances, all_radii[rows_of(part.ids)]) for part in chunk)
+    densities = [1 / (reach.mean(axis=1) + DENSITY_GUARD) for reach in reaches]
+    all_densities = np.concatenate([*densities, [np.nan]])
 
+    for (own, home, ids, distances), radius, density in zip(chunk, radii, densities):
+        score = -all_densities[rows_of(ids)].mean(axis=1) / density
         is_open = np.isnan(score)
-        owners = np.repeat(np.flatnonzero(is_open), length - 1)
+        owners = np.repeat(np.flatnonzero(is_open), ids.shape[1])
         lists = (as_lists(owners, m[is_open].ravel(), len(own)) for m in (ids, distances))
-        columns = [own, table["home"].to_numpy(), radius, density, score, *lists]
-        yield pa.record_batch(columns, schema=PARTLY_SCORED)
+        yield pa.record_batch([own, home, radius, density, score, *lists], schema=PARTLY_SCORED)
 
 
 def _score_across_cells(points: DataFrame, cells: int) -> DataFrame:

@@ -1,10 +1,16 @@
 """Properties of the plans that small results cannot show."""
 
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabwright import Fences, MinMaxScaler, RareMerger, classify_columns, neighbor_fills
+from tabwright.operators import density
+from tabwright.operators.neighbors import cell_search, tasks
+from tabwright.operators.neighbors.boxes import Layout
 from tabwright.operators.neighbors.join import first_copies
 from tabwright.operators.outliers import outlier_verdicts, preview_outliers
 from tabwright.sources.keyed_table import KeyedTable
@@ -17,6 +23,15 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def peak_bytes_and_rows(make_batches) -> tuple[int, int]:
+    tracemalloc.start()
+    try:
+        rows = sum(map(len, make_batches()))
+        return tracemalloc.get_traced_memory()[1], rows
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize(
     "fit",
     [
@@ -68,6 +83,36 @@ def test_a_visit_to_a_cell_shuffles_a_fraction_of_its_vector(spark):
     assert 0 < plans.shuffled_bytes() < 0.9 * visiting_bytes
 
 
+def test_a_search_never_holds_the_lists_of_all_its_visitors(monkeypatch):
+    monkeypatch.setattr(cell_search, "QUERIES_PER_SWEEP", 2000)
+    n, k, random = 40_000, 21, np.random.default_rng(0)
+    ids, zeros, vectors = np.arange(n), np.zeros(n, "int32"), random.random((n, 2))
+    query = {"need": zeros, "slack": np.ones(n), "home": zeros, "radius": np.full(n, np.inf)}
+    visitors = pa.table({"id": ids, "vector": list(vectors), **query})
+    hosts = pa.table({"point_id": ids, "point": visitors["vector"]})
+    layout = Layout(np.full(2, np.nan), np.ones(2), np.ones(2))
+    search = tasks.cell_searcher(layout, cell_search.Ranking(k, 9), with_values=False)
+    peak, rows = peak_bytes_and_rows(lambda: search(visitors, hosts))
+    assert peak < n * k * 16 and rows == n
+
+
+def test_scoring_holds_the_lists_only_once():
+    n, k = 100_000, 21
+    batches = [
+        pa.record_batch(
+            {
+                "id": own,
+                "home": np.zeros(len(own), "int32"),
+                "ids": list((own[:, None] + np.arange(k)) % n),
+                "distances": [np.arange(k, dtype=float)] * len(own),
+            }
+        )
+        for own in np.split(np.arange(n), 20)
+    ]
+    peak, rows = peak_bytes_and_rows(lambda: density._score_in_place(iter(batches)))
+    assert peak < 1.5 * n * k * 16 and rows == n
+
+
 def test_the_plan_check_sees_behind_a_written_table(spark, out):
     plans = ExecutedPlans(spark)
     out.write("pairs", spark.range(3).crossJoin(spark.range(3).toDF("other")))

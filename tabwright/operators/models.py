@@ -3,6 +3,7 @@
 Everything is fitted on the train rows alone, and neither the id nor the label is ever an input.
 """
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from tabwright.functions.columns import array_of, column, literal_sql, quoted, s
 from tabwright.operators.missing import ConstantFill, MissingFlags
 from tabwright.operators.steps import Preparation, Step
 from tabwright.operators.table_fit import TableFit
-from tabwright.session import checkpointed, spread
+from tabwright.session import checkpointed, parallelism, spread
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_ONE_IN = 5
@@ -24,6 +25,8 @@ TEST_ONE_IN = 5
 REGRESSION_SETTINGS = {"family": "binomial", "elasticNetParam": 0.5, "maxIter": 10_000, "tol": 1e-4}
 # Divided by the root of the number of rows, since chance correlations shrink at that rate.
 PENALTY = 0.8
+# Rows times inputs. Spark ML caches a task's examples in at most 8 bytes a value.
+VALUES_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -54,13 +57,21 @@ class ModelInputs:
 
     def examples(self, df: DataFrame, label: str, *keep: Column) -> DataFrame:
         """``keep``, ``label`` and ``features`` for Spark ML, computed once for all its passes."""
-        prepared = self.preparation.transform(spread(df))
+        prepared = self.preparation.transform(self._in_bounded_parts(df))
         plain = {f"input_{i}": name for i, name in enumerate(self.sources)}
         inputs = (f"double({quoted(name)}) AS {own}" for own, name in plain.items())
         rows = prepared.select(*keep, *map(F.expr, [f"double({quoted(label)}) AS label", *inputs]))
         assembler = VectorAssembler(inputCols=list(plain), outputCol="features")
         return checkpointed(assembler.transform(rows).drop(*plain))
 
+    def _in_bounded_parts(self, train: DataFrame) -> DataFrame:
+        """Deal out the fitted rows by their prepared size, which is many times that in files."""
+        parts = math.ceil(self.n_rows * len(self.sources) / VALUES_PER_TASK)
+        if parts <= 1:
+            return spread(train)
+        cores = parallelism(train.sparkSession)
+        return train.repartition(cores * math.ceil(parts / cores))
+
 
 @dataclass(frozen=True)
 class LogisticScore(Step):

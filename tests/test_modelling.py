@@ -89,6 +89,20 @@ def test_one_outcome_or_none_still_gives_probabilities(examples, kept, expected)
     assert_rows(model.transform(examples).select("probability").distinct(), [(expected,)])
 
 
+def test_tasks_learn_from_bounded_parts_and_reach_the_same_model(examples, monkeypatch):
+    train = examples.coalesce(1)
+    expected = models.fit_classifier(train, "y", ["id"]).steps[-1]
+    monkeypatch.setattr(models, "VALUES_PER_TASK", 400, raising=False)
+    inputs = models.ModelInputs.fit(train, ["id", "y"])
+    parts = inputs.examples(train, "y").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == inputs.n_rows and max(sizes) * len(inputs.sources) <= 400
+
+    found = models.fit_classifier(train, "y", ["id"]).steps[-1]
+    assert found.weights == pytest.approx(expected.weights)
+    assert found.intercept == pytest.approx(expected.intercept)
+
+
 def test_importance_tells_signal_from_noise(examples):
     train, test = examples.where("id < 1400"), examples.where("id >= 1400")
     ranking = column_importance(train, test, "id", "y")
